@@ -30,7 +30,10 @@ from eventide.plans import jobs, refresh
 from eventide.plans.publish import publish_if_clean
 from eventide.sinks import files, keyed, positions
 from eventide.sources.seed import bad_seed_lines, load_seed
-from eventide.sources.tables import read_table
+from eventide.sources import topics
+from eventide.sources.tables import read_table, table_path
+from eventide.streaming import jobs as stream_jobs
+from eventide.streaming.runner import BatchCounter, run_until_done
 from eventide.workspace import new_run_dir
 
 UTC = dt.timezone.utc
@@ -426,3 +429,48 @@ def idempotent_sales_append(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         positions.append_new_positions(spark, table, decoded_sales(spark, folder), schemas.SALES_TABLE)
     return files.read_table(spark, table, schemas.SALES_TABLE)
+
+
+# ---- streaming jobs over a recorded topic -----------------------------------
+
+def _recorded_topic_stream(spark: SparkSession, folder: str, table: str, topic: str,
+                           starting_offsets: str = topics.EARLIEST) -> DataFrame:
+    path = topics.single_file_pattern(table_path(folder, table))
+    return topics.topic_stream(spark, topic, source="files", path=path, starting_offsets=starting_offsets)
+
+
+def topic_stream_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw messages of the activity topic read as a stream from its earliest offset, stored as they came."""
+    run = new_run_dir(spark, "topic_stream_read")
+    stream = _recorded_topic_stream(spark, folder, "log_records", "logs")
+    query = (stream.writeStream.format("parquet").option("path", f"{run}/messages")
+             .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    run_until_done(query)
+    return files.read_table(spark, f"{run}/messages", schemas.BROKER_RECORD)
+
+
+def sales_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales table after the landing stream consumed the whole sales topic once."""
+    run = new_run_dir(spark, "sales_stream_landing")
+    stream = _recorded_topic_stream(spark, folder, "sale_records", "sales")
+    run_until_done(stream_jobs.sales_landing(spark, stream, f"{run}/sales", f"{run}/checkpoint",
+                                             BatchCounter(spark, f"{run}/batch_log"), available_now=True))
+    return files.read_table(spark, f"{run}/sales", schemas.SALES_TABLE)
+
+
+def orders_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed order table after the order-status stream read the whole topic as one micro-batch."""
+    run = new_run_dir(spark, "orders_status_stream")
+    stream = _recorded_topic_stream(spark, folder, "order_records", "orders")
+    run_until_done(stream_jobs.orders_status(spark, stream, f"{run}/orders", f"{run}/checkpoint",
+                                             BatchCounter(spark, f"{run}/batch_log"), available_now=True))
+    return keyed.read_keyed(spark, f"{run}/orders", schemas.ORDER_TABLE)
+
+
+def logs_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table after the watermarked minute-count stream read the whole topic as one micro-batch."""
+    run = new_run_dir(spark, "logs_metrics_stream")
+    stream = _recorded_topic_stream(spark, folder, "log_records", "logs")
+    run_until_done(stream_jobs.logs_metrics(spark, stream, f"{run}/metrics", f"{run}/checkpoint",
+                                            BatchCounter(spark, f"{run}/batch_log"), available_now=True))
+    return jobs.read_metrics(spark, f"{run}/metrics")
