@@ -398,6 +398,7 @@ def metrics_replace_upsert(spark: SparkSession, folder: str) -> DataFrame:
     files.rewrite_partitions(
         spark, table, jobs.METRICS_DAY, days, jobs.METRICS_TABLE,
         lambda current: replace_upsert(current, updates, schemas.METRICS_KEY),
+        may_empty=False,
     )
     return jobs.read_metrics(spark, table)
 

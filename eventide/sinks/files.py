@@ -113,19 +113,28 @@ def rewrite_partitions(
     values: Iterable[object],
     schema: str,
     build: Callable[[DataFrame], DataFrame],
+    may_empty: bool = True,
 ) -> None:
     """Rewrite some partitions of a table from their current content.
 
     ``build`` receives the current rows of the partitions ``values`` (read with
     partition pruning) and returns their new rows. The result is staged before
     it replaces the partitions, so the plan never overwrites what it reads.
+    A merge that never removes rows passes ``may_empty=False``, which skips
+    looking for partitions left without rows.
     """
     wanted = sorted(set(values))
+    exists = table_exists(spark, path)
     current = (
         read_table(spark, path, schema).where(F.col(column).isin(wanted))
-        if table_exists(spark, path)
+        if exists
         else spark.createDataFrame([], schema)
     )
     staged = stage_path(path)
     build(current).write.mode("errorifexists").partitionBy(column).parquet(staged)
-    replace_partitions(spark, path, read_table(spark, staged, schema), column, wanted, schema)
+    new_rows = read_table(spark, staged, schema)
+    if may_empty or not exists:
+        replace_partitions(spark, path, new_rows, column, wanted, schema)
+    else:
+        (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))

@@ -54,4 +54,5 @@ def merge_keyed(
     files.rewrite_partitions(
         spark, path, BUCKET, touched, stored_schema(schema),
         lambda current: merge(current.drop(BUCKET), batch).withColumn(BUCKET, bucket_of(key, buckets)),
+        may_empty=False,
     )
