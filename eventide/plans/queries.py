@@ -23,7 +23,7 @@ from eventide.operators.diff import table_diff
 from eventide.operators.latest import latest_order_rows
 from eventide.operators.lookup import with_catalog_price, with_sale_catalog
 from eventide.operators.merge import ORDER_UPDATE_COLUMNS, replace_upsert, skip_null_keys, upsert_keyed
-from eventide.operators.partitioning import partition_by_key
+from eventide.operators.partitioning import partition_by_key, spread
 from eventide.operators.rollup import approx_item_rollup, item_rollup
 from eventide.operators.windows import window_counts
 from eventide.plans import jobs, refresh
@@ -54,16 +54,21 @@ ACTIVITY_DIMS = ["action", "page"]
 
 # ---- decoded inputs -------------------------------------------------------
 
+def recorded_topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A recorded topic's messages, spread over all cores when the file has few splits."""
+    return spread(read_table(spark, folder, name))
+
+
 def decoded_logs(spark: SparkSession, folder: str, fields: list[str] | None = None) -> DataFrame:
-    return decode(read_table(spark, folder, "log_records"), schemas.LOGS, fields=fields)
+    return decode(recorded_topic(spark, folder, "log_records"), schemas.LOGS, fields=fields)
 
 
 def decoded_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return decode(read_table(spark, folder, "sale_records"), schemas.SALES, with_position=True)
+    return decode(recorded_topic(spark, folder, "sale_records"), schemas.SALES, with_position=True)
 
 
 def decoded_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return decode(read_table(spark, folder, "order_records"), schemas.ORDERS, with_position=True)
+    return decode(recorded_topic(spark, folder, "order_records"), schemas.ORDERS, with_position=True)
 
 
 def loaded_seed(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,8 +98,8 @@ def orders_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def undecodable_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of the three topics whose payload is not a JSON object, for inspection or replay."""
-    topics = [read_table(spark, folder, name) for name in ("log_records", "sale_records", "order_records")]
-    messages = topics[0].unionByName(topics[1]).unionByName(topics[2])
+    parts = [recorded_topic(spark, folder, name) for name in ("log_records", "sale_records", "order_records")]
+    messages = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return messages.where(is_undecodable("value")).select(
         "topic", "partition", "offset", payload_text("value").alias("value_text")
     )
@@ -131,7 +136,7 @@ def hourly_action_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _logs_by_broker_hour(spark: SparkSession, folder: str) -> DataFrame:
-    messages = read_table(spark, folder, "log_records").withColumnRenamed("timestamp", "broker_time")
+    messages = recorded_topic(spark, folder, "log_records").withColumnRenamed("timestamp", "broker_time")
     logs = decode(messages, schemas.LOGS, fields=["action", "page", "timestamp"], keep=["broker_time"])
     return logs.withColumn("batch_hour", late_data.broker_hour("broker_time")).drop("broker_time")
 
@@ -155,7 +160,7 @@ def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit("sales").alias("sink"), "batch_hour", "rows")
     )
-    order_msgs = read_table(spark, folder, "order_records").withColumnRenamed("timestamp", "broker_time")
+    order_msgs = recorded_topic(spark, folder, "order_records").withColumnRenamed("timestamp", "broker_time")
     orders = (
         decode(order_msgs, schemas.ORDERS, fields=["order_id"], keep=["broker_time"])
         .groupBy(late_data.broker_hour("broker_time").alias("batch_hour"))
