@@ -14,6 +14,8 @@ kept, never dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,5 +77,17 @@ def is_undecodable(value: str | Column = "value") -> Column:
 
 
 def encode(rows: DataFrame, fields: list[str]) -> Column:
-    """The named columns as one JSON object in UTF-8 bytes; NULL members are left out."""
-    return F.to_json(F.struct(*[F.col(f) for f in fields]), ENCODE_OPTIONS).cast("binary")
+    """The named columns as one JSON object in UTF-8 bytes; NULL members are left out.
+
+    A row whose fields are all NULL becomes the empty object. It is written
+    without calling ``to_json``: when the fields come straight from
+    ``from_json``, the optimizer folds the struct back into the decoded value,
+    which is NULL for an undecodable message, and ``to_json`` cannot take a
+    NULL struct.
+    """
+    all_null = reduce(lambda a, b: a & b, [F.col(f).isNull() for f in fields])
+    return (
+        F.when(all_null, F.lit("{}"))
+        .otherwise(F.to_json(F.struct(*[F.col(f) for f in fields]), ENCODE_OPTIONS))
+        .cast("binary")
+    )
