@@ -34,6 +34,7 @@ from eventide.sources import topics
 from eventide.sources.tables import read_table, table_path
 from eventide.streaming import jobs as stream_jobs
 from eventide.streaming.runner import BatchCounter, run_until_done
+from eventide.streaming.tracker import OUTPUT as tracker_output, track_open_orders
 from eventide.workspace import new_run_dir
 
 UTC = dt.timezone.utc
@@ -480,3 +481,15 @@ def logs_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
     run_until_done(stream_jobs.logs_metrics(spark, stream, f"{run}/metrics", f"{run}/checkpoint",
                                             BatchCounter(spark, f"{run}/batch_log"), available_now=True))
     return jobs.read_metrics(spark, f"{run}/metrics")
+
+
+def open_order_tracker(spark: SparkSession, folder: str) -> DataFrame:
+    """Completion changes emitted by the stateful open-order tracker over the order-status topic."""
+    run = new_run_dir(spark, "open_order_tracker")
+    stream = decode(_recorded_topic_stream(spark, folder, "order_records", "orders"), schemas.ORDERS,
+                    with_position=True)
+    query = (track_open_orders(stream).writeStream.format("parquet").outputMode("append")
+             .option("path", f"{run}/changes").option("checkpointLocation", f"{run}/checkpoint")
+             .trigger(availableNow=True).start())
+    run_until_done(query)
+    return files.read_table(spark, f"{run}/changes", tracker_output)
