@@ -61,6 +61,19 @@ def partition_upserter(
     return upsert_partition
 
 
+def upsert_statement(table: str, columns: Sequence[str], keys: Sequence[str],
+                     update_columns: Sequence[str]) -> str:
+    """An ``INSERT ... ON CONFLICT (keys) DO UPDATE`` statement with one placeholder per column.
+
+    Only ``update_columns`` change for an existing key, set from the incoming
+    row. Placeholders use the ``%s`` parameter style.
+    """
+    cols = ", ".join(columns)
+    marks = ", ".join(["%s"] * len(columns))
+    sets = ", ".join(f"{c} = EXCLUDED.{c}" for c in update_columns)
+    return f"INSERT INTO {table} ({cols}) VALUES ({marks}) ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {sets}"
+
+
 def upsert_in_parallel(df: DataFrame, connect: Callable[[], object], statement: str,
                        columns: Sequence[str], batch_rows: int = DEFAULT_BATCH_ROWS) -> None:
     """Run the partition upserter over every partition of ``df``."""

@@ -6,7 +6,10 @@ import pytest
 from eventide import schemas
 from eventide.functions.codec import decode
 from eventide.plans import queries as q
-from eventide.sinks.jdbc import partition_upserter
+from eventide.operators.merge import ORDER_UPDATE_COLUMNS
+from eventide.sinks.jdbc import partition_upserter, upsert_statement
+from eventide.sources.seed import load_seed, read_seed_csv
+from eventide.streaming import jobs as stream_jobs
 from eventide.sources import topics
 from eventide.streaming.runner import run_until_done
 from eventide.streaming.tracker import OUTPUT, track_open_orders
@@ -91,3 +94,28 @@ def test_partition_upserter_commits_once_and_rolls_back_on_error():
     log.clear()
     upsert(iter([]))
     assert log == []
+
+
+def test_upsert_statement_updates_only_the_listed_columns():
+    statement = upsert_statement(
+        "orders", ["order_id", "quantity", "status", "timestamp"], ["order_id"], ORDER_UPDATE_COLUMNS[:2])
+    assert statement == ("INSERT INTO orders (order_id, quantity, status, timestamp) VALUES (%s, %s, %s, %s) "
+                         "ON CONFLICT (order_id) DO UPDATE SET status = EXCLUDED.status, timestamp = EXCLUDED.timestamp")
+
+
+def test_streaming_job_writes_through_a_given_writer(spark, sf001, scratch):
+    written = []
+    stream = topics.topic_stream(spark, "sales", source="files",
+                                 path=topics.single_file_pattern(f"{sf001}/sale_records.parquet"), starting_offsets="earliest")
+    run_until_done(stream_jobs.sales_landing(spark, stream, None, f"{scratch}/ckpt",
+                                             write=lambda df: written.append(df.count()), available_now=True))
+    assert sum(written) == spark.read.parquet(f"{sf001}/sale_records.parquet").count()
+
+
+def test_seed_csv_file_is_read_as_text_and_typed(spark, scratch):
+    # A seed file made up for the test, with a padded field and an unreadable date.
+    path = f"{scratch}/seed.csv"
+    with open(path, "w") as f:
+        f.write("id,item_id,event_date\n1,1,2020-01-01\n 2 ,1,2020-01-01\n3,2,2020/01/03\n")
+    rows = [tuple(r) for r in load_seed(read_seed_csv(spark, path)).collect()]
+    assert rows == [(1, 1, dt.date(2020, 1, 1)), (2, 1, dt.date(2020, 1, 1)), (3, 2, None)]
