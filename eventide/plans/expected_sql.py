@@ -1,4 +1,4 @@
-"""SQL statements of what some queries return, for checking the Spark plans against another engine.
+"""SQL statements of what some queries return, for checking the Spark plans with another engine.
 
 Each file in ``sql/`` is standalone SQL (DuckDB dialect) over the shop's tables
 registered as views under their names, and is named for what it computes.

@@ -1,5 +1,4 @@
 import datetime as dt
-from decimal import Decimal
 
 from eventide.plans import queries as q
 from eventide.operators.merge import ORDER_UPDATE_COLUMNS, upsert_keyed
