@@ -82,8 +82,7 @@ def catch_up(spark: SparkSession, model_path: str, loaded_path: str, source: Dat
     if not missing:
         return spark.createDataFrame([], "day DATE, rows BIGINT")
     rows = model_rows_in(source, missing)
-    counts = {r[MODEL_DATE]: r["rows"] for r in rows.groupBy(MODEL_DATE).agg(F.count(F.lit(1)).alias("rows")).collect()}
-    files.replace_partitions(spark, model_path, rows, MODEL_DATE, missing, schemas.MODEL)
+    counts = files.replace_partitions(spark, model_path, rows, MODEL_DATE, missing, schemas.MODEL)
     loads = spark.createDataFrame([(d, counts.get(d, 0)) for d in missing], "day DATE, rows BIGINT")
     files.append(
         spark.createDataFrame([(d, as_of) for d in missing], schemas.LOADED_DAYS), loaded_path

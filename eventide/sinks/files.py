@@ -77,33 +77,39 @@ def replace_partitions(
     column: str,
     values: Iterable[object],
     schema: str,
-) -> None:
+) -> dict[object, int]:
     """Make the partitions ``values`` of a table hold exactly ``rows`` (whose ``column`` must be among them).
 
     Partitions with new rows are rewritten by dynamic partition overwrite;
     existing partitions that get no rows are emptied by overwriting their
     folder with an empty file. ``rows`` must not read the table itself; stage
-    it first if it does. The lists of partition values collected here are
-    small summaries, bounded by the number of partitions.
+    it first if it does. One aggregation finds both the partitions of the new
+    rows (with their row counts, which are returned) and the partitions the
+    table holds now; both are small summaries, bounded by the partition count.
     """
     wanted = set(values)
-    new_values = {r[0] for r in rows.select(column).distinct().collect()}
-    stray = new_values - wanted
+    counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    if table_exists(spark, path) and wanted:
+        stored = (read_table(spark, path, schema).where(F.col(column).isin(list(wanted)))
+                  .select(column).distinct().withColumn("_rows", F.lit(None).cast("bigint")))
+        counted = counted.unionByName(stored)
+    new_counts: dict[object, int] = {}
+    old_values: set[object] = set()
+    for r in counted.collect():
+        if r["_rows"] is None:
+            old_values.add(r[column])
+        else:
+            new_counts[r[column]] = r["_rows"]
+    stray = set(new_counts) - wanted
     if stray:
         raise ValueError(f"rows fall outside the partitions being replaced: {sorted(stray)[:5]}")
-    old_values: set[object] = set()
-    if table_exists(spark, path) and wanted:
-        old_values = {
-            r[0]
-            for r in read_table(spark, path, schema).where(F.col(column).isin(list(wanted)))
-            .select(column).distinct().collect()
-        }
-    if new_values:
+    if new_counts:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(path))
     data_schema = schemas.without(schema, column)
-    for value in sorted(old_values - new_values):
+    for value in sorted(old_values - set(new_counts)):
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(partition_dir(path, column, value))
+    return new_counts
 
 
 def rewrite_partitions(
