@@ -22,7 +22,7 @@ from eventide.operators import audits, late_data, lifecycle
 from eventide.operators.diff import table_diff
 from eventide.operators.latest import latest_order_rows
 from eventide.operators.lookup import with_catalog_price, with_sale_catalog
-from eventide.operators.merge import ORDER_UPDATE_COLUMNS, replace_upsert, skip_null_keys, upsert_keyed
+from eventide.operators.merge import ORDER_UPDATE_COLUMNS, skip_null_keys, upsert_keyed
 from eventide.operators.partitioning import partition_by_key, spread
 from eventide.operators.rollup import approx_item_rollup, item_rollup
 from eventide.operators.windows import window_counts
@@ -399,13 +399,7 @@ def metrics_replace_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table after upserting fresh minute counts, replacing stored counts."""
     table = f"{new_run_dir(spark, 'metrics_replace_upsert')}/metrics"
     jobs.import_metrics(read_table(spark, folder, "minute_metrics"), table)
-    updates = jobs.with_metrics_day(minute_action_counts(spark, folder))
-    days = [r[0] for r in updates.select(jobs.METRICS_DAY).distinct().collect()]
-    files.rewrite_partitions(
-        spark, table, jobs.METRICS_DAY, days, jobs.METRICS_TABLE,
-        lambda current: replace_upsert(current, updates, schemas.METRICS_KEY),
-        may_empty=False,
-    )
+    stream_jobs.upsert_metrics(spark, table, minute_action_counts(spark, folder))
     return jobs.read_metrics(spark, table)
 
 

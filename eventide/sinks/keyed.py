@@ -47,12 +47,22 @@ def merge_keyed(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Merge a batch into the buckets it touches with ``merge(current_rows, batch_rows)``."""
-    touched = [r[0] for r in batch.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
-    if not touched:
-        return
-    files.rewrite_partitions(
-        spark, path, BUCKET, touched, stored_schema(schema),
-        lambda current: merge(current.drop(BUCKET), batch).withColumn(BUCKET, bucket_of(key, buckets)),
-        may_empty=False,
-    )
+    """Merge a batch into the buckets it touches with ``merge(current_rows, batch_rows)``.
+
+    The batch is persisted while the merge runs, so finding the touched
+    buckets and merging them compute it once (a lost executor recomputes its
+    part); the merge has finished writing when this returns, so the cached
+    rows are released at the end.
+    """
+    batch = batch.persist()
+    try:
+        touched = [r[0] for r in batch.select(bucket_of(key, buckets).alias(BUCKET)).distinct().collect()]
+        if not touched:
+            return
+        files.rewrite_partitions(
+            spark, path, BUCKET, touched, stored_schema(schema),
+            lambda current: merge(current.drop(BUCKET), batch).withColumn(BUCKET, bucket_of(key, buckets)),
+            may_empty=False,
+        )
+    finally:
+        batch.unpersist()
