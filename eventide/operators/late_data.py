@@ -4,9 +4,15 @@ A stream that accepts events up to ``delay`` late keeps, per micro-batch, a
 watermark: the greatest event time of all earlier batches minus the delay. A
 row whose window ends at or before its batch's watermark is dropped, and the
 window's state is gone. Given which batch each message arrived in (here: its
-broker hour), the same outcome follows from two aggregations and a join, with
+broker hour), the same outcome follows from aggregations and one join, with
 no state store and no per-batch loop: this backfills, audits and explains what
 the live stream emitted.
+
+The rows are read once: they are counted per (batch, window, dimensions)
+together with each group's latest event time. Whether a row is late depends
+only on its batch and its window, so whole groups are kept or dropped, and the
+per-batch watermarks come from the same aggregate (Spark reuses its shuffle
+for both uses).
 """
 
 from __future__ import annotations
@@ -14,22 +20,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.lookup import sized_for_broadcast
-from eventide.operators.windows import window_counts
-
 
 def broker_hour(time_col: str = "broker_time") -> F.Column:
     """Start of the UTC hour a message reached the broker: its micro-batch."""
     return F.window(time_col, "1 hour").start
 
 
-def batch_watermarks(rows: DataFrame, batch_col: str, time_col: str, delay: str) -> DataFrame:
-    """Per batch: the greatest event time of all earlier batches minus ``delay``.
+def _batch_groups(rows: DataFrame, batch_col: str, time_col: str, dims: list[str], size: str) -> DataFrame:
+    """Dated rows counted per batch, window and dimensions, with the group's latest event time."""
+    return (
+        rows.where(F.col(time_col).isNotNull())
+        .groupBy(batch_col, F.window(time_col, size).alias("_window"), *dims)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max(time_col).alias("_latest"))
+    )
+
+
+def batch_watermarks(groups: DataFrame, batch_col: str, delay: str) -> DataFrame:
+    """Per batch: the greatest event time of all earlier batches minus ``delay`` (NULL for the first).
 
-    The first batch has none (NULL). The running maximum is taken over one row
-    per batch, so the single-partition window sees a tiny input.
+    The running maximum runs over one row per batch, so the single-partition
+    window sees a tiny input, and adaptive execution broadcasts the result.
     """
-    per_batch = rows.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
+    per_batch = groups.groupBy(batch_col).agg(F.max("_latest").alias("_batch_max"))
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select(
         batch_col,
@@ -37,23 +49,27 @@ def batch_watermarks(rows: DataFrame, batch_col: str, time_col: str, delay: str)
     )
 
 
-def on_time_rows(rows: DataFrame, batch_col: str, time_col: str, delay: str, size: str) -> DataFrame:
-    """Rows that a watermarked window count keeps, with their window bounds.
-
-    Undated rows are dropped; a row is late when its ``size`` window ends at or
-    before its batch's watermark.
-    """
-    marks = sized_for_broadcast(batch_watermarks(rows, batch_col, time_col, delay))
-    dated = rows.where(F.col(time_col).isNotNull()).withColumn("_window", F.window(time_col, size))
-    joined = dated.join(marks, batch_col, "left")
-    return joined.where(F.col("watermark").isNull() | (F.col("_window.end") > F.col("watermark"))).drop("watermark")
+def on_time_groups(rows: DataFrame, batch_col: str, time_col: str, dims: list[str],
+                   delay: str, size: str) -> DataFrame:
+    """Per batch, window and dimensions: the rows a watermarked count keeps (column ``_rows``)."""
+    groups = _batch_groups(rows, batch_col, time_col, dims, size)
+    marks = batch_watermarks(groups, batch_col, delay)
+    joined = groups.join(marks, batch_col, "left")
+    kept = joined.where(F.col("watermark").isNull() | (F.col("_window.end") > F.col("watermark")))
+    return kept.select(
+        batch_col,
+        F.col("_window.start").alias("window_start"),
+        F.col("_window.end").alias("window_end"),
+        *dims,
+        "_rows",
+    )
 
 
 def late_data_counts(rows: DataFrame, batch_col: str, time_col: str, dims: list[str],
                      delay: str = "5 minutes", size: str = "1 minute") -> DataFrame:
     """Final window counts of the rows the watermark kept, grouped by window and ``dims``."""
-    kept = on_time_rows(rows, batch_col, time_col, delay, size).drop("_window")
-    return window_counts(kept, time_col, size, dims)
+    kept = on_time_groups(rows, batch_col, time_col, dims, delay, size)
+    return kept.groupBy("window_start", "window_end", *dims).agg(F.sum("_rows").alias("count"))
 
 
 def update_mode_emissions(rows: DataFrame, batch_col: str, time_col: str, dims: list[str],
@@ -61,16 +77,11 @@ def update_mode_emissions(rows: DataFrame, batch_col: str, time_col: str, dims:
     """What an update-mode window count emits after each batch.
 
     One row per batch and group that gained a counted row in that batch,
-    carrying the group's running total over all batches so far. Counts are
-    reduced to one row per (batch, group) before the running-sum window, so no
-    window partition holds more rows than there are batches.
+    carrying the group's running total over all batches so far. The running
+    sum sees one row per (batch, group), so no window partition holds more rows
+    than there are batches.
     """
-    kept = on_time_rows(rows, batch_col, time_col, delay, size)
+    kept = on_time_groups(rows, batch_col, time_col, dims, delay, size)
     group = ["window_start", "window_end", *dims]
-    per_batch = (
-        kept.groupBy(batch_col, F.col("_window.start").alias("window_start"),
-                     F.col("_window.end").alias("window_end"), *dims)
-        .agg(F.count(F.lit(1)).alias("_gained"))
-    )
     running = Window.partitionBy(*group).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.select(batch_col, *group, F.sum("_gained").over(running).alias("count"))
+    return kept.select(batch_col, *group, F.sum("_rows").over(running).alias("count"))
