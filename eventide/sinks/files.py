@@ -86,8 +86,18 @@ def replace_partitions(
     it first if it does. One aggregation finds both the partitions of the new
     rows (with their row counts, which are returned) and the partitions the
     table holds now; both are small summaries, bounded by the partition count.
+    The rows are persisted meanwhile so they are computed once.
     """
     wanted = set(values)
+    rows = rows.persist()
+    try:
+        return _replace_partitions(spark, path, rows, column, wanted, schema)
+    finally:
+        rows.unpersist()
+
+
+def _replace_partitions(spark: SparkSession, path: str, rows: DataFrame, column: str, wanted: set,
+                        schema: str) -> dict[object, int]:
     counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
     if table_exists(spark, path) and wanted:
         stored = (read_table(spark, path, schema).where(F.col(column).isin(list(wanted)))

@@ -19,19 +19,24 @@ def append_new_positions(spark: SparkSession, path: str, batch: DataFrame, schem
     Only stored rows inside the batch's offset range per topic partition are
     compared (a small per-partition summary turns into a filter that Parquet
     statistics can use), so a replay check does not rescan the whole table.
+    The batch is persisted meanwhile so it is computed once.
     """
     if not files.table_exists(spark, path):
         files.append(batch, path)
         return
-    ranges = batch.groupBy("kafka_topic", "kafka_partition").agg(
-        F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")
-    ).collect()
-    if not ranges:
-        return
-    within = reduce(lambda a, b: a | b, [
-        (F.col("kafka_topic") == r["kafka_topic"]) & (F.col("kafka_partition") == r["kafka_partition"])
-        & F.col("kafka_offset").between(r["lo"], r["hi"])
-        for r in ranges
-    ])
-    stored = files.read_table(spark, path, schema).where(within)
-    files.append(new_positions_only(batch, stored, POSITION_KEYS), path)
+    batch = batch.persist()
+    try:
+        ranges = batch.groupBy("kafka_topic", "kafka_partition").agg(
+            F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")
+        ).collect()
+        if not ranges:
+            return
+        within = reduce(lambda a, b: a | b, [
+            (F.col("kafka_topic") == r["kafka_topic"]) & (F.col("kafka_partition") == r["kafka_partition"])
+            & F.col("kafka_offset").between(r["lo"], r["hi"])
+            for r in ranges
+        ])
+        stored = files.read_table(spark, path, schema).where(within)
+        files.append(new_positions_only(batch, stored, POSITION_KEYS), path)
+    finally:
+        batch.unpersist()
