@@ -4,8 +4,8 @@ For every order_number the state keeps the newest known status of each of its
 items. After each batch an order whose completion changed (item count, open
 items, closed) emits one row; once every known item is in a final status the
 order's state is dropped. With a watermark, an order that hears nothing for
-``timeout`` of event time is emitted as it stands and dropped too, so
-abandoned orders do not hold state forever.
+``timeout`` of event time is emitted as it stands with ``expired`` set and
+dropped too, so abandoned orders do not hold state forever.
 
 Per-order state is small (one entry per item), and Spark partitions the
 orders over the state store by order_number.
@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.schemas import FINAL_STATUSES
 
-OUTPUT = "order_number STRING, items BIGINT, open_items BIGINT, closed BOOLEAN"
+OUTPUT = "order_number STRING, items BIGINT, open_items BIGINT, closed BOOLEAN, expired BOOLEAN"
 STATE = ("item_ids ARRAY<STRING>, statuses ARRAY<STRING>, event_us ARRAY<BIGINT>, "
          "partitions ARRAY<INT>, offsets ARRAY<BIGINT>, emitted STRING")
 
@@ -49,7 +49,7 @@ def _track(timeout_ms: int | None):
                 items, open_items, closed = _completion(list(statuses))
                 state.remove()
                 yield pd.DataFrame([{"order_number": order_number, "items": items,
-                                     "open_items": open_items, "closed": closed}])
+                                     "open_items": open_items, "closed": closed, "expired": True}])
             return
         known: dict[str, tuple] = {}
         emitted = ""
@@ -78,7 +78,7 @@ def _track(timeout_ms: int | None):
                 state.setTimeoutTimestamp(latest_time // 1000 + timeout_ms)
         if signature != emitted:
             yield pd.DataFrame([{"order_number": order_number, "items": items,
-                                 "open_items": open_items, "closed": closed}])
+                                 "open_items": open_items, "closed": closed, "expired": False}])
 
     return update
 

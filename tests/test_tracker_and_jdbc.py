@@ -16,7 +16,7 @@ from eventide.streaming.tracker import OUTPUT, track_open_orders
 
 
 def test_single_batch_tracker_equals_completion(spark, sf001):
-    tracked = {tuple(r) for r in q.open_order_tracker(spark, sf001).collect()}
+    tracked = {tuple(r)[:4] for r in q.open_order_tracker(spark, sf001).where("NOT expired").collect()}
     assert tracked == {tuple(r) for r in q.order_completion(spark, sf001).collect()}
 
 
@@ -42,6 +42,7 @@ def test_tracker_emits_changes_and_forgets_closed_orders(spark, scratch):
         run_until_done(tracked.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
                        .trigger(availableNow=True).start())
     got = sorted((r["items"], r["open_items"], r["closed"]) for r in spark.read.schema(OUTPUT).parquet(out).collect())
+    assert not any(r["expired"] for r in spark.read.schema(OUTPUT).parquet(out).collect())
     # Batch 2 changes nothing visible; batch 3 closes the order; batch 4 starts a fresh state for item b.
     assert got == sorted([(2, 2, False), (2, 0, True), (1, 1, False)])
 
@@ -119,3 +120,30 @@ def test_seed_csv_file_is_read_as_text_and_typed(spark, scratch):
         f.write("id,item_id,event_date\n1,1,2020-01-01\n 2 ,1,2020-01-01\n3,2,2020/01/03\n")
     rows = [tuple(r) for r in load_seed(read_seed_csv(spark, path)).collect()]
     assert rows == [(1, 1, dt.date(2020, 1, 1)), (2, 1, dt.date(2020, 1, 1)), (3, 2, None)]
+
+
+def _quiet_order_message(offset, order_number, order_id, status, hour):
+    # An order-status payload made up for the test.
+    payload = {"order_id": order_id, "order_number": order_number, "status": status,
+               "timestamp": f"2026-06-01T{hour:02d}:00:00+00:00"}
+    return (None, json.dumps(payload).encode(), "orders", 0, offset, dt.datetime(2026, 6, 1, hour, 0, 1))
+
+
+def test_tracker_expires_orders_that_go_quiet(spark, scratch):
+    arrivals = [
+        [_quiet_order_message(0, "ORD-1", "a", "created", 10)],
+        [_quiet_order_message(1, "ORD-2", "b", "created", 14)],
+        [_quiet_order_message(2, "ORD-3", "c", "created", 18)],
+    ]
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for n, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schemas.BROKER_RECORD).coalesce(1).write.parquet(f"{landing}/arrival-{n}")
+        stream = topics.topic_stream(spark, "orders", source="files", path=f"{landing}/*", starting_offsets="earliest")
+        tracked = track_open_orders(decode(stream, schemas.ORDERS, with_position=True), timeout="1 hour",
+                                    watermark="10 minutes")
+        run_until_done(tracked.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+                       .trigger(availableNow=True).start())
+    got = sorted(tuple(r) for r in spark.read.schema(OUTPUT).parquet(out).collect())
+    # ORD-1 is emitted when seen and again when it times out; ORD-2 times out once ORD-3's time passes it.
+    assert got == sorted([("ORD-1", 1, 1, False, False), ("ORD-1", 1, 1, False, True), ("ORD-2", 1, 1, False, False),
+                          ("ORD-2", 1, 1, False, True), ("ORD-3", 1, 1, False, False)])
