@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import schemas
+from eventide.functions.codec import decode
 from eventide.operators import audits
 from eventide.operators.rollup import item_rollup
 from eventide.operators.windows import window_counts
@@ -113,20 +114,29 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     return files.read_table(spark, path, METRICS_TABLE).select(*schemas.field_names(schemas.METRICS))
 
 
-def logs_metrics_backfill(spark: SparkSession, metrics_path: str, logs: DataFrame,
-                          start: dt.datetime, end: dt.datetime) -> None:
+def logs_metrics_backfill(spark: SparkSession, metrics_path: str, messages: DataFrame,
+                          start: dt.datetime, end: dt.datetime, max_delay: str | None = None) -> None:
     """Recount one-minute activity for windows starting in ``[start, end)`` and replace that range.
 
-    ``logs`` are decoded activity rows. Stored rows outside the range stay;
-    inside it the table holds exactly the recount, so stored counts are
+    ``messages`` are raw activity-topic messages. Stored rows outside the range
+    stay; inside it the table holds exactly the recount, so stored counts are
     replaced, never added to. Only the day partitions the range touches are
     rewritten.
+
+    The event time lives inside the payload, so by default every message is
+    decoded. When events are known to reach the broker at most ``max_delay``
+    (such as "3 hours") after they happen, a filter on the broker timestamp
+    reaches the Parquet scan and skips the files outside the range.
     """
     in_range = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
+    window_end = F.lit(end) + F.expr("INTERVAL 1 MINUTE")
+    if max_delay is not None:
+        messages = messages.where(
+            (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < window_end + F.expr(f"INTERVAL {max_delay}"))
+        )
+    logs = decode(messages, schemas.LOGS, fields=["action", "page", "timestamp"])
     # A row of a window starting in the range lies in [start, end + 1 minute).
-    candidates = logs.where(
-        (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end) + F.expr("INTERVAL 1 MINUTE"))
-    )
+    candidates = logs.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < window_end))
     recount = with_metrics_day(
         window_counts(candidates, "timestamp", "1 minute", ["action", "page"]).where(in_range)
     )

@@ -407,8 +407,7 @@ def logs_metrics_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table after recounting a time range from the activity topic."""
     table = f"{new_run_dir(spark, 'logs_metrics_backfill')}/metrics"
     jobs.import_metrics(read_table(spark, folder, "minute_metrics"), table)
-    jobs.logs_metrics_backfill(spark, table, decoded_logs(spark, folder, ["action", "page", "timestamp"]),
-                               *BACKFILL_RANGE)
+    jobs.logs_metrics_backfill(spark, table, recorded_topic(spark, folder, "log_records"), *BACKFILL_RANGE)
     return jobs.read_metrics(spark, table)
 
 

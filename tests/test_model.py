@@ -191,3 +191,17 @@ def test_audit_summary_counts_in_one_pass(spark):
     df = spark.createDataFrame([(1, "a", 5), (1, "a", 5), (1, "b", -3), (2, None, 0), (None, "c", None)], schemas.STAFF)
     summary = {r["audit"]: r["violations"] for r in audits.summarize(df, jobs.staff_audits()).collect()}
     assert summary == {"salary_non_negative": 1, "not_null_id_name": 2, "unique_id": 1}
+
+
+def test_backfill_with_a_delay_bound_prunes_the_scan_and_keeps_the_result(spark, sf001, scratch):
+    from eventide.sources.tables import read_table
+    start, end = q.BACKFILL_RANGE
+    results = []
+    for delay in (None, "3 hours"):
+        table = f"{scratch}/metrics-{delay is None}"
+        jobs.import_metrics(read_table(spark, sf001, "minute_metrics"), table)
+        jobs.logs_metrics_backfill(spark, table, read_table(spark, sf001, "log_records"), start, end, max_delay=delay)
+        results.append(_metrics(jobs.read_metrics(spark, table)))
+    assert results[0] == results[1]
+    pruned = read_table(spark, sf001, "log_records").where("timestamp >= TIMESTAMP '2026-06-01 00:30:00'")
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in pruned._jdf.queryExecution().executedPlan().toString()
