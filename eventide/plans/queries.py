@@ -51,6 +51,8 @@ BACKFILL_RANGE = (dt.datetime(2026, 6, 1, 0, 30, tzinfo=UTC), dt.datetime(2026,
 PUBLISHED_HOUR = (dt.datetime(2026, 6, 1, 0, 0, tzinfo=UTC), dt.datetime(2026, 6, 1, 1, 0, tzinfo=UTC))
 
 ACTIVITY_DIMS = ["action", "page"]
+# Partitions that share the decoded order messages, each order number in one.
+ORDER_PARTITIONS = 4
 
 
 # ---- decoded inputs -------------------------------------------------------
@@ -119,7 +121,7 @@ def json_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def repartition_by_order(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded order messages spread over 4 partitions, each order number in one; part is the index."""
-    return partition_by_key(decoded_orders(spark, folder), 4, ["order_number"], part_col="part")
+    return partition_by_key(decoded_orders(spark, folder), ORDER_PARTITIONS, ["order_number"], part_col="part")
 
 
 # ---- activity counts ------------------------------------------------------
@@ -463,7 +465,8 @@ def orders_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "orders_status_stream")
     stream = _recorded_topic_stream(spark, folder, "order_records", "orders")
     run_until_done(stream_jobs.orders_status(spark, stream, f"{run}/orders", f"{run}/checkpoint",
-                                             BatchCounter(spark, f"{run}/batch_log"), available_now=True))
+                                             BatchCounter(spark, f"{run}/batch_log"), partitions=ORDER_PARTITIONS,
+                                             available_now=True))
     return keyed.read_keyed(spark, f"{run}/orders", schemas.ORDER_TABLE)
 
 
