@@ -26,10 +26,13 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder holds data Spark can read."""
+def table_exists(spark: SparkSession, path: str, schema: str | None = None) -> bool:
+    """Whether a table folder holds data Spark can read.
+
+    With the table's ``schema`` no Parquet footer is read; only the path is resolved.
+    """
     try:
-        spark.read.parquet(path).schema
+        read_table(spark, path, schema).schema
         return True
     except Exception:
         return False
@@ -99,7 +102,7 @@ def replace_partitions(
 def _replace_partitions(spark: SparkSession, path: str, rows: DataFrame, column: str, wanted: set,
                         schema: str) -> dict[object, int]:
     counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
-    if table_exists(spark, path) and wanted:
+    if table_exists(spark, path, schema) and wanted:
         stored = (read_table(spark, path, schema).where(F.col(column).isin(list(wanted)))
                   .select(column).distinct().withColumn("_rows", F.lit(None).cast("bigint")))
         counted = counted.unionByName(stored)
@@ -140,7 +143,7 @@ def rewrite_partitions(
     looking for partitions left without rows.
     """
     wanted = sorted(set(values))
-    exists = table_exists(spark, path)
+    exists = table_exists(spark, path, schema)
     current = (
         read_table(spark, path, schema).where(F.col(column).isin(wanted))
         if exists

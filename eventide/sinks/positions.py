@@ -21,7 +21,7 @@ def append_new_positions(spark: SparkSession, path: str, batch: DataFrame, schem
     statistics can use), so a replay check does not rescan the whole table.
     The batch is persisted meanwhile so it is computed once.
     """
-    if not files.table_exists(spark, path):
+    if not files.table_exists(spark, path, schema):
         files.append(batch, path)
         return
     batch = batch.persist()
