@@ -10,6 +10,10 @@ epoch seconds; STRING fields keep text exactly and take a number's text;
 DECIMAL(10,2) fields take numbers or numeric text, rounded half up, NULL past 8
 integer digits. A payload that is not a JSON object decodes to all NULLs and is
 kept, never dropped.
+
+One known difference: a non-integer JSON number in a STRING field comes back
+as Spark re-writes it through a double (``0.000`` gives ``0.0``), not as its
+source text.
 """
 
 from __future__ import annotations
