@@ -36,8 +36,10 @@ SMALL_SET = 8
 BAND_RATIO = 1.5
 #: Groups of more sets than this are used only by sets that lack other segments.
 LARGE_GROUP = 32
-#: Bytes of index entries that a task gathers before it hands them on.
+#: Index entries that a task gathers before it hands them on.
 FLUSH_ENTRIES = 1_500_000
+#: Bits of the bitmap that finds the texts to compare; 8 MB.
+BITMAP_BITS = 1 << 26
 _BYTE_CODES = np.random.default_rng(11).integers(0, 2**64, 256, "uint64")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -129,71 +131,99 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ np.uint64(77)).sum(dtype="uint64", keepdims=True)).view("int64")[0])
 
 
-def _sets(documents: DataFrame, percent: int, words: int) -> DataFrame:
-    """Per document the size and key of its set, and the index entries it can spare."""
+_FOUND = ("doc_id", "size", "key", "spare", "group", "members", "entries")
 
-    def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler, partition = Shingler(words), Partition(percent)
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                found = shingler.shingles(text)
-                rows.append((len(found), _set_key(found), partition.index(found)[1]) if len(found) else (0, None, 0))
-            sizes, keys, spare = zip(*rows, strict=True)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": sizes, "key": pd.array(keys, "Int64"), "spare": spare})
 
-    return documents.select("doc_id", "text").mapInPandas(outline, "doc_id long, size long, key long, spare long")
+def _index(documents: DataFrame, percent: int, words: int, parts: int) -> DataFrame:
+    """Two kinds of rows, from one pass over the texts.
 
-
-def _groups(documents: DataFrame, percent: int, words: int, parts: int) -> DataFrame:
-    """Sets that share an index entry: group, key, members of the group, and entries with just these members.
-
-    Entries travel packed: each task deals them by hash to ``parts`` buckets, 16 bytes for an entry.
+    Per document: doc_id, size and key of its set, and the index entries it can spare. Per set that shares entries:
+    group, key, members of the group, and the number of entries with just these members. Entries travel packed: each
+    task deals them by hash to ``parts`` buckets, 12 bytes for an entry, and those of equal sets once.
     """
+    packed = np.dtype([("entry", "<u4"), ("key", "<i8")])
 
-    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler, partition = Shingler(words), Partition(percent)
-        held, size = [], 0
+        entries, keys, size, outlines = [], {}, 0, []
 
-        def deal() -> pd.DataFrame:
-            found = np.unique(np.concatenate([np.stack([e, np.full(len(e), k)], axis=1) for e, k in held]).view("u8,u8"))
-            part = (found["f0"] >> np.uint64(40)) % np.uint64(parts)
+        def buckets() -> pd.DataFrame:
+            found = np.concatenate([*entries, np.empty(0, "uint64")])
+            part = ((found >> np.uint64(32)) % np.uint64(parts)).astype("u2" if parts < 1 << 16 else "u4")
             order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype="uint64"))
-            return pd.DataFrame({"part": range(parts), "entries": [found[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]})
+            rows = np.empty(len(found), packed)
+            rows["entry"] = found[order]
+            rows["key"] = np.repeat(np.array(list(keys), "int64"), list(map(len, entries)))[order]
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            outline = np.array(outlines, "int64").reshape(-1, 4)
+            return pd.DataFrame({
+                "part": range(parts),
+                "entries": [rows[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)],
+                "outlines": [outline[k::parts].tobytes() for k in range(parts)],
+            })
 
         for batch in batches:
-            for text in batch["text"]:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = shingler.shingles(text)
+                key, spare = 0, 0
                 if len(found):
-                    held.append((partition.index(found)[0], np.int64(_set_key(found)).view("uint64")))
-                    size += len(held[-1][0])
-                    if size >= FLUSH_ENTRIES:
-                        yield deal()
-                        held, size = [], 0
-        if held:
-            yield deal()
+                    key = _set_key(found)
+                    if key not in keys:
+                        index, spare = partition.index(found)
+                        keys[key] = spare
+                        entries.append(index)
+                        size += len(index)
+                    spare = keys[key]
+                outlines.append((doc_id, len(found), key, spare))
+                if size >= FLUSH_ENTRIES:
+                    yield buckets()
+                    entries, keys, size, outlines = [], {}, 0, []
+        if outlines:
+            yield buckets()
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        found = np.unique(np.frombuffer(b"".join(rows["entries"]), "u8,u8"))
-        entry, key = found["f0"], found["f1"]
-        first = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]])) if len(entry) else np.empty(0, int)
+        outline = np.frombuffer(b"".join(rows["outlines"]), "i8").reshape(-1, 4)
+        documents = pd.DataFrame(outline, columns=_FOUND[:4])
+        found = np.frombuffer(b"".join(rows["entries"]), packed)
+        order = np.argsort(found["entry"])
+        entry = found["entry"][order]
+        equal = np.concatenate([[False], entry[1:] == entry[:-1], [False]])
+        order = order[equal[1:] | equal[:-1]]
+        # What is left shares an entry with another row; equal sets of different tasks count once.
+        entry, key = found["entry"][order], found["key"][order]
+        order = np.lexsort((key, entry))
+        entry, key = entry[order], key[order]
+        new = np.concatenate([[True], (entry[1:] != entry[:-1]) | (key[1:] != key[:-1])])[: len(entry)]
+        entry, key = entry[new], key[new].view("uint64")
+        first = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]])[: len(entry)])
         members = np.diff(np.append(first, len(entry)))
         first, members = first[members > 1], members[members > 1]
-        if not len(first):
-            return pd.DataFrame({c: np.empty(0, "int64") for c in ("group", "key", "members", "entries")})
         sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(mix(key))])
         group, at, times = np.unique(mix(sums[first + members] - sums[first]), return_index=True, return_counts=True)
         first, members = first[at], members[at]
         rows_at = np.repeat(first - np.cumsum(members) + members, members) + np.arange(members.sum())
-        return pd.DataFrame({
+        shared = pd.DataFrame({
             "group": np.repeat(group.view("int64"), members), "key": key[rows_at].view("int64"),
             "members": np.repeat(members, members), "entries": np.repeat(times, members),
         })
+        return pd.concat([documents.astype("Int64"), shared.astype("Int64")], ignore_index=True).reindex(columns=_FOUND)
+
+    dealt = documents.select("doc_id", "text").mapInPandas(deal, "part int, entries binary, outlines binary")
+    return dealt.groupBy("part").applyInPandas(gather, ", ".join(f"`{c}` long" for c in _FOUND))
 
-    dealt = documents.select("text").mapInPandas(entries, "part int, entries binary")
-    found = dealt.groupBy("part").applyInPandas(gather, "group long, key long, members long, entries long")
-    return found.groupBy("group", "key").agg(F.max("members").alias("members"), F.sum("entries").alias("entries"))
+
+def _only(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id is in ``wanted``, with the columns of both.
+
+    A bitmap of the hashed ids, of ``BITMAP_BITS`` at most, first drops most other rows, so their texts do not travel.
+    """
+    position = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(position), F.bitmap_bit_position(position)
+    bitmaps = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 as int))")) != 0
+    likely = documents.withColumns({"bucket": bucket, "bit": bit}).join(F.broadcast(bitmaps), "bucket").where(marked)
+    return likely.drop("bucket", "bit", "bitmap").join(wanted, "doc_id")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -225,17 +255,24 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "similar")
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    outline = _store(spark, _sets(documents, percent, words), f"{folder}/outline")
-    groups = _store(spark, _groups(documents, percent, words, parts), f"{folder}/groups")
+    index = _store(spark, _index(documents, percent, words, parts), f"{folder}/index")
+    outline = index.where("group is null").select("doc_id", "size", F.when(F.col("size") > 0, F.col("key")).alias("key"), "spare")
+    groups = index.where("group is not null").groupBy("group", "key").agg(
+        F.max("members").alias("members"), F.sum("entries").alias("entries")
+    )
 
-    # Large groups matter only to sets that would have too few entries without them.
+    # The larger set of a linked pair shares more entries than it can spare. Large groups matter only to sets that
+    # have too few entries without them.
     distinct = outline.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("spare").alias("spare")
     )
-    lost = groups.groupBy("key").agg(F.sum(F.when(F.col("members") > LARGE_GROUP, F.col("entries")).otherwise(0)).alias("lost"))
-    involved = lost.join(distinct, "key").select("key", "doc_id", "size", (F.col("lost") > F.col("spare")).alias("asks"))
+    in_large = F.when(F.col("members") > LARGE_GROUP, F.col("entries")).otherwise(0)
+    shared = groups.groupBy("key").agg(F.sum("entries").alias("shared"), F.sum(in_large).alias("lost"))
+    involved = shared.join(distinct, "key").select(
+        "key", "doc_id", "size", (F.col("shared") > F.col("spare")).alias("can_link"), (F.col("lost") > F.col("spare")).alias("lacks")
+    )
     members = groups.join(involved, "key").select(
-        "group", "key", "size", "members", (F.col("asks") | (F.col("members") <= LARGE_GROUP)).alias("asks")
+        "group", "key", "size", "members", (F.col("can_link") & (F.col("lacks") | (F.col("members") <= LARGE_GROUP))).alias("asks")
     )
     asked = members.groupBy("group").agg(F.min(F.when(F.col("asks"), F.col("key"))).alias("leader")).where("leader is not null")
     members = _store(spark, members.join(asked, "group"), f"{folder}/members")
@@ -246,7 +283,7 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
             yield pd.DataFrame({"key": batch["key"], "shingles": [shingler.shingles(t).tobytes() for t in batch["text"]]})
 
     needed = members.select("key").distinct().join(involved, "key").select("key", "doc_id")
-    texts = documents.join(needed, "doc_id").select("key", "text")
+    texts = _only(documents, needed).select("key", "text")
     sets = _store(spark, texts.mapInPandas(shingles, "key long, shingles binary"), f"{folder}/sets")
 
     links = components = None
@@ -258,7 +295,7 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
             now = members.join(components, members["key"] == components["node"], "left").drop("node")
             now = now.withColumn("component", F.coalesce("component", "key"))
         if state == 0:
-            leads = F.col("key") == F.col("leader")
+            leads = F.col("key") == F.col("leader")  # a set that asks
         else:
             # About ``reach`` leaders of each group, all of a small one.
             leads = F.col("asks") & ((F.col("members") <= LARGE_GROUP) | (share < reach))
