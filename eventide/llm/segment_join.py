@@ -37,7 +37,7 @@ BAND_RATIO = 1.5
 #: Groups of more sets than this are used only by sets that lack other segments.
 LARGE_GROUP = 32
 #: Index entries that a task gathers before it hands them on.
-FLUSH_ENTRIES = 1_500_000
+FLUSH_ENTRIES = 750_000
 #: Bits of the bitmap that finds the texts to compare; 8 MB.
 BITMAP_BITS = 1 << 26
 _BYTE_CODES = np.random.default_rng(11).integers(0, 2**64, 256, "uint64")
@@ -247,6 +247,14 @@ def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _with_components(rows: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``rows`` with the component of their key, which is the key itself if nothing links it."""
+    if components is None:
+        return rows.withColumn("component", F.col("key"))
+    labels = components.select(F.col("node").alias("key"), F.col("component").alias("linked"))
+    return rows.join(labels, "key", "left").withColumn("component", F.coalesce("linked", "key")).drop("linked")
+
+
 def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """Groups of ``documents`` (doc_id, text) connected by a Jaccard similarity of at least ``percent``, 50 to 100.
 
@@ -269,10 +277,11 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     in_large = F.when(F.col("members") > LARGE_GROUP, F.col("entries")).otherwise(0)
     shared = groups.groupBy("key").agg(F.sum("entries").alias("shared"), F.sum(in_large).alias("lost"))
     involved = shared.join(distinct, "key").select(
-        "key", "doc_id", "size", (F.col("shared") > F.col("spare")).alias("can_link"), (F.col("lost") > F.col("spare")).alias("lacks")
+        "key", "doc_id", "size", (F.col("shared") > F.col("spare")).alias("can_link"), (F.col("spare") - F.col("lost")).alias("left")
     )
     members = groups.join(involved, "key").select(
-        "group", "key", "size", "members", (F.col("can_link") & (F.col("lacks") | (F.col("members") <= LARGE_GROUP))).alias("asks")
+        "group", "key", "size", "members", "entries", "left",
+        (F.col("can_link") & ((F.col("left") < 0) | (F.col("members") <= LARGE_GROUP))).alias("asks"),
     )
     asked = members.groupBy("group").agg(F.min(F.when(F.col("asks"), F.col("key"))).alias("leader")).where("leader is not null")
     members = _store(spark, members.join(asked, "group"), f"{folder}/members")
@@ -289,32 +298,38 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     links = components = None
     state, reach = 0, 0
     share = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40) * F.col("members")
+    small = F.col("members") <= LARGE_GROUP
     while True:
-        now = members.withColumn("component", F.col("key"))
-        if components is not None:
-            now = members.join(components, members["key"] == components["node"], "left").drop("node")
-            now = now.withColumn("component", F.coalesce("component", "key"))
-        if state == 0:
-            leads = F.col("key") == F.col("leader")  # a set that asks
-        else:
-            # About ``reach`` leaders of each group, all of a small one.
-            leads = F.col("asks") & ((F.col("members") <= LARGE_GROUP) | (share < reach))
-        leaders = now.where(leads).select("group", F.col("key").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"))
-        pairs = now.join(leaders, "group").where((F.col("component") != F.col("component_a")) & (F.least("size", "size_a") * 100 >= percent * F.greatest("size", "size_a")))
-        pairs = pairs.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
-        found = _store(spark, _linked(pairs, sets, percent), f"{folder}/links-{state}")
-        links = found if links is None else links.union(found)
-        new = not found.isEmpty()
-        if new:
+        # The first leader of a group is one set, then come all of a small group and about ``reach`` of a large one.
+        leads = F.col("key") == F.col("leader") if not state else F.col("asks") & (small | (share < reach))
+        now = _with_components(members, components)
+        leaders = now.where(leads).select("group", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "left", "component")))
+        near = F.least("size", "size_a") * 100 >= percent * F.greatest("size", "size_a")
+        pairs = now.join(leaders, "group").where((F.col("component") != F.col("component_a")) & near)
+        pairs = pairs.select(
+            F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b"), "group", "entries", "members",
+            F.when(F.col("size") > F.col("size_a"), F.col("left")).when(F.col("size") < F.col("size_a"), F.col("left_a"))
+            .otherwise(F.greatest("left", "left_a")).alias("left"),
+        )
+        if state:
+            # All entries that a pair shares in small groups are here; the larger set needs more than it can spare.
+            pairs = pairs.distinct().groupBy("a", "b").agg(F.sum(F.when(small, F.col("entries")).otherwise(0)).alias("n"), F.max("left").alias("left"))
+            pairs = pairs.where(F.col("n") > F.col("left"))
+        found = _store(spark, _linked(pairs.select("a", "b").distinct(), sets, percent), f"{folder}/links-{state}")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
             components = _store(spark, connected_components(links), f"{folder}/components-{state}")
-        largest = members.where("asks").agg(F.max("members")).first()[0] or 0
-        if state and (reach >= largest or largest <= LARGE_GROUP):
-            break
+        if state:
+            # Small groups are done, and so are large ones that are connected or whose sets have all led.
+            parted = _with_components(members, components).where(~small & (F.col("members") > reach)).groupBy("group")
+            parted = parted.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+            members = _store(spark, members.join(parted.select("group"), "group"), f"{folder}/members-{state}")
+            if members.isEmpty():
+                break
         state, reach = state + 1, 8 * max(1, reach)
     labels = distinct.select("key", "doc_id")
     if components is not None:
-        labels = labels.join(components, labels["key"] == components["node"], "left").drop("node")
-        labels = labels.withColumn("component", F.coalesce("component", "key"))
+        labels = _with_components(labels, components)
         smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         labels = labels.join(smallest, "component").select("key", "component_id")
     else:
