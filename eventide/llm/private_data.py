@@ -263,7 +263,8 @@ def all_spans(text: str | None, field: SpanField) -> list[tuple[int, int, int, b
         for kind, a, b in field.decode(text, tokens) if tokens else []:
             while b > a and text[b - 1] in ".!?)]}":
                 b -= 1
-            if b > a and not any(x < b and a < y for x, y in taken):
+            valid = kind == len(KINDS) - 1 or (kind, 0, b - a) in pattern_spans(text[a:b])
+            if b > a and valid and not any(x < b and a < y for x, y in taken):
                 spans.append((kind, a, b, False))
     return sorted(spans)
 

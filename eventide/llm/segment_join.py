@@ -277,10 +277,10 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     in_large = F.when(F.col("members") > LARGE_GROUP, F.col("entries")).otherwise(0)
     shared = groups.groupBy("key").agg(F.sum("entries").alias("shared"), F.sum(in_large).alias("lost"))
     involved = shared.join(distinct, "key").select(
-        "key", "doc_id", "size", (F.col("shared") > F.col("spare")).alias("can_link"), (F.col("spare") - F.col("lost")).alias("left")
+        "key", "doc_id", "size", "spare", (F.col("shared") > F.col("spare")).alias("can_link"), (F.col("spare") - F.col("lost")).alias("left")
     )
     members = groups.join(involved, "key").select(
-        "group", "key", "size", "members", "entries", "left",
+        "group", "key", "size", "members", "entries", "spare", "left",
         (F.col("can_link") & ((F.col("left") < 0) | (F.col("members") <= LARGE_GROUP))).alias("asks"),
     )
     asked = members.groupBy("group").agg(F.min(F.when(F.col("asks"), F.col("key"))).alias("leader")).where("leader is not null")
@@ -297,34 +297,36 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
 
     links = components = None
     state, reach = 0, 0
-    share = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40) * F.col("members")
-    small = F.col("members") <= LARGE_GROUP
+    share = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40)
+    small, lacks = F.col("members") <= LARGE_GROUP, F.col("left") < 0
+    largest = members.where("asks").agg(F.max("members")).first()[0] or 0
     while True:
-        # The first leader of a group is one set, then come all of a small group and about ``reach`` of a large one.
-        leads = F.col("key") == F.col("leader") if not state else F.col("asks") & (small | (share < reach))
+        # First one set leads each group. Then every set leads its small groups, and a growing share of those that
+        # need large groups leads all of theirs.
+        if state:
+            leads = F.col("asks") & F.when(lacks, share * largest < reach).otherwise(small)
+        else:
+            leads = F.col("key") == F.col("leader")
         now = _with_components(members, components)
-        leaders = now.where(leads).select("group", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "left", "component")))
+        need = F.when(lacks, F.col("spare")).otherwise(F.col("left")).alias("need")
+        leaders = now.where(leads).select("group", need, *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "component")))
         near = F.least("size", "size_a") * 100 >= percent * F.greatest("size", "size_a")
         pairs = now.join(leaders, "group").where((F.col("component") != F.col("component_a")) & near)
-        pairs = pairs.select(
-            F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b"), "group", "entries", "members",
-            F.when(F.col("size") > F.col("size_a"), F.col("left")).when(F.col("size") < F.col("size_a"), F.col("left_a"))
-            .otherwise(F.greatest("left", "left_a")).alias("left"),
-        )
         if state:
-            # All entries that a pair shares in small groups are here; the larger set needs more than it can spare.
-            pairs = pairs.distinct().groupBy("a", "b").agg(F.sum(F.when(small, F.col("entries")).otherwise(0)).alias("n"), F.max("left").alias("left"))
-            pairs = pairs.where(F.col("n") > F.col("left"))
-        found = _store(spark, _linked(pairs.select("a", "b").distinct(), sets, percent), f"{folder}/links-{state}")
+            # The larger set leads, so all entries it shares are counted; a link needs more than it can spare.
+            pairs = pairs.where("size <= size_a").groupBy("key_a", "key").agg(F.sum("entries").alias("n"), F.max("need").alias("need")).where("n > need")
+        pairs = pairs.select(F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b"))
+        found = _store(spark, _linked(pairs.distinct(), sets, percent), f"{folder}/links-{state}")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             components = _store(spark, connected_components(links), f"{folder}/components-{state}")
         if state:
-            # Small groups are done, and so are large ones that are connected or whose sets have all led.
-            parted = _with_components(members, components).where(~small & (F.col("members") > reach)).groupBy("group")
-            parted = parted.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-            members = _store(spark, members.join(parted.select("group"), "group"), f"{folder}/members-{state}")
-            if members.isEmpty():
+            # Sets that need no large group are done, and so are all groups that are connected.
+            parted = _with_components(members, components).groupBy("group").agg(
+                F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("asks") & lacks).alias("open")
+            )
+            members = _store(spark, members.join(parted.where("open and low != high").select("group"), "group"), f"{folder}/members-{state}")
+            if reach >= largest or members.isEmpty():
                 break
         state, reach = state + 1, 8 * max(1, reach)
     labels = distinct.select("key", "doc_id")
