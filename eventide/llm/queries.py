@@ -91,10 +91,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["fixed"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
-        for kind in private_data.KINDS[:4]
-    ]
+    def count(kind: str) -> Column:
+        return F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in private_data.KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
