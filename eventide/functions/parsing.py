@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by decimal digits.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 # Four-digit year, two-digit month and day, dash separated.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def stripped(text: Column) -> Column:
