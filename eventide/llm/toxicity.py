@@ -44,7 +44,13 @@ _MIXED = re.compile(r"[a-zA-Z][0134578@$!*]+[a-zA-Z]")
 _SPACED = re.compile(r"\b(?:\w[ .\-*_]){3,}\w\b")
 _REPEATED = re.compile(r"(\w)\1\1")
 _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
-FEATURES = ("words", "word_hits", "word_share", "stem_hits", "stem_share", "near_person", "person", "capitals", "marks", "punctuation", "obfuscated")
+FEATURES = tuple(
+    f"toxicity_{name}"  # apart from the columns of documents
+    for name in (
+        "words", "word_hits", "word_share", "stem_hits", "stem_share", "near_person", "person", "capitals", "marks", "punctuation",
+        "obfuscated",
+    )
+)
 
 
 def _words(text: str) -> list[str]:
@@ -122,7 +128,7 @@ def add_features(documents: DataFrame, lexicon: frozenset[str], keep: list[str])
 
     kinds = dict(documents.dtypes)
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), *(f"{f} double" for f in FEATURES)])
-    return documents.select(*keep, "text").mapInPandas(measure, schema)
+    return documents.select(*dict.fromkeys([*keep, "text"])).mapInPandas(measure, schema)
 
 
 class ToxicityModel:
