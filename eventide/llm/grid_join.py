@@ -5,8 +5,8 @@ their cells in a grid of the join distance on the leading axes. Stretches of thi
 stretches whose boxes are further apart than the distance are skipped at once, others are halved and joined
 recursively, and short ones are compared exactly. Equal vectors are joined as one.
 
-The order is cut into blocks. A directory with the box of each block gives the pairs of blocks to join, and every pair
-is one task's work. A pair reports how many links each vector has and which group it belongs to within the pair, but
+The order is cut into blocks of about equal size, however many partitions sorted it. A directory with the box of each
+block gives the pairs of blocks to join. A pair reports how many links each vector has and which group it belongs to within the pair, but
 never the links themselves, so a large group of near copies stays as many rows as it has vectors.
 
 Rows: vectors that are null, zero, or have null or non-finite components link with nothing, as do vectors of different
@@ -16,11 +16,13 @@ columns are ignored.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,18 @@ def _principal_axes(distinct: DataFrame) -> dict[int, np.ndarray]:
     return axes
 
 
+def _gather_pieces(pieces: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Blocks of about ``BLOCK_ROWS`` vectors from neighbouring pieces of the order: their boxes, and the block of each piece."""
+    pieces = pieces.sort_values(["dim", "piece"], ignore_index=True)
+    before = pieces.groupby("dim")["n"].cumsum() - pieces["n"]
+    pieces["block"] = pieces.groupby(["dim", before // BLOCK_ROWS]).ngroup()
+    boxes = [
+        (block, rows["dim"].iloc[0], np.min(list(rows["low"]), axis=0), np.max(list(rows["high"]), axis=0))
+        for block, rows in pieces.groupby("block")
+    ]
+    return pd.DataFrame(boxes, columns=["block", "dim", "low", "high"]), pieces[["piece", "block"]]
+
+
 def near_vectors(vectors: DataFrame, least: float) -> DataFrame:
     """Link all ``vectors`` (vec_id, embedding) whose cosine is at least ``least``, above 0, and group them.
 
@@ -143,7 +157,8 @@ def near_vectors(vectors: DataFrame, least: float) -> DataFrame:
                 found.append(np.floor(turned / np.linalg.norm(unit) / reach**0.5).astype("int32"))
             yield batch.assign(dim=batch["embedding"].map(len), cell=found)
 
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = itertools.count(TaskContext.get().partitionId() << 32)  # in grid order over all tasks
         for batch in batches:
             for dim, rows in batch.groupby("dim"):
                 for k in range(0, len(rows), BLOCK_ROWS):
@@ -151,24 +166,33 @@ def near_vectors(vectors: DataFrame, least: float) -> DataFrame:
                     packed = [part[c].to_numpy("<i8").tobytes() for c in ("vec_id", "copies")]
                     packed.append(np.stack(list(part["embedding"])).astype(kind).tobytes())
                     turned = Block(*packed, dim, kind).vectors @ axes.get(dim, np.eye(dim))
-                    row = [int(part["vec_id"].iloc[0]), dim, *packed, turned.min(axis=0), turned.max(axis=0)]
-                    yield pd.DataFrame([row], columns=["block", "dim", "ids", "copies", "vectors", "low", "high"])
+                    row = [next(numbers), dim, len(part), *packed, turned.min(axis=0), turned.max(axis=0)]
+                    yield pd.DataFrame([row], columns=["piece", "dim", "n", "ids", "copies", "vectors", "low", "high"])
 
+    content = "ids binary, copies binary, vectors binary"
     stretches = max(1, math.ceil(distinct.count() / BLOCK_ROWS))
     (
         distinct.mapInPandas(cells, f"embedding {vectors.schema['embedding'].dataType.simpleString()}, vec_id long, copies long, dim int, cell array<int>")
         .repartitionByRange(stretches, "dim", "cell", "vec_id").sortWithinPartitions("dim", "cell", "vec_id")
-        .mapInPandas(blocks, "block long, dim int, ids binary, copies binary, vectors binary, low array<double>, high array<double>")
+        .mapInPandas(pieces_of, f"piece long, dim int, n int, {content}, low array<double>, high array<double>")
+        .write.parquet(f"{folder}/pieces")
+    )
+    pieces = spark.read.parquet(f"{folder}/pieces")
+    directory, blocks_of = _gather_pieces(pieces.select("piece", "dim", "n", "low", "high").toPandas())
+    one_block = F.array_sort(F.collect_list(F.struct("piece", "ids", "copies", "vectors")))
+    (
+        pieces.join(F.broadcast(spark.createDataFrame(blocks_of, "piece long, block long")), "piece").groupBy("block", "dim").agg(one_block.alias("parts"))
+        .select("block", "dim", *(F.expr(f"aggregate(parts.{c}, X'', (a, b) -> concat(a, b))").alias(c) for c in ("ids", "copies", "vectors")))
         .write.parquet(f"{folder}/blocks")
     )
     stored = spark.read.parquet(f"{folder}/blocks")
-    directory = stored.select("block", "dim", "low", "high").toPandas()  # one row per 4,096 vectors
 
     def partners(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 later = directory[(directory["dim"] == row.dim) & (directory["block"] >= row.block)]
-                gaps = [_box_gap((row.low, row.high), box) for box in zip(later["low"], later["high"], strict=True)]
+                own = later.iloc[0]
+                gaps = [_box_gap((own["low"], own["high"]), box) for box in zip(later["low"], later["high"], strict=True)]
                 yield pd.DataFrame({"block": row.block, "other": later["block"][np.array(gaps) <= reach]})
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,7 +205,7 @@ def near_vectors(vectors: DataFrame, least: float) -> DataFrame:
                 linked = np.flatnonzero(counts)
                 yield pd.DataFrame({"a": ids[linked], "b": ids[group[linked]], "n": counts[linked].astype("int64")})
 
-    pairs = stored.select("block", "dim", "low", "high").mapInPandas(partners, "block long, other long")
+    pairs = stored.select("block", "dim").mapInPandas(partners, "block long, other long")
     content = ["ids", "copies", "vectors"]
     second = stored.select(F.col("block").alias("other"), *(F.col(c).alias(f"{c}_b") for c in content))
     tiles = pairs.join(stored.select("block", "dim", *content), "block").join(second, "other")
