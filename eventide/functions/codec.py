@@ -29,6 +29,14 @@ from eventide import schemas
 ENCODE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
 
+# Timestamps are ISO-8601 text; a format of its own keeps Spark from falling back to its lenient cast.
+DECODE_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "timestampFormat": "yyyy-MM-dd['T'HH:mm[:ss][.SSSSSSSSS][XXX]]",
+    "timeZone": "UTC",
+}
+
+
 def payload_text(value: str | Column = "value") -> Column:
     """The message value as UTF-8 text."""
     v = F.col(value) if isinstance(value, str) else value
@@ -62,9 +70,8 @@ def decode(
         if with_position
         else []
     )
-    parsed = messages.select(
-        F.from_json(payload_text(), ddl).alias("_payload"), *position, *extra
-    )
+    payload = F.when(~is_undecodable(), F.from_json(payload_text(), ddl, DECODE_OPTIONS))
+    parsed = messages.select(payload.alias("_payload"), *position, *extra)
     return parsed.select(
         *[F.col("_payload").getField(n).alias(n) for n in names],
         *[c for c in parsed.columns if c != "_payload"],
@@ -75,9 +82,13 @@ def is_undecodable(value: str | Column = "value") -> Column:
     """True when the payload is NULL, empty, not JSON, or JSON that is not an object.
 
     Exactly these messages decode to all-NULL rows: an object, even an empty
-    one or one with no known field, still counts as decodable.
+    one or one with no known field, still counts as decodable. Spark's parser
+    stops after the first value, so the text is read as the first of two items
+    of an array, where anything that follows the object shows.
     """
-    return F.json_object_keys(payload_text(value)).isNull()
+    text = payload_text(value)
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return ~F.coalesce(text.rlike(r"""^[ \t\r\n]*\{[ \t\r\n]*["}]""") & one_value, F.lit(False))
 
 
 def encode(rows: DataFrame, fields: list[str]) -> Column:

@@ -37,10 +37,10 @@ def staff_audits() -> list[audits.Audit]:
 
 def build_rollup(spark: SparkSession, model_path: str, rollup_path: str,
                  checks: list[audits.Audit] | None = None) -> PublishResult:
-    """Rebuild the item rollup from the whole model and publish it if its audits pass."""
+    """Rebuild the item rollup from the whole model and publish it; a failed audit fails the job."""
     rollup = item_rollup(refresh.read_model(spark, model_path))
-    return publish_if_clean(spark, rollup, rollup_path, checks if checks is not None else rollup_audits(),
-                            schemas.ROLLUP)
+    checks = checks if checks is not None else rollup_audits()
+    return publish_if_clean(spark, rollup, rollup_path, checks, schemas.ROLLUP).require_published()
 
 
 def seed_rollup_build(spark: SparkSession, seed: DataFrame, model_path: str, rollup_path: str,
@@ -55,8 +55,8 @@ def seed_rollup_build(spark: SparkSession, seed: DataFrame, model_path: str, rol
 
 
 def staff_model_build(spark: SparkSession, rows: DataFrame, table_path: str) -> PublishResult:
-    """Publish the staff table only if its salary, not-null and unique-id audits all pass."""
-    return publish_if_clean(spark, rows, table_path, staff_audits(), schemas.STAFF)
+    """Publish the staff table; the job fails unless its salary, not-null and unique-id audits all pass."""
+    return publish_if_clean(spark, rows, table_path, staff_audits(), schemas.STAFF).require_published()
 
 
 @dataclass

@@ -19,7 +19,11 @@ REPORT_SCHEMA = "audit STRING, violations BIGINT, passed BOOLEAN, published BOOL
 
 
 class AuditFailed(RuntimeError):
-    """A blocking audit returned rows, so nothing was published."""
+    """A blocking audit returned rows, so nothing was published; ``result`` holds the staged rows and the report."""
+
+    def __init__(self, message: str, result: PublishResult):
+        super().__init__(message)
+        self.result = result
 
 
 @dataclass
@@ -31,11 +35,12 @@ class PublishResult:
     counts: dict[str, int]
     published: bool
 
-    def require_published(self) -> None:
-        """Fail the job when a blocking audit did not pass."""
+    def require_published(self) -> PublishResult:
+        """This result, or ``AuditFailed`` when a blocking audit did not pass."""
         if not self.published:
             failed = {k: v for k, v in self.counts.items() if v}
-            raise AuditFailed(f"blocking audits failed, nothing published: {failed}")
+            raise AuditFailed(f"blocking audits failed, nothing published: {failed}", self)
+        return self
 
 
 def publish_if_clean(spark: SparkSession, rows: DataFrame, published_path: str, audits: list[Audit],

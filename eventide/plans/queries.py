@@ -12,6 +12,7 @@ the table as stored.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from eventide.operators.partitioning import partition_by_key, spread
 from eventide.operators.rollup import approx_item_rollup, item_rollup
 from eventide.operators.windows import window_counts
 from eventide.plans import jobs, refresh
-from eventide.plans.publish import publish_if_clean
+from eventide.plans.publish import AuditFailed, publish_if_clean
 from eventide.sinks import files, keyed, positions
 from eventide.sources.seed import bad_seed_lines, load_seed
 from eventide.sources import topics
@@ -264,16 +265,20 @@ def daily_model_run(spark: SparkSession, folder: str) -> DataFrame:
     run, model_path = _stored_model(spark, folder, "daily_model_run")
     loaded_path = f"{run}/loaded_days"
     read_table(spark, folder, "loaded_days").write.parquet(loaded_path)
-    jobs.daily_model_run(spark, loaded_seed(spark, folder), model_path, loaded_path, f"{run}/rollup",
-                         MODEL_START, CATCH_UP_AS_OF)
+    with suppress(AuditFailed):  # the days are loaded even where the rollup is not published
+        jobs.daily_model_run(spark, loaded_seed(spark, folder), model_path, loaded_path, f"{run}/rollup",
+                             MODEL_START, CATCH_UP_AS_OF)
     return refresh.read_model(spark, model_path)
 
 
 def seed_rollup_build(spark: SparkSession, folder: str) -> DataFrame:
     """The staged item rollup of a model filled from the seed; published only if its audit passes."""
     run = new_run_dir(spark, "seed_rollup_build")
-    result = jobs.seed_rollup_build(spark, loaded_seed(spark, folder), f"{run}/model", f"{run}/rollup",
-                                    *SEED_BUILD_RANGE)
+    try:
+        result = jobs.seed_rollup_build(spark, loaded_seed(spark, folder), f"{run}/model", f"{run}/rollup",
+                                        *SEED_BUILD_RANGE)
+    except AuditFailed as failed:
+        result = failed.result
     return result.staged
 
 
@@ -316,7 +321,10 @@ def audit_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
 def staff_model_build(spark: SparkSession, folder: str) -> DataFrame:
     """Audit report of the staff table build; it is published only if all three audits pass."""
     run = new_run_dir(spark, "staff_model_build")
-    result = jobs.staff_model_build(spark, read_table(spark, folder, "staff"), f"{run}/staff")
+    try:
+        result = jobs.staff_model_build(spark, read_table(spark, folder, "staff"), f"{run}/staff")
+    except AuditFailed as failed:
+        result = failed.result
     return result.report.drop("published")
 
 

@@ -26,7 +26,9 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def last_ready_day(as_of: dt.datetime) -> dt.date:
-    """The last day that has ended by ``as_of``: a day is ready once its midnight has passed."""
+    """The last day that has ended by ``as_of``: a day is ready once its UTC midnight has passed."""
+    if as_of.tzinfo:
+        as_of = as_of.astimezone(dt.timezone.utc)
     return as_of.date() - dt.timedelta(days=1)
 
 

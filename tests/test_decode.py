@@ -1,6 +1,9 @@
+import datetime as dt
 import json
 
-from eventide.functions.codec import decode
+from pyspark.sql import functions as F
+
+from eventide.functions.codec import decode, is_undecodable
 from eventide.plans import queries as q
 from eventide import schemas
 from tests import brute
@@ -75,3 +78,24 @@ def test_json_encode_round_trips(spark, folder):
     obj = json.loads(bytes(sample["value"]).decode())
     if obj.get("timestamp"):
         assert obj["timestamp"].endswith("+00:00") and len(obj["timestamp"]) == 32
+
+
+def test_only_whole_json_objects_and_full_timestamps_decode(spark):
+    # Payloads made up for the test: text that a lenient parser would accept.
+    broken = ['{"sale_id":"a"} xyz', '{"sale_id":"a"}{"sale_id":"b"}', "{'sale_id':'a'}", '{"sale_id":"a"', "[1]", "", None]
+    frame = spark.createDataFrame([(p,) for p in broken], "value STRING").withColumn("value", F.col("value").cast("binary"))
+    assert {r["sale_id"] for r in decode(frame, "sale_id STRING").collect()} == {None}
+    assert frame.where(is_undecodable()).count() == len(broken)
+    noon = dt.datetime(2026, 6, 1, 12, tzinfo=dt.timezone.utc).timestamp()
+    times = {
+        '"12:30"': None, '"2026-6-1T1:2"': None, '"2026-06-01T12:00:00"': noon, '"2026-06-01T14:00:00+02:00"': noon,
+        '"2026-06-01T12:00:00.250Z"': noon + 0.25, str(int(noon)): noon, '"soon"': None,
+    }
+    rows = spark.createDataFrame([(f'{{"at":{t}}}',) for t in times], "value STRING")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = decode(rows, "at TIMESTAMP").select((F.unix_micros("at") / 1e6).alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r["at"] for r in got] == list(times.values())

@@ -100,6 +100,9 @@ def test_failed_audit_publishes_nothing(spark, scratch):
     assert not result.published and result.counts["salary_non_negative"] == 1
     with pytest.raises(AuditFailed):
         result.require_published()
+    with pytest.raises(AuditFailed) as failed:
+        jobs.staff_model_build(spark, bad, table)
+    assert not failed.value.result.published
     assert [tuple(r) for r in spark.read.parquet(table).collect()] == [(1, "Ana", 10)]
 
 
