@@ -3,8 +3,9 @@
 A page is a list of text nodes, each with the path of tags from the root. Per path the text length and the
 punctuation of its nodes are added up; the content of a page shares few paths, which carry long, punctuated text.
 Both ratios are smoothed over the paths in page order, fused by their product and compared with the mean of the page.
-The text is then all of the innermost block that holds most of the selected text, so short paragraphs and headings
-of an article stay. Parts that are marked as menus, notices, adverts, forms or comments never count.
+No selected text is left out: the result is every article or main element that holds some, and the innermost block
+around all that stands outside of these, so short paragraphs and headings between stay. A title or lead paragraph beside
+that block belongs to it. Parts that are marked as menus, notices, adverts, forms or comments never count.
 
 Rows: a null, empty or text-free page gives an empty text. Repeated rows give repeated results. Other columns are
 ignored.
@@ -55,6 +56,9 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN_STATE = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p", "blockquote"}
+_PAGE = frozenset(("", "html", "body"))
 _PUNCTUATION = re.compile(r"[.,;:!?。、，！？؟،]")
 
 
@@ -103,6 +107,28 @@ def text_nodes(page: str) -> Iterator[tuple[str, _Node, int]]:
         yield html.unescape(page[at:]), node, line
 
 
+def _around(node: _Node | None) -> Iterator[_Node]:
+    """A node and all elements around it, from the inside."""
+    while node:
+        yield node
+        node = node.parent
+
+
+def _content(selected: list[_Node]) -> tuple[set[_Node], set[_Node]]:
+    """The elements that hold all ``selected`` text, and those around the one that is not marked as an article."""
+    content, shared = set(), None
+    for node in set(selected):
+        if article := next((n for n in _around(node) if n.tag in ("article", "main")), None):
+            content.add(article)
+            continue
+        holder = node.block if node.block.tag in _PAGE else node.block.parent
+        around = list(_around(holder))
+        shared = around if shared is None else [n for n in shared if n in set(around)]
+    if not shared:
+        return content, set()
+    return content | {shared[0]}, set(shared[1:])
+
+
 def main_text(page: str | None) -> str:
     """The article of a page; white space inside a block becomes one space, blocks are joined by one space."""
     nodes = [(t, n, line) for t, n, line in text_nodes(page or "") if not n.aside]
@@ -119,29 +145,24 @@ def main_text(page: str | None) -> str:
     smooth = [[sum(r[k] for r in ratios[max(0, i - 1) : i + 2]) / len(ratios[max(0, i - 1) : i + 2]) for k in (0, 1)] for i in range(len(ratios))]
     fused = {path: a * b for path, (a, b) in zip(paths, smooth, strict=True)}
     least = sum(fused.values()) / len(fused)
-    held: dict[_Node, int] = defaultdict(int)
-    total = 0
-    for text, node, _ in nodes:
-        if fused.get(node.path, 0) >= least:
-            length = len("".join(text.split()))
-            total += length
-            holder = node.block.parent if node.block.tag not in ("article", "main", "body", "") else node.block
-            while holder:
-                held[holder] += length
-                holder = holder.parent
-    # The innermost block with most of the text; an article element around it is taken whole.
-    content = max((n for n, length in held.items() if 2 * length > total), key=lambda n: len(n.path))
-    outer = content
-    while outer and outer.tag not in ("article", "main"):
-        outer = outer.parent
-    content = outer or content
+    passing = {path: paths[path] for path, ratio in fused.items() if ratio >= least}
+    # Next to long texts, smoothing also lifts logos and links. Only what is text by itself decides where the article is.
+    total = sum(length for _, length, _ in passing.values())
+    telling = {
+        path for path, (n, length, marks) in passing.items()
+        if 4 * length * (marks + 1) >= least * n * n or ("a" not in path and 20 * length >= total)
+    }
+    content, above = _content([node for _, node, _ in nodes if node.path in (telling or passing)])
+    titled = any(node.block.tag == "h1" and content & set(_around(node)) for _, node, _ in nodes)
+    started = False
     blocks: list[list[str]] = [[]]
     last = -1
     for text, node, line in nodes:
-        above = node
-        while above and above is not content:
-            above = above.parent
-        if above:
+        inside = not content.isdisjoint(_around(node))
+        started = started or inside
+        block = node.block
+        beside = block.tag in _PARAGRAPHS and block.parent in above and not (started and block.parent.tag in _PAGE)
+        if inside or beside or (block.tag == "h1" and not titled):
             if line != last:
                 blocks.append([])
             blocks[-1].append(text)

@@ -184,6 +184,19 @@ def test_main_text_leaves_out_the_frame():
     assert [html_text.main_text(p) for p in (None, "", "<br>", "plain words")] == ["", "", "", "plain words"]
 
 
+LONG = "A paragraph of some length, with marks; it has words enough to count as the text of a page."
+
+
+def test_main_text_of_unmarked_articles_is_whole():
+    halves = f"<div><p>{LONG} 1</p><p>{LONG} 2</p><p>{LONG} 3</p></div><div><p>{LONG} 4</p><p>{LONG} 5</p></div>"
+    assert html_text.main_text(f"<body><nav>Home</nav>{halves}</body>") == " ".join(f"{LONG} {k}" for k in range(1, 6))
+    beside = f"<div><h1>Title</h1><p>A lead, in short.</p><div><p>{LONG}</p><p>{LONG}</p></div></div>"
+    page = f"<body><div><a href='/'>Home</a></div>{beside}<div>(c) us</div></body>"
+    assert html_text.main_text(page) == f"Title A lead, in short. {LONG} {LONG}"
+    articles = f"<article><p>{LONG}</p><p>{LONG}</p></article><article><p>{LONG}</p></article>"
+    assert html_text.main_text(f"<body>{articles}</body>") == f"{LONG} {LONG} {LONG}"
+
+
 def test_personal_data():
     text = "Mail a.b@c.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25; password=9f86d081884c7d"
     spans = private_data.all_spans(text, private_data.train_field())
