@@ -5,7 +5,9 @@ punctuation of its nodes are added up; the content of a page shares few paths, w
 Both ratios are smoothed over the paths in page order, fused by their product and compared with the mean of the page.
 No selected text is left out: the result is every article or main element that holds some, and the innermost block
 around all that stands outside of these, so short paragraphs and headings between stay. A title or lead paragraph beside
-that block belongs to it. Parts that are marked as menus, notices, adverts, forms or comments never count.
+that block belongs to it. Menus, forms and other elements that hold no article text never count. Parts whose class, id or
+role names a notice, advert, menu or the like do not count outside of the article. Inside it they do if a block of their
+text passes the ratios as well, since a section on social impact may be named like a row of share buttons.
 
 Rows: a null, empty or text-free page gives an empty text. Repeated rows give repeated results. Other columns are
 ignored.
@@ -34,10 +36,10 @@ _INLINE = frozenset(
 )
 #: Words in class, id or role of parts that are not the article.
 _ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adslot|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
+    r"(?:^|(?<=[\s_-]))(ads?|advert\w*|adslot|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
     r"nav\w*|menu|breadcrumbs?|sidebar|widget|footer|masthead|topbar|toolbar|header|share|sharing|social|subscribe|newsletter|"
     r"signup|login|related|recommend\w*|comments?|disqus|replies|respond|pagination|pager|search|complementary|contentinfo|"
-    r"navigation|hidden)(?:$|[\s_-])",
+    r"navigation|hidden)(?=$|[\s_-])",
     re.I,
 )
 #: Start tags that end an open element of these kinds.
@@ -54,25 +56,43 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN_STATE = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_TITLE_NAME = re.compile(r"\b(?:article|post|entry|story)[_-]header\b", re.I)
+_HIDDEN_CLASS = re.compile(r"\bclass\s*=\s*(?:\"(?:[^\"]*\s)?hidden[\s\"]|'(?:[^']*\s)?hidden[\s']|hidden(?:\s|$))", re.I)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | {"p", "blockquote"}
+_ARTICLE = frozenset(("article", "main"))
 _PAGE = frozenset(("", "html", "body"))
 _PUNCTUATION = re.compile(r"[.,;:!?。、，！？؟،]")
 
 
 class _Node:
-    """An open element: its path, its block and whether its text can belong to the article."""
+    """An open element: its path, its block and whether its text can belong to the article.
 
-    __slots__ = ("aside", "block", "parent", "path", "tag")
+    ``part`` is the innermost element around it, or itself, that is named like something beside an article.
+    """
 
-    def __init__(self, tag: str, parent: _Node | None, aside: bool):
+    __slots__ = ("article", "aside", "block", "parent", "part", "path", "tag")
+
+    def __init__(self, tag: str, parent: _Node | None, aside: bool, named: bool = False):
         self.tag, self.parent, self.aside = tag, parent, aside
+        self.article = tag in _ARTICLE or bool(parent and parent.article)
+        self.part = self if named else parent and parent.part
         self.path = (*parent.path, tag) if parent else (tag,)
         self.block = parent.block if parent and tag in _INLINE else self
 
 
+def _is_named_aside(tag: str, parent: _Node, attributes: str) -> bool:
+    """Whether class, id or role name an element like a part beside the article. Ids of headings and sections are anchors."""
+    if tag in _HEADINGS or parent.block.tag in _HEADINGS:
+        return False
+    names = " ".join("".join(values) for name, *values in _NAMES.findall(attributes) if tag != "section" or name.lower() != "id")
+    if parent.article:
+        return any(m[1].lower() != "header" for m in _ASIDE_NAME.finditer(names))
+    return bool(_ASIDE_NAME.search(_TITLE_NAME.sub("", names)))
+
+
 def text_nodes(page: str) -> Iterator[tuple[str, _Node, int]]:
     """Each visible text node with its element and a number that grows at every block border."""
     node, at, line = _Node("", None, False), 0, 0
@@ -98,11 +118,13 @@ def text_nodes(page: str) -> Iterator[tuple[str, _Node, int]]:
                 node = open_node.parent
             open_node = open_node.parent
         attributes = match["attributes"]
-        aside = node.aside or tag in _ASIDE or tag in _HIDDEN
-        if not aside and attributes and tag not in ("html", "body", "article", "main"):
-            names = " ".join("".join(n) for n in _NAMES.findall(attributes))
-            aside = bool(_ASIDE_NAME.search(names) or _HIDDEN_STATE.search(attributes))
-        node = _Node(tag, node, aside)
+        # The header of an article has its title.
+        aside = node.aside or tag in _HIDDEN or (tag in _ASIDE and not (tag == "header" and node.article))
+        named = False
+        if not aside and attributes and tag not in _PAGE and tag not in _ARTICLE:
+            aside = bool(_HIDDEN_STATE.search(attributes) or _HIDDEN_CLASS.search(attributes))
+            named = not aside and _is_named_aside(tag, node, attributes)
+        node = _Node(tag, node, aside, named)
     if at < len(page):
         yield html.unescape(page[at:]), node, line
 
@@ -114,11 +136,30 @@ def _around(node: _Node | None) -> Iterator[_Node]:
         node = node.parent
 
 
+def _parts(node: _Node) -> Iterator[_Node]:
+    """The named parts around a node."""
+    part = node.part
+    while part:
+        yield part
+        part = part.parent.part
+
+
+def _kept_parts(nodes: list[tuple[str, _Node, int]], least: float) -> set[_Node]:
+    """The named parts with a block of text, links aside, whose length and punctuation reach ``least``."""
+    blocks: dict[tuple[_Node, int], list[int]] = defaultdict(lambda: [0, 1])
+    for text, node, line in nodes:
+        if node.part and "a" not in node.path:
+            for part in _parts(node):
+                blocks[part, line][0] += len("".join(text.split()))
+                blocks[part, line][1] += len(_PUNCTUATION.findall(text))
+    return {part for (part, _), (length, marks) in blocks.items() if length * marks >= least}
+
+
 def _content(selected: list[_Node]) -> tuple[set[_Node], set[_Node]]:
     """The elements that hold all ``selected`` text, and those around the one that is not marked as an article."""
     content, shared = set(), None
     for node in set(selected):
-        if article := next((n for n in _around(node) if n.tag in ("article", "main")), None):
+        if article := next((n for n in _around(node) if n.tag in _ARTICLE), None):
             content.add(article)
             continue
         holder = node.block if node.block.tag in _PAGE else node.block.parent
@@ -132,8 +173,11 @@ def _content(selected: list[_Node]) -> tuple[set[_Node], set[_Node]]:
 def main_text(page: str | None) -> str:
     """The article of a page; white space inside a block becomes one space, blocks are joined by one space."""
     nodes = [(t, n, line) for t, n, line in text_nodes(page or "") if not n.aside]
+    plain = [x for x in nodes if not x[1].part]
+    if not any(text.strip() for text, _, _ in plain):
+        plain = [x for x in nodes if x[1].article]
     paths: dict[tuple, list] = defaultdict(lambda: [0, 0, 0])
-    for text, node, _ in nodes:
+    for text, node, _ in plain:
         if words := len("".join(text.split())):
             ratio = paths[node.path]
             ratio[0] += 1
@@ -152,7 +196,10 @@ def main_text(page: str | None) -> str:
         path for path, (n, length, marks) in passing.items()
         if 4 * length * (marks + 1) >= least * n * n or ("a" not in path and 20 * length >= total)
     }
-    content, above = _content([node for _, node, _ in nodes if node.path in (telling or passing)])
+    content, above = _content([node for _, node, _ in plain if node.path in (telling or passing)])
+    kept = _kept_parts(nodes, least)
+    article = {n for n in content if n.tag not in _PAGE}
+    nodes = [x for x in nodes if not x[1].part or (kept.issuperset(_parts(x[1])) and not article.isdisjoint(_around(x[1])))]
     titled = any(node.block.tag == "h1" and content & set(_around(node)) for _, node, _ in nodes)
     started = False
     blocks: list[list[str]] = [[]]

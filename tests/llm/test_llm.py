@@ -197,6 +197,14 @@ def test_main_text_of_unmarked_articles_is_whole():
     assert html_text.main_text(f"<body>{articles}</body>") == f"{LONG} {LONG} {LONG}"
 
 
+def test_main_text_keeps_sections_named_like_asides():
+    page = f"""<article><div class="article-header"><h1>Title</h1></div><p>{LONG}</p><h2 id="social-impact">Impact</h2><p>{LONG}</p>
+    <section id="related-work"><h2><span id="notice">Work</span></h2><p>Short.</p></section><div class="search"><p>{LONG} {LONG}</p></div>
+    <div class="share"><a href="/s">Share</a></div><div class="related"><p>Read on.</p></div><p class="hidden">{LONG} {LONG}</p></article>
+    <div class="comments"><p>{LONG} {LONG}</p></div>"""
+    assert html_text.main_text(page) == f"Title {LONG} Impact {LONG} Work Short. {LONG} {LONG}"
+
+
 def test_personal_data():
     text = "Mail a.b@c.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.25; password=9f86d081884c7d"
     spans = private_data.all_spans(text, private_data.train_field())
