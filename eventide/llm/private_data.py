@@ -1,7 +1,8 @@
 """Finds personal data in texts with fixed patterns and a semi-Markov conditional random field.
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone numbers exactly as they are defined. The field
-adds what has no fixed form, such as passwords, access keys and tokens. It scores whole candidate segments by features of
+adds what has no fixed form, such as passwords, access keys and tokens, and what is written otherwise: phone numbers without
+a country code, cards with dots, addresses with letters beyond ASCII and IPv6 addresses. It scores whole candidate segments by features of
 the segment and the words before it, and chooses boundaries and kinds together by dynamic programming over segments
 of at most ``LONGEST`` tokens. Tokens without a digit, an at sign or a long run of capitals can only be outside of a span, so only the
 surroundings of the others are decoded; this changes no result.
@@ -22,14 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-LONGEST = 4
+LONGEST = 5
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_GROUP = re.compile(r"[0-9]+")
 _DIGIT = re.compile(r"[0-9]")
 _TELLING = re.compile(r"[0-9@]|[A-Z]{14}")
-_TOKEN = re.compile(r"[^\s=:\"'`<>,;]+|[=:]")
+_IPV6 = re.compile(r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=.*::)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}")
+_TOKEN = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])|[^\s=:\"'`<>,;]+|[=:]")
 _CUES = {
     "secret": re.compile(r"pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|key|credentials?|auth\w*|bearer", re.I),
     "phone": re.compile(r"phone|tel|telefon|téléphone|teléfono|mobile|call|fax", re.I),
@@ -70,7 +73,13 @@ def _segment_features(segment: str, before: list[str], length: int) -> list[str]
     plain = len(segment) - digits - letters
     found = [f"tokens={length}"]
     if letters == 0 and digits:
-        found.append(f"number={min(20, digits) // 4}")
+        groups = _GROUP.findall(segment)
+        found += [f"number={min(20, digits) // 4}", f"groups={','.join(str(min(6, len(g))) for g in groups)}"]
+        found.append(f"between={''.join(sorted(set(_GROUP.sub('', segment.rstrip('.!?')))))}")
+        if 9 <= digits <= 12 and groups[0][0] == "0":
+            found.append("area-code")
+        if segment[0] == "(" and ")" in segment[2:7] and 9 <= digits <= 12:
+            found.append("area-in-brackets")
     if digits and letters >= 2 and " " not in segment:
         changes = sum(a.isdigit() != b.isdigit() for a, b in zip(segment, segment[1:], strict=False))
         found.append(f"mixed={min(24, len(segment)) // 8},{min(3, changes // 3)}")
@@ -82,8 +91,13 @@ def _segment_features(segment: str, before: list[str], length: int) -> list[str]
         found.append("plus")
     if _EMAIL.fullmatch(segment):
         found.append("email-form")
+    name, at, host = segment.partition("@")
+    if at:
+        found.append(f"at={bool(name)},{'.' in host.rstrip('.')}")
     if _IP.fullmatch(segment):
-        found.append("ip-form")
+        found.append("ip-form" if all(int(p[-4:]) <= 255 for p in segment.split(".")) else "beyond-ip")
+    if ":" in segment and _IPV6.fullmatch(segment):
+        found.append("ipv6-form")
     if 13 <= digits <= 19 and not letters and luhn(_digits(segment)):
         found.append("card-form")
     assigned = bool(before) and before[-1] in "=:"
@@ -196,7 +210,7 @@ class SpanField:
         self.follows += rate * moves
 
 
-def training_examples(count: int = 400, seed: int = 5) -> list[tuple[str, list[tuple[int, int, int]]]]:
+def training_examples(count: int = 1_000, seed: int = 5) -> list[tuple[str, list[tuple[int, int, int]]]]:
     """Made-up short texts with the spans in them, to train the field: no real person's data."""
     draw = random.Random(seed)
 
@@ -210,12 +224,29 @@ def training_examples(count: int = 400, seed: int = 5) -> list[tuple[str, list[t
         digits = some("0123456789", 15, 15)
         return next(digits + c for c in "0123456789" if luhn(digits + c))
 
+    def national() -> str:
+        a, b, c = some(digit, 3, 3), some(digit, 3, 3), some(digit, 4, 4)
+        pairs = " ".join(some(digit, 2, 2) for _ in range(4))
+        return draw.choice([
+            f"({a}) {b}-{c}", f"({a}) {b} {c}", f"({a}){b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"0{draw.randint(1, 9)} {pairs}",
+            f"0{a}{draw.choice(' /-')}{some(digit, 6, 8)}", f"0{a[:2]}{draw.choice(' /-')}{some(digit, 7, 8)}", f"0{a} {b} {c}",
+        ])
+
+    def ipv6() -> str:
+        groups = [f"{draw.randint(0, 65535):x}" for _ in range(8)]
+        return draw.choice([":".join(groups), f"2001:{groups[0]}::{draw.randint(1, 99)}", f"fe80::{':'.join(groups[:3])}:{draw.randint(1, 9)}"])
+
     digit, hexadecimal, capital = "0123456789", "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
     made = {
-        0: lambda: ("", f"{word()}.{some(digit, 1, 2)}@{word()}.{word()}.com"),
-        1: lambda: ("", ".".join(str(draw.randint(1, 255)) for _ in range(4))),
-        2: lambda: ("", card()),
-        3: lambda: (draw.choice(["", "", "phone: ", "tel "]), f"+{draw.randint(1, 99)} ({some(digit, 3, 3)}) {some(digit, 3, 3)}-{some(digit, 4, 4)}"),
+        0: lambda: ("", f"{word()}{draw.choice(['', 'é', 'ü' + word(), '.' + some(digit, 1, 2)])}@{word()}{draw.choice(['', 'ö', '.' + word()])}.com"),
+        1: lambda: ("", draw.choice([".".join(str(draw.randint(1, 255)) for _ in range(4)), ipv6()])),
+        2: lambda: ("", draw.choice(["", "", " ", "-", "."]).join(re.findall("....", card()))),
+        3: lambda: draw.choice([
+            (draw.choice(["", "", "phone: ", "tel "]), f"+{draw.randint(1, 99)} ({some(digit, 3, 3)}) {some(digit, 3, 3)}-{some(digit, 4, 4)}"),
+            (draw.choice(["", "", "phone: ", "call "]), national()),
+            (draw.choice(["", "", "phone: ", "call "]), national()),
+            (draw.choice(["phone: ", "tel ", "mobile: ", "call "]), some(digit, 10, 11)),
+        ]),
         4: lambda: draw.choice([
             (f"{draw.choice(['password', 'passwd', 'secret', 'pwd'])}{draw.choice(['=', ': '])}", some(hexadecimal, 10, 24) + "7a3"),
             (f"{draw.choice(['token', 'api_key', 'secret', 'key'])} = ", some(hexadecimal, 28, 40) + "e5"),
@@ -223,7 +254,13 @@ def training_examples(count: int = 400, seed: int = 5) -> list[tuple[str, list[t
         ]),
     }
     other = [lambda: some(digit, 1, 6), lambda: f"{draw.randint(1900, 2030)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}", lambda: f"{draw.randint(1, 9)}.{draw.randint(0, 9)}",
-             lambda: f"{word()}{draw.randint(1, 99)}", lambda: f"{draw.randint(1, 23)}:{some('012345', 2, 2)}", lambda: f"{some(digit, 1, 3)}%", lambda: "x" + some(digit, 3, 12)]
+             lambda: f"{word()}{draw.randint(1, 99)}", lambda: f"{draw.randint(1, 23)}:{some('012345', 2, 2)}", lambda: f"{some(digit, 1, 3)}%", lambda: "x" + some(digit, 3, 12),
+             lambda: f"{draw.randint(10, 28)}{(sign := draw.choice('./-'))}{draw.randint(10, 12)}{sign}{draw.randint(1900, 2030)}", lambda: some(digit, 8, 12),
+             lambda: f"{draw.randint(1900, 2030)}{draw.choice(['-', ' ', ' - '])}{draw.randint(1900, 2030)}", lambda: " ".join(some(digit, 1, 5) for _ in range(draw.randint(2, 5))),
+             lambda: f"{draw.randint(1, 999)}{(sign := draw.choice(' .,'))}{some(digit, 3, 3)}{sign}{some(digit, 3, 3)}", lambda: f"{draw.randint(10, 23)}:{some('012345', 2, 2)}:{some('012345', 2, 2)}",
+             lambda: ".".join(str(draw.randint(0, 30)) for _ in range(3)), lambda: f"{draw.randint(1, 99)}.{draw.randint(0, 99)}.{draw.randint(0, 9)}.{draw.randint(256, 999)}",
+             lambda: f"{some(digit, 3, 3)}-{some(digit, 2, 2)}-{some(digit, 4, 4)}", lambda: f"{some(digit, 5, 5)}-{some(digit, 4, 4)}", lambda: f"@{word()}{some(digit, 0, 2)}", lambda: f"({draw.randint(1, 2030)})",
+             lambda: next(n for n in iter(lambda: some(digit, 13, 19), "") if not luhn(n)) + draw.choice(["", "", "$$$", "&"])]
     examples = []
     for _ in range(count):
         text, spans = "", []
@@ -245,7 +282,10 @@ def train_field() -> SpanField:
 
 
 def all_spans(text: str | None, field: SpanField) -> list[tuple[int, int, int, bool]]:
-    """Kind, start, end and whether a fixed pattern found it, for every span, by kind and then start."""
+    """Kind, start, end and whether a fixed pattern found it, for every span, by kind and then start.
+
+    A span of the field may hold fixed ones, as an address does whose name has letters that the pattern does not know.
+    """
     text = text or ""
     if not _TELLING.search(text):
         return []
@@ -261,10 +301,12 @@ def all_spans(text: str | None, field: SpanField) -> list[tuple[int, int, int, b
     for start, end in stretches:
         tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
         for kind, a, b in field.decode(text, tokens) if tokens else []:
-            while b > a and text[b - 1] in ".!?)]}":
+            # Only secrets may end in signs; brackets around a whole number are not part of it.
+            while b > a and (text[b - 1] in ".!?)]}" if kind == len(KINDS) - 1 else not text[b - 1].isalnum()):
                 b -= 1
-            valid = kind == len(KINDS) - 1 or (kind, 0, b - a) in pattern_spans(text[a:b])
-            if b > a and valid and not any(x < b and a < y for x, y in taken):
+            while b > a and kind < len(KINDS) - 1 and not (text[a].isalnum() or text[a] in "+:" or (text[a] == "(" and ")" in text[a:b])):
+                a += 1
+            if b > a and all(y <= a or b <= x or (a <= x and y <= b and y - x < b - a) for x, y in taken):
                 spans.append((kind, a, b, False))
     return sorted(spans)
 

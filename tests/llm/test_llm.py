@@ -215,6 +215,18 @@ def test_personal_data():
     assert private_data.all_spans(None, private_data.train_field()) == []
 
 
+def test_personal_data_in_other_forms():
+    # Made-up numbers and addresses that no fixed pattern matches whole.
+    found = ["(555) 010-9999", "555-010-9998", "030 1234567", "4111.1111.1111.1111", "2001:db8::1", "jürgen.müller@mail.example.com"]
+    text = "Call {} or {} or {}, card {}, host {} and mail {} now".format(*found)
+    spans = private_data.all_spans(text, private_data.train_field())
+    assert sorted((a, private_data.KINDS[k], text[a:b]) for k, a, b, fixed in spans if not fixed) == [
+        (text.index(x), kind, x) for kind, x in zip(["phone"] * 3 + ["card", "ip", "email"], found, strict=True)
+    ]
+    plain = "On 2024-10-12 at 12:30:45, 1 250 000 people in 1990-1995 saw version 1.2.3 on pages 100-2000"
+    assert private_data.all_spans(plain, private_data.train_field()) == []
+
+
 def test_redaction_keeps_clean_texts(spark):
     rows = [(1, "ask a@b.example.com now", 0), (2, "nothing here", 12), (3, None, 0)]
     got = private_data.redact(spark.createDataFrame(rows, "doc_id long, text string, n_chars long")).orderBy("doc_id").collect()
