@@ -4,8 +4,8 @@ The patterns find e-mail addresses, IP addresses, payment cards and phone number
 adds what has no fixed form, such as passwords, access keys and tokens, and what is written otherwise: phone numbers without
 a country code, cards with dots, addresses with letters beyond ASCII and IPv6 addresses. It scores whole candidate segments by features of
 the segment and the words before it, and chooses boundaries and kinds together by dynamic programming over segments
-of at most ``LONGEST`` tokens. Tokens without a digit, an at sign or a long run of capitals can only be outside of a span, so only the
-surroundings of the others are decoded; this changes no result.
+of at most ``LONGEST`` tokens. A token without a digit, an at sign or a long run of capitals can only be in a span if the word
+before it names a password, secret or token. So only the surroundings of such tokens and words are decoded.
 
 Rows: a null text is an empty text and has no spans. Texts are read whole. Repeated rows give equal results. Other columns
 are kept by :func:`redact` and ignored by :func:`find_spans`.
@@ -33,13 +33,19 @@ _DIGIT = re.compile(r"[0-9]")
 _TELLING = re.compile(r"[0-9@]|[A-Z]{14}")
 _IPV6 = re.compile(r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=.*::)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}")
 _TOKEN = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])|[^\s=:\"'`<>,;]+|[=:]")
+#: Words that name a secret, which may then have letters only, and what stands there instead of one in code and manuals.
+_SECRET_NAME = re.compile(r"passwor[dt]|passwd|passphrase|pwd|secret|token|api[_-]?key|contraseña", re.I)
+_NO_SECRET = re.compile(r"none|null|nil|true|false|str|string|text|bytes|required|optional|[^\W\d][\w.]*\(.*|\W*", re.I)
+#: What any of these words has in lower case; a quick search for them spares most texts the slow one.
+_NAME_PARTS = ("passw", "passphrase", "pwd", "secret", "token", "api", "contraseña")
 _CUES = {
-    "secret": re.compile(r"pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|key|credentials?|auth\w*|bearer", re.I),
+    "secret": re.compile(rf"[\w.-]*(?:{_SECRET_NAME.pattern})|pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|key|credentials?|auth\w*|bearer", re.I),
     "phone": re.compile(r"phone|tel|telefon|téléphone|teléfono|mobile|call|fax", re.I),
     "card": re.compile(r"card|visa|mastercard|karte|carte|tarjeta", re.I),
     "ip": re.compile(r"ip|host|server|address", re.I),
     "email": re.compile(r"e?-?mail|contact|correo", re.I),
 }
+_BREAKS = frozenset(" \t\n\r=\"'`<>,;")
 #: Characters of context that a decoded stretch has on each side of a telling one.
 _MARGIN = 60
 
@@ -106,7 +112,8 @@ def _segment_features(segment: str, before: list[str], length: int) -> list[str]
         if words and cue.fullmatch(words[-1]):
             found.append(f"{kind}-cue" + ",assigned" * assigned)
     if not _TELLING.search(segment):
-        found.append("plain")
+        named = words and _SECRET_NAME.search(words[-1]) and _CUES["secret"].fullmatch(words[-1])
+        found.append(f"letters-only{',assigned' * assigned}" if named and not _NO_SECRET.fullmatch(segment) else "plain")
     return found
 
 
@@ -250,6 +257,7 @@ def training_examples(count: int = 1_000, seed: int = 5) -> list[tuple[str, list
         4: lambda: draw.choice([
             (f"{draw.choice(['password', 'passwd', 'secret', 'pwd'])}{draw.choice(['=', ': '])}", some(hexadecimal, 10, 24) + "7a3"),
             (f"{draw.choice(['token', 'api_key', 'secret', 'key'])} = ", some(hexadecimal, 28, 40) + "e5"),
+            (f"{draw.choice(['password', 'db_password', 'secret', 'token', 'pwd'])}{draw.choice(['=', ': ', ' = '])}", word() + word()),
             ("", draw.choice(["AKIA", "ASIA"]) + some(capital, 16, 16)),
         ]),
     }
@@ -260,6 +268,7 @@ def training_examples(count: int = 1_000, seed: int = 5) -> list[tuple[str, list
              lambda: f"{draw.randint(1, 999)}{(sign := draw.choice(' .,'))}{some(digit, 3, 3)}{sign}{some(digit, 3, 3)}", lambda: f"{draw.randint(10, 23)}:{some('012345', 2, 2)}:{some('012345', 2, 2)}",
              lambda: ".".join(str(draw.randint(0, 30)) for _ in range(3)), lambda: f"{draw.randint(1, 99)}.{draw.randint(0, 99)}.{draw.randint(0, 9)}.{draw.randint(256, 999)}",
              lambda: f"{some(digit, 3, 3)}-{some(digit, 2, 2)}-{some(digit, 4, 4)}", lambda: f"{some(digit, 5, 5)}-{some(digit, 4, 4)}", lambda: f"@{word()}{some(digit, 0, 2)}", lambda: f"({draw.randint(1, 2030)})",
+             lambda: f"{draw.choice(['password', 'secret', 'token', 'pwd'])} {word()}",
              lambda: next(n for n in iter(lambda: some(digit, 13, 19), "") if not luhn(n)) + draw.choice(["", "", "$$$", "&"])]
     examples = []
     for _ in range(count):
@@ -287,15 +296,28 @@ def all_spans(text: str | None, field: SpanField) -> list[tuple[int, int, int, b
     A span of the field may hold fixed ones, as an address does whose name has letters that the pattern does not know.
     """
     text = text or ""
-    if not _TELLING.search(text):
+    telling = [m.span() for m in _TELLING.finditer(text)]
+    lower = text.lower()
+    if any(part in lower for part in _NAME_PARTS):
+        telling = sorted(telling + [m.span() for m in _SECRET_NAME.finditer(text)])
+    if not telling:
         return []
     fixed = pattern_spans(text)
     stretches: list[list[int]] = []
-    for m in _TELLING.finditer(text):
-        if stretches and m.start() - _MARGIN <= stretches[-1][1]:
-            stretches[-1][1] = m.end() + _MARGIN
+    for a, b in telling:
+        start, end = max(0, a - _MARGIN), b + _MARGIN
+        covered = stretches[-1][1] if stretches else 0
+        if end <= covered:
+            continue
+        # A stretch holds whole tokens.
+        while start > covered and text[start - 1] not in _BREAKS:
+            start -= 1
+        while end < len(text) and text[end] not in _BREAKS:
+            end += 1
+        if stretches and start <= covered:
+            stretches[-1][1] = end
         else:
-            stretches.append([max(0, m.start() - _MARGIN), m.end() + _MARGIN])
+            stretches.append([start, end])
     spans = [(*s, True) for s in fixed]
     taken = sorted((a, b) for _, a, b in fixed)
     for start, end in stretches:

@@ -227,6 +227,16 @@ def test_personal_data_in_other_forms():
     assert private_data.all_spans(plain, private_data.train_field()) == []
 
 
+def test_secrets_of_letters_only():
+    # Made-up passwords.
+    field = private_data.train_field()
+    long = "correcthorse" * 9
+    for text, secret in [("password=correcthorse", "correcthorse"), ('so "token": "opensesame".', "opensesame"), (f"DB_PASSWORD = {long} x", long)]:
+        assert [(private_data.KINDS[k], text[a:b]) for k, a, b, _ in private_data.all_spans(text, field)] == [("secret", secret)]
+    for text in ("the secret garden, a token of love", "password: required", "token = read_token()", "the password is wrong", "secret:"):
+        assert private_data.all_spans(text, field) == []
+
+
 def test_redaction_keeps_clean_texts(spark):
     rows = [(1, "ask a@b.example.com now", 0), (2, "nothing here", 12), (3, None, 0)]
     got = private_data.redact(spark.createDataFrame(rows, "doc_id long, text string, n_chars long")).orderBy("doc_id").collect()
