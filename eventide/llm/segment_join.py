@@ -14,8 +14,8 @@ large group of near copies takes one comparison for each copy, and no link betwe
 exact, over whole sets of 64-bit shingle hashes.
 
 Rows: a null or empty text has no shingles and is linked with nothing. A text with fewer words than a shingle is one
-shingle. Documents with equal sets are one set in the join. Repeated rows are equal sets. Ids are never null. Other
-columns are ignored.
+shingle. Documents with equal sets are one set in the join. Repeated rows are equal sets. A document without an id gets its
+number of shingles and no group, and is linked with nothing. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -188,7 +188,7 @@ def _index(documents: DataFrame, percent: int, words: int, parts: int) -> DataFr
         order = np.argsort(found["entry"])
         entry = found["entry"][order]
         equal = np.concatenate([[False], entry[1:] == entry[:-1], [False]])
-        order = order[equal[1:] | equal[:-1]]
+        order = order[(equal[1:] | equal[:-1])[: len(entry)]]
         # What is left shares an entry with another row; equal sets of different tasks count once.
         entry, key = found["entry"][order], found["key"][order]
         order = np.lexsort((key, entry))
@@ -262,6 +262,7 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     """
     spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "similar")
     documents = documents.select(F.col("doc_id").cast("long"), "text")
+    nameless, documents = documents.where("doc_id is null"), documents.where("doc_id is not null")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = _store(spark, _index(documents, percent, words, parts), f"{folder}/index")
     outline = index.where("group is null").select("doc_id", "size", F.when(F.col("size") > 0, F.col("key")).alias("key"), "spare")
@@ -295,6 +296,11 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     texts = _only(documents, needed).select("key", "text")
     sets = _store(spark, texts.mapInPandas(shingles, "key long, shingles binary"), f"{folder}/sets")
 
+    def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler(words)
+        for batch in batches:
+            yield pd.DataFrame({"n_shingles": [len(shingler.shingles(t)) for t in batch["text"]]})
+
     links = components = None
     state, reach = 0, 0
     share = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40)
@@ -336,6 +342,9 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
         labels = labels.join(smallest, "component").select("key", "component_id")
     else:
         labels = labels.withColumnRenamed("doc_id", "component_id")
-    return outline.join(labels, "key", "left").select(
+    grouped = outline.join(labels, "key", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
+    nothing = F.lit(None).cast("long")
+    alone = nameless.select("text").mapInPandas(sizes, "n_shingles long")
+    return grouped.union(alone.select(nothing.alias("doc_id"), "n_shingles", nothing.alias("component_id")))

@@ -8,7 +8,7 @@ first key of each block. A lookup searches the directory, opens one run of block
 the records it wants.
 
 Rows: a null html is an empty payload, a null url gives a record without target, under the empty key. A repeated
-page_id is written as often as it comes; page_id is never null. Other columns are ignored. An empty table gives an
+page_id is written as often as it comes. A page without page_id is a response under a random record id. Other columns are ignored. An empty table gives an
 archive and an index without records.
 """
 
@@ -58,7 +58,7 @@ def write_archive(pages: DataFrame, path: str, date: str) -> None:
         "\r\n",
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: <urn:page:"), "page_id", F.lit(">")),
+        F.concat(F.lit("WARC-Record-ID: <urn:"), F.coalesce(F.concat(F.lit("page:"), "page_id"), F.expr("concat('uuid:', uuid())")), F.lit(">")),
         F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), target),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
@@ -107,7 +107,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
     def captures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def number(urn: str | None) -> int | None:
-            return int(urn[len("<urn:page:") : -1]) if urn else None
+            return int(urn[len("<urn:page:") : -1]) if urn and urn.startswith("<urn:page:") else None
 
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"], strict=True):
@@ -117,7 +117,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
                      int(h["WARC-Payload-Length"]), file, offset, length)
                     for offset, length, h, _ in records(content)
                 ]
-                yield pd.DataFrame(rows, columns=re.findall(r"(\w+) \w+(?:,|$)", _CAPTURE)).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=re.findall(r"(\w+) \w+(?:,|$)", _CAPTURE)).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("path", "content").mapInPandas(captures, _CAPTURE)
@@ -160,14 +160,14 @@ class CaptureIndex:
         self._directory = spark.read.parquet(path).select("last_key", "first_key").orderBy("last_key", "first_key").collect()
 
     def captures(self, url: str) -> list[dict]:
-        """The index lines of a URL, by page_id."""
+        """The index lines of a URL, by page_id, those without one last."""
         key = url_key(url)
         at = bisect_left(self._directory, key, key=lambda r: r["last_key"])
         if at == len(self._directory) or self._directory[at]["first_key"] > key:
             return []
         found = self._spark.read.parquet(self._path).where((F.col("last_key") >= key) & (F.col("first_key") <= key)).select("lines")
         rows = (json.loads(x) for block in found.toLocalIterator() for x in zlib.decompress(block["lines"]).split(b"\n"))
-        return sorted((r for r in rows if r["key"] == key), key=lambda r: r["page_id"])
+        return sorted((r for r in rows if r["key"] == key), key=lambda r: (r.get("page_id") is None, r.get("page_id")))
 
     def record(self, capture: dict) -> tuple[dict[str, str], bytes]:
         """Headers and body of a capture, by one range read of its file."""

@@ -136,6 +136,13 @@ def test_similar_texts_with_common_passages_and_many_copies(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_groups([r[:2] for r in rows])
 
 
+def test_similar_texts_without_an_id(spark):
+    text = "one two three four five six"
+    rows = [(1, text, ""), (2, text, ""), (None, text, ""), (None, None, "")]
+    got = segment_join.group_similar(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 2, 1), (2, 2, 1), (None, 0, None), (None, 2, None)]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     draw = np.random.default_rng(5)
@@ -274,6 +281,16 @@ def test_archive_round_trip(spark, scratch):
     assert index.captures("http://nowhere.example.com/") == []
 
 
+def test_archive_of_pages_without_an_id(spark, scratch):
+    pages = [(None, "http://a.example.com/", "x"), (None, "http://a.example.com/", "x"), (4, "http://a.example.com/", "x")]
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/w", "2026-01-01T00:00:00Z")
+    web_archive.write_index(spark, f"{scratch}/w", f"{scratch}/i")
+    got = web_archive.read_index(spark, f"{scratch}/i").select("page_id", "record_type", "refers_to").collect()
+    assert sorted(map(tuple, got), key=str) == [(4, "response", None), (None, "response", None), (None, "response", None)]
+    index = web_archive.CaptureIndex(spark, f"{scratch}/i")
+    assert [index.record(c)[1] for c in index.captures("http://a.example.com/")] == [b"x"] * 3
+
+
 def test_empty_tables(spark, scratch):
     documents = spark.createDataFrame([], "doc_id long, text string, toxic int")
     token_store.write_store(documents, f"{scratch}/s", tokenizer_file("byte_bpe_50k.json"), 2)
