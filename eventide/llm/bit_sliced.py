@@ -10,7 +10,8 @@ Queries are compared with all candidates in tiles, a block of candidates by a ba
 best k rows per query, and these are merged.
 
 Rows: vectors that are null or have null or non-finite components take no part; neither do vectors of another
-length than the query. Equal vectors are all ranked, by id. Repeated ids are separate rows and null ids are left out.
+length than the query. Equal vectors are all ranked, by id. Repeated ids are separate rows, each query row with a ranking of
+its own, and null ids are left out.
 Quantised components must stay below 2**24 in size.
 """
 
@@ -121,8 +122,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> Data
     score; equal scores are ranked by vec_id.
     """
 
-    def packed(source: DataFrame, size: int, name: str) -> DataFrame:
-        """Rows of up to ``size`` vectors of one dimension as two binary columns, numbered within each task."""
+    def packed(source: DataFrame, size: int, name: str, *numbers: Column) -> DataFrame:
+        """Rows of up to ``size`` vectors of one dimension as two binary columns: ids, each with its ``numbers``, and vectors."""
 
         def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held: dict[int, list] = {}
@@ -132,14 +133,14 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> Data
                 return pd.DataFrame({"dim": [dim], f"{name}_ids": [np.array(ids, "<i8").tobytes()], name: [np.array(found, "<i4").tobytes()]})
 
             for batch in batches:
-                for vec_id, vector in zip(batch["vec_id"], batch["v"], strict=True):
-                    held.setdefault(dim := len(vector), []).append((vec_id, vector))
+                for *key, vector in zip(*(batch[c] for c in batch), strict=True):
+                    held.setdefault(dim := len(vector), []).append((key, vector))
                     if len(held[dim]) >= size:
                         yield block(dim)
             for dim in list(held):
                 yield block(dim)
 
-        rows = source.select(F.col("vec_id").cast("long"), quantise(F.col("embedding"), scale).alias("v"))
+        rows = source.select(F.col("vec_id").cast("long"), *numbers, quantise(F.col("embedding"), scale).alias("v"))
         rows = rows.where("vec_id is not null and size(v) > 0")
         return rows.mapInPandas(pack, f"dim int, {name}_ids binary, {name} binary")
 
@@ -150,14 +151,14 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> Data
                 if row.rows_ids != last:
                     last, ids = row.rows_ids, np.frombuffer(row.rows_ids, "<i8")
                     block = SlicedBlock(np.frombuffer(row.rows, "<i4").reshape(-1, row.dim))
-                query_ids = np.frombuffer(row.asked_ids, "<i8")
-                for query_id, query in zip(query_ids, np.frombuffer(row.asked, "<i4").reshape(-1, row.dim), strict=True):
+                query_ids = np.frombuffer(row.asked_ids, "<i8").reshape(-1, 2)
+                for (query_id, number), query in zip(query_ids, np.frombuffer(row.asked, "<i4").reshape(-1, row.dim), strict=True):
                     query = query.astype("int64")
-                    found = block.best(query, k + 1)  # one more, for the query's own row
+                    found = block.best(query, k + int((ids == query_id).sum()))  # more, for the rows with the query's own id
                     found = found[ids[found] != query_id]
                     scores = block.vectors[found] @ query
                     best = np.lexsort((ids[found], -scores))[:k]
-                    yield pd.DataFrame({"query_id": query_id, "vec_id": ids[found[best]], "score": scores[best]})
+                    yield pd.DataFrame({"number": number, "query_id": query_id, "vec_id": ids[found[best]], "score": scores[best]})
 
     # Every query batch meets every block. Both are dealt to a grid of tasks, each copied along one side of it.
     full = max(1, math.ceil(vectors.count() / BLOCK_ROWS))
@@ -166,10 +167,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> Data
     width = math.ceil(tasks / height)
     blocks = packed(vectors.select("vec_id", "embedding").repartition(full), BLOCK_ROWS, "rows")
     blocks = blocks.withColumn("row", _dealt("rows_ids", height)).withColumn("column", _each(width))
-    asked = packed(queries, BATCH_QUERIES, "asked")
+    asked = packed(queries, BATCH_QUERIES, "asked", F.monotonically_increasing_id().alias("number"))
     asked = asked.withColumn("column", _dealt("asked_ids", width)).withColumn("row", _each(height))
     tiles = blocks.join(asked, ["row", "column", "dim"]).drop("row", "column")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = tiles.mapInPandas(compare, "query_id long, vec_id long, score long")
+    order = Window.partitionBy("number").orderBy(F.desc("score"), "vec_id")
+    found = tiles.mapInPandas(compare, "number long, query_id long, vec_id long, score long")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -181,6 +181,13 @@ def test_sliced_search_equals_brute_force(vectors):
     assert [tuple(r) for r in got] == want
 
 
+def test_sliced_search_with_repeated_ids(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)] + [(7, [7.0, 1.0]), (7, [9.0, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = bit_sliced.search(frame, frame.where("vec_id = 7"), 3, 1.0).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in got) == [(rank, 7 - rank) for rank in (1, 2, 3) for _ in range(3)]
+
+
 def test_main_text_leaves_out_the_frame():
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><a href="/x">Home</a></nav>
     <div class="cookie-notice">We use cookies, as all do, for many good reasons.</div>
