@@ -25,9 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of similar texts."""
-    groups = segment_join.group_similar(docs, NEAR_PERCENT, SHINGLE_WORDS)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of similar texts, that with the smallest doc_id. Rows count by themselves, also if their ids are equal."""
+    path = f"{new_run_dir(spark, 'near-copies')}/rows"
+    # Stored, so that each row has the same number whenever it is read.
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    texts = rows.select(F.col("row_number").alias("doc_id"), "text")
+    groups = segment_join.group_similar(texts, NEAR_PERCENT, SHINGLE_WORDS).select(F.col("doc_id").alias("row_number"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
+    kept = groups.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(first.alias("row_number"))
+    copies = groups.join(kept, "row_number", "left_anti").select("row_number")
+    return rows.join(copies, "row_number", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from eventide.llm import bit_sliced, grid_join, html_text, packing, private_data, segment_join, token_store, toxicity
 from eventide.llm import trie_tokenizer, web_archive
 from eventide.llm.encoder import text_encoder, tokenizer_file
@@ -188,6 +189,13 @@ def test_sliced_search_with_repeated_ids(spark):
     assert sorted((r["rank"], r["vec_id"]) for r in got) == [(rank, 7 - rank) for rank in (1, 2, 3) for _ in range(3)]
 
 
+def test_one_row_stays_of_near_copies_with_equal_ids(spark):
+    text, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(3, text), (3, text), (5, text), (4, other), (4, "a b c d e f g"), (None, other)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [(3, text), (4, "a b c d e f g"), (4, other)]
+
+
 def test_main_text_leaves_out_the_frame():
     page = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><a href="/x">Home</a></nav>
     <div class="cookie-notice">We use cookies, as all do, for many good reasons.</div>
