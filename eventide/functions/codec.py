@@ -28,14 +28,16 @@ from eventide import schemas
 # Timestamps are written in UTC with microseconds and an explicit offset.
 ENCODE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
-
 # Timestamps are ISO-8601 text; a format of its own keeps Spark from falling back to its lenient cast.
 DECODE_OPTIONS = {
     "allowSingleQuotes": "false",
-    "timestampFormat": "yyyy-MM-dd['T'HH:mm[:ss][.SSSSSSSSS][XXX]]",
+    "timestampFormat": "yyyy-MM-dd['T'HH:mm[:ss][.SSSSSSSSS][XXX][XX][X]]",
     "timeZone": "UTC",
 }
 
+# Fields of the object that follows each payload while it is parsed.
+END, RAW = "end_of_payload", "raw_payload"
+
 
 def payload_text(value: str | Column = "value") -> Column:
     """The message value as UTF-8 text."""
@@ -43,6 +45,20 @@ def payload_text(value: str | Column = "value") -> Column:
     return v.cast("string")
 
 
+def _whole_payloads(value: str | Column, ddl: str, raw: bool = False) -> Column:
+    """An array that holds the parsed pair (payload, end mark), or nothing if the payload is not exactly one JSON object.
+
+    Spark's parser stops after the first value and ignores the rest, so the text is read as the first item of an array
+    whose second and last item is the mark. With ``raw`` the mark carries the payload's fields as plain text.
+    """
+    text = payload_text(value)
+    mark = [F.lit(f',{{"{END}":true'), *([F.lit(f',"{RAW}":'), text] if raw else []), F.lit("}]}")]
+    item = ", ".join([*schemas.fields(ddl), f"{END} BOOLEAN", *([f"{RAW} MAP<STRING, STRING>"] if raw else [])])
+    items = F.from_json(F.concat(F.lit('{"items":['), text, *mark), f"items ARRAY<STRUCT<{item}>>", DECODE_OPTIONS)["items"]
+    # The parse is named once, so it also runs once.
+    return F.filter(F.array(items), lambda i: (F.size(i) == 2) & i[1][END] & i[0].isNotNull())
+
+
 def decode(
     messages: DataFrame,
     schema: str,
@@ -50,45 +66,37 @@ def decode(
     fields: list[str] | None = None,
     with_position: bool = False,
     keep: list[str] | None = None,
+    raw: str | None = None,
 ) -> DataFrame:
     """Typed rows of the payload, one per message, none dropped.
 
     ``fields`` limits decoding to the named fields (parsing fewer fields is
     cheaper, and each field decodes independently so results are unchanged).
     ``with_position`` appends kafka_offset, kafka_partition and kafka_topic;
-    ``keep`` carries other message columns through unchanged.
+    ``keep`` carries other message columns through unchanged. ``raw`` names a
+    column for the payload's own fields as a map of text, NULL if it is no object.
+
+    Rows come out of a generator, which filters on their columns do not pass, so
+    each message is parsed once whatever is asked of its fields later.
     """
     ddl = schemas.prune(schema, fields) if fields else schema
     names = schemas.field_names(ddl)
-    extra = [F.col(c) for c in (keep or [])]
-    position = (
-        [
-            F.col("offset").alias("kafka_offset"),
-            F.col("partition").alias("kafka_partition"),
-            F.col("topic").alias("kafka_topic"),
-        ]
-        if with_position
-        else []
-    )
-    payload = F.when(~is_undecodable(), F.from_json(payload_text(), ddl, DECODE_OPTIONS))
-    parsed = messages.select(payload.alias("_payload"), *position, *extra)
-    return parsed.select(
-        *[F.col("_payload").getField(n).alias(n) for n in names],
-        *[c for c in parsed.columns if c != "_payload"],
-    )
+    position = {"offset": "kafka_offset", "partition": "kafka_partition", "topic": "kafka_topic"} if with_position else {}
+
+    def row(pair: Column) -> Column:
+        return F.struct(*[pair[0][n].alias(n) for n in names], *([pair[1][RAW].alias(raw)] if raw else []))
+
+    payload = F.inline_outer(F.transform(_whole_payloads("value", ddl, bool(raw)), row))
+    return messages.select(payload, *[F.col(c).alias(name) for c, name in position.items()], *(keep or []))
 
 
 def is_undecodable(value: str | Column = "value") -> Column:
     """True when the payload is NULL, empty, not JSON, or JSON that is not an object.
 
     Exactly these messages decode to all-NULL rows: an object, even an empty
-    one or one with no known field, still counts as decodable. Spark's parser
-    stops after the first value, so the text is read as the first of two items
-    of an array, where anything that follows the object shows.
+    one or one with no known field, still counts as decodable.
     """
-    text = payload_text(value)
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return ~F.coalesce(text.rlike(r"""^[ \t\r\n]*\{[ \t\r\n]*["}]""") & one_value, F.lit(False))
+    return F.size(_whole_payloads(value, "")) == 0
 
 
 def encode(rows: DataFrame, fields: list[str]) -> Column:

@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The column for the hour in which a message reached the broker.
+BATCH_HOUR = "batch_hour"
+
+
 def broker_hour(time_col: str = "broker_time") -> F.Column:
     """Start of the UTC hour a message reached the broker: its micro-batch."""
     return F.window(time_col, "1 hour").start
@@ -41,7 +45,12 @@ def batch_watermarks(groups: DataFrame, batch_col: str, delay: str) -> DataFrame
     The running maximum runs over one row per batch, so the single-partition
     window sees a tiny input, and adaptive execution broadcasts the result.
     """
-    per_batch = groups.groupBy(batch_col).agg(F.max("_latest").alias("_batch_max"))
+    return watermarks(groups, batch_col, "_latest", delay)
+
+
+def watermarks(times: DataFrame, batch_col: str, time_col: str, delay: str) -> DataFrame:
+    """As ``batch_watermarks``, from rows that hold event times or maxima of them."""
+    per_batch = times.groupBy(batch_col).agg(F.max(time_col).alias("_batch_max"))
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select(
         batch_col,
@@ -85,3 +94,14 @@ def update_mode_emissions(rows: DataFrame, batch_col: str, time_col: str, dims:
     group = ["window_start", "window_end", *dims]
     running = Window.partitionBy(*group).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
     return kept.select(batch_col, *group, F.sum("_rows").over(running).alias("count"))
+
+
+def mark_late(rows: DataFrame, marks: DataFrame, batch_col: str, time_col: str, size: str = "1 minute") -> DataFrame:
+    """``rows`` with ``is_late``: whether their window had closed by the watermark of their batch; undated rows are not late.
+
+    ``marks`` has one row per batch, few enough to send to every task.
+    """
+    late = F.window(time_col, size).end <= F.col("watermark")
+    dated, undated = rows.where(F.col(time_col).isNotNull()), rows.where(F.col(time_col).isNull())
+    marked = dated.join(F.broadcast(marks), batch_col, "left").withColumn("is_late", F.coalesce(late, F.lit(False))).drop("watermark")
+    return marked.unionByName(undated.withColumn("is_late", F.lit(False)))

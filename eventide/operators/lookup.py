@@ -1,32 +1,16 @@
-"""Enriching events from a small lookup table, broadcast only within a checked size."""
+"""Enriching events from a lookup table. Spark sends it to every task while its size is within the broadcast threshold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def sized_for_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The lookup with a broadcast hint when its row count is within ``max_rows``.
-
-    Above the limit the join falls back to a shuffled join chosen by Catalyst,
-    so a catalog that grows past expectations degrades in speed, not memory.
-    """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
 def with_lookup(
     events: DataFrame,
     lookup: DataFrame,
     event_key: str,
     lookup_key: str,
     columns: dict[str, str],
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-join lookup columns onto every event; events without a match get NULLs.
 
@@ -37,7 +21,6 @@ def with_lookup(
         F.col(lookup_key).alias("_lookup_key"),
         *[F.col(src).alias(dst) for src, dst in columns.items()],
     )
-    side = sized_for_broadcast(side, max_rows)
     joined = events.join(side, events[event_key].cast("bigint") == side["_lookup_key"].cast("bigint"), "left")
     return joined.drop("_lookup_key")
 

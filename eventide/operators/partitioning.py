@@ -19,15 +19,10 @@ def partition_by_key(df: DataFrame, num_partitions: int, keys: list[str], part_c
     return out
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over the cluster when the input has fewer splits than cores.
+def spread(df: DataFrame, partitions: int) -> DataFrame:
+    """Deal rows evenly over ``partitions``, for costly work on a table that few tasks read.
 
-    A file written as one large row group is read by a single task; spreading
-    it before CPU-heavy work such as JSON decoding lets every core share the
-    work. Inputs that already arrive in enough splits (any large table) are
-    returned unchanged, so this adds no shuffle at scale.
+    A file written as one large row group is read by a single task. Tables of many files need no dealing, which
+    would only shuffle them.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(partitions)

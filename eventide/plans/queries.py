@@ -58,9 +58,14 @@ ORDER_PARTITIONS = 4
 
 # ---- decoded inputs -------------------------------------------------------
 
+#: Session setting: over how many partitions to deal a recorded topic's messages before they are decoded.
+TOPIC_PARTITIONS = "spark.eventide.topicPartitions"
+
+
 def recorded_topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A recorded topic's messages, spread over all cores when the file has few splits."""
-    return spread(read_table(spark, folder, name))
+    """A recorded topic's messages, as the table's files divide them or dealt as the session asks."""
+    messages, partitions = read_table(spark, folder, name), spark.conf.get(TOPIC_PARTITIONS, None)
+    return spread(messages, int(partitions)) if partitions else messages
 
 
 def decoded_logs(spark: SparkSession, folder: str, fields: list[str] | None = None) -> DataFrame:
@@ -443,7 +448,7 @@ def idempotent_sales_append(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- streaming jobs over a recorded topic -----------------------------------
 
-def _recorded_topic_stream(spark: SparkSession, folder: str, table: str, topic: str,
+def recorded_topic_stream(spark: SparkSession, folder: str, table: str, topic: str,
                            starting_offsets: str = topics.EARLIEST) -> DataFrame:
     path = topics.single_file_pattern(table_path(folder, table))
     return topics.topic_stream(spark, topic, source="files", path=path, starting_offsets=starting_offsets)
@@ -452,7 +457,7 @@ def _recorded_topic_stream(spark: SparkSession, folder: str, table: str, topic:
 def topic_stream_read(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages of the activity topic read as a stream from its earliest offset, stored as they came."""
     run = new_run_dir(spark, "topic_stream_read")
-    stream = _recorded_topic_stream(spark, folder, "log_records", "logs")
+    stream = recorded_topic_stream(spark, folder, "log_records", "logs")
     query = (stream.writeStream.format("parquet").option("path", f"{run}/messages")
              .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     run_until_done(query)
@@ -462,7 +467,7 @@ def topic_stream_read(spark: SparkSession, folder: str) -> DataFrame:
 def sales_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table after the landing stream consumed the whole sales topic once."""
     run = new_run_dir(spark, "sales_stream_landing")
-    stream = _recorded_topic_stream(spark, folder, "sale_records", "sales")
+    stream = recorded_topic_stream(spark, folder, "sale_records", "sales")
     run_until_done(stream_jobs.sales_landing(spark, stream, f"{run}/sales", f"{run}/checkpoint",
                                              BatchCounter(spark, f"{run}/batch_log"), available_now=True))
     return files.read_table(spark, f"{run}/sales", schemas.SALES_TABLE)
@@ -471,7 +476,7 @@ def sales_stream_landing(spark: SparkSession, folder: str) -> DataFrame:
 def orders_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed order table after the order-status stream read the whole topic as one micro-batch."""
     run = new_run_dir(spark, "orders_status_stream")
-    stream = _recorded_topic_stream(spark, folder, "order_records", "orders")
+    stream = recorded_topic_stream(spark, folder, "order_records", "orders")
     run_until_done(stream_jobs.orders_status(spark, stream, f"{run}/orders", f"{run}/checkpoint",
                                              BatchCounter(spark, f"{run}/batch_log"), partitions=ORDER_PARTITIONS,
                                              available_now=True))
@@ -481,7 +486,7 @@ def orders_status_stream(spark: SparkSession, folder: str) -> DataFrame:
 def logs_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table after the watermarked minute-count stream read the whole topic as one micro-batch."""
     run = new_run_dir(spark, "logs_metrics_stream")
-    stream = _recorded_topic_stream(spark, folder, "log_records", "logs")
+    stream = recorded_topic_stream(spark, folder, "log_records", "logs")
     run_until_done(stream_jobs.logs_metrics(spark, stream, f"{run}/metrics", f"{run}/checkpoint",
                                             BatchCounter(spark, f"{run}/batch_log"), available_now=True))
     return jobs.read_metrics(spark, f"{run}/metrics")
@@ -490,7 +495,7 @@ def logs_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
 def open_order_tracker(spark: SparkSession, folder: str) -> DataFrame:
     """Completion changes emitted by the stateful open-order tracker over the order-status topic."""
     run = new_run_dir(spark, "open_order_tracker")
-    stream = decode(_recorded_topic_stream(spark, folder, "order_records", "orders"), schemas.ORDERS,
+    stream = decode(recorded_topic_stream(spark, folder, "order_records", "orders"), schemas.ORDERS,
                     with_position=True)
     query = (track_open_orders(stream).writeStream.format("parquet").outputMode("append")
              .option("path", f"{run}/changes").option("checkpointLocation", f"{run}/checkpoint")

@@ -25,3 +25,9 @@ def read_newest(spark: SparkSession, path: str, schema: str, keys: list[str]) ->
     stored = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(path)
     newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in names if c not in keys]), BATCH).alias("_row"))
     return newest.select(*keys, "_row.*").select(*names)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, upto: int | None = None) -> DataFrame:
+    """All rows stored by the batches, or by those up to ``upto``."""
+    stored = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(path)
+    return (stored if upto is None else stored.where(F.col(BATCH) <= upto)).drop(BATCH)
