@@ -11,6 +11,7 @@ from eventide.llm import (
     html_text,
     packing,
     private_data,
+    repeated_passages,
     segment_join,
     token_store,
     toxicity,
@@ -28,6 +29,7 @@ SEQUENCE_TOKENS = 1024
 TOXIC_SCORE = 0.3
 NEAR_PERCENT = 80
 SHINGLE_WORDS = 5
+PASSAGE_WORDS = 13
 
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +112,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     web_archive.write_index(spark, f"{path}/warc", f"{path}/index")
     captures = web_archive.read_index(spark, f"{path}/index")
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat a passage of an earlier one, and a digest of the others."""
+    kept = repeated_passages.remove_repeats(read_table(spark, folder, "documents"), PASSAGE_WORDS)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
