@@ -23,11 +23,20 @@ from pyspark.sql import functions as F
 from eventide.llm.word_hashes import WordHasher, windows
 
 #: Windows that a task gathers before it hands them on.
-FLUSH_WINDOWS = 1_500_000
+FLUSH_WINDOWS = 1_000_000
 _PLACE = np.dtype([("doc_id", "<i8"), ("text", "<u4"), ("start", "<u4")])
 _SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
 
 
+def _to_planes(places: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, since most bytes of neighbouring places are equal and compress well."""
+    return places.view("u1").reshape(-1, _PLACE.itemsize).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(_PLACE.itemsize, -1).T).view(_PLACE)[:, 0]
+
+
 def intervals(starts: np.ndarray, length: int) -> np.ndarray:
     """The intervals that windows of ``length`` words at sorted ``starts`` cover, touching ones merged."""
     first = np.flatnonzero(np.concatenate([[True], np.diff(starts.astype("i8")) > length])[: len(starts)])
@@ -77,7 +86,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
             # By document within a bucket, which compresses better.
             order = order[np.lexsort((order, part))]
             cuts = np.searchsorted(np.sort(part), np.arange(parts + 1))
-            rows = [(k, hashes[order[a:b]].tobytes(), places[order[a:b]].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            rows = [(k, hashes[order[a:b]].tobytes(), _to_planes(places[order[a:b]])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
             dealt = pd.DataFrame(rows, columns=["part", "hashes", "places"])
             return pd.concat([dealt, settled.assign(part=np.arange(len(settled)) % parts)])
 
@@ -97,7 +106,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         dealt = rows["hashes"].notna()
         hashes = np.frombuffer(b"".join(rows.loc[dealt, "hashes"]), "u8")
-        places = np.frombuffer(b"".join(rows.loc[dealt, "places"]), _PLACE)
+        places = np.concatenate([*map(_from_planes, rows.loc[dealt, "places"]), np.empty(0, _PLACE)])
         order, repeated = _split(hashes, places)
         return pd.concat([_by_document(places[order[repeated]], length), rows.loc[~dealt, ["doc_id", "check", "spans"]]])
 
