@@ -3,8 +3,8 @@
 A window is removed from every document but that with the smallest doc_id in which its words start. Windows are hashed by
 the method of Rabin and Karp. Each task first settles the windows that repeat among its own documents and hands on one
 document for each, so a passage that a third of the corpus shares reaches another task once per batch of texts, not once
-per document. The rest is dealt by hash, and the removed windows of a document are merged into the longest intervals that
-they cover without a gap. Windows count as equal if their 64-bit hashes are.
+per document. The rest is dealt to buckets, and the removed windows of a document are merged into the longest intervals that
+they cover without a gap. Windows count as equal if they share a bucket and 56 bits of their hashes.
 
 Rows: a null text has no words. A document with fewer words than a window keeps them all. A document without an id keeps
 its words and takes no part. Repeated rows are one document, so neither removes the other's words; nor do different texts with
@@ -20,21 +20,43 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.word_hashes import WordHasher, windows
+from eventide.llm.word_hashes import WordHasher, mix, windows
 
-#: Windows that a task gathers before it hands them on.
-FLUSH_WINDOWS = 1_000_000
+#: Words that a task gathers before it hands their windows on.
+FLUSH_WORDS = 1_000_000
 _PLACE = np.dtype([("doc_id", "<i8"), ("text", "<u4"), ("start", "<u4")])
+_FOUND = ["doc_id", "check", "spans"]
 _SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
 
 
-def _to_planes(places: np.ndarray) -> bytes:
-    """All first bytes, then all second ones and so on, since most bytes of neighbouring places are equal and compress well."""
-    return places.view("u1").reshape(-1, _PLACE.itemsize).T.tobytes()
+def pack(hashes: np.ndarray, places: np.ndarray) -> bytes:
+    """Windows with their places in few bytes: places as differences, whose bytes are nearly all zero and compress well.
 
+    Seven bytes of a hash are kept, as windows are compared only within their bucket.
+    """
+    steps = [np.diff(places[f], prepend=places[f].dtype.type(0)).view("u1").reshape(len(places), -1).T for f in _PLACE.names]
+    return b"".join([hashes.view("u1").reshape(-1, 8)[:, :7].tobytes(), *(s.tobytes() for s in steps)])
+
+
+def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """What ``pack`` was given, without the last byte of the hashes."""
+    data = np.frombuffer(packed, "u1")
+    n = len(data) // (7 + _PLACE.itemsize)
+    hashes, places, at = np.zeros((n, 8), "u1"), np.empty(n, _PLACE), 7 * n
+    hashes[:, :7] = data[:at].reshape(n, 7)
+    for field, (kind, _) in _PLACE.fields.items():
+        steps = data[at : at + n * kind.itemsize].reshape(-1, n)
+        places[field] = np.cumsum(np.ascontiguousarray(steps.T).view(kind)[:, 0], dtype=kind)
+        at += n * kind.itemsize
+    return hashes.view("u8")[:, 0], places
 
-def _from_planes(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(_PLACE.itemsize, -1).T).view(_PLACE)[:, 0]
+
+def buckets_of(words: np.ndarray, length: int, parts: int) -> np.ndarray:
+    """The bucket of each window, by the least hash of the shorter runs in it, which neighbouring windows mostly share."""
+    runs = windows(words, min(5, length))
+    count = len(words) - length + 1
+    least = np.minimum.reduce([runs[k : count + k] for k in range(len(runs) - count + 1)])
+    return mix(least) % np.uint64(parts)
 
 
 def intervals(starts: np.ndarray, length: int) -> np.ndarray:
@@ -73,52 +95,46 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
         hasher, found, owners, size = WordHasher(), [], [], 0
 
         def buckets() -> pd.DataFrame:
-            hashes = np.concatenate(found)
-            counts = list(map(len, found))
+            hashes, part = (np.concatenate(x) for x in zip(*found, strict=True))
+            counts = [len(x) for x, _ in found]
             places = np.empty(len(hashes), _PLACE)
             ids, checks = zip(*owners, strict=True)
             places["doc_id"], places["text"] = np.repeat(ids, counts), np.repeat(np.array(checks, "u4"), counts)
             places["start"] = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
             order, repeated = _split(hashes, places)
             settled = _by_document(places[order[repeated]], length)
-            order = order[~repeated]
-            part = (hashes[order] >> np.uint64(32)) % np.uint64(parts)
-            # By document within a bucket, which compresses better.
-            order = order[np.lexsort((order, part))]
-            cuts = np.searchsorted(np.sort(part), np.arange(parts + 1))
-            rows = [(k, hashes[order[a:b]].tobytes(), _to_planes(places[order[a:b]])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-            dealt = pd.DataFrame(rows, columns=["part", "hashes", "places"])
-            return pd.concat([dealt, settled.assign(part=np.arange(len(settled)) % parts)])
+            order = np.sort(order[~repeated])
+            order = order[np.argsort(part[order], kind="stable")]
+            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            rows = [(k, pack(hashes[order[a:b]], places[order[a:b]])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            dealt = pd.concat([pd.DataFrame(rows, columns=["part", "windows"]), settled.assign(part=np.arange(len(settled)) % parts)])
+            return dealt.reindex(columns=["part", "windows", *_FOUND]).astype({"doc_id": "Int64", "check": "Int64"})
 
         for batch in batches:
             for doc_id, text, check in zip(batch["doc_id"], batch["text"], batch["check"], strict=True):
-                hashes = windows(hasher.words(text.encode("utf-8", "surrogatepass")), length)
-                if len(hashes):
-                    found.append(hashes)
+                words = hasher.words(text.encode("utf-8", "surrogatepass"))
+                if len(words) >= length:
+                    found.append((windows(words, length), buckets_of(words, length, parts)))
                     owners.append((doc_id, check))
-                    size += len(hashes)
-                if size >= FLUSH_WINDOWS:
-                    yield _columns(buckets())
+                    size += len(words)
+                if size >= FLUSH_WORDS:
+                    yield buckets()
                     found, owners, size = [], [], 0
         if found:
-            yield _columns(buckets())
+            yield buckets()
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
-        dealt = rows["hashes"].notna()
-        hashes = np.frombuffer(b"".join(rows.loc[dealt, "hashes"]), "u8")
-        places = np.concatenate([*map(_from_planes, rows.loc[dealt, "places"]), np.empty(0, _PLACE)])
+        dealt = rows["windows"].notna()
+        parts = [(np.empty(0, "u8"), np.empty(0, _PLACE)), *map(unpack, rows.loc[dealt, "windows"])]
+        hashes, places = (np.concatenate(x) for x in zip(*parts, strict=True))
         order, repeated = _split(hashes, places)
-        return pd.concat([_by_document(places[order[repeated]], length), rows.loc[~dealt, ["doc_id", "check", "spans"]]])
+        return pd.concat([_by_document(places[order[repeated]], length), rows.loc[~dealt, _FOUND]])
 
     texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text", F.crc32("text").alias("check"))
-    dealt = texts.mapInPandas(deal, "part int, hashes binary, places binary, doc_id long, check long, spans binary")
+    dealt = texts.mapInPandas(deal, "part int, windows binary, doc_id long, check long, spans binary")
     return dealt.groupBy("part").applyInPandas(find, "doc_id long, check long, spans binary")
 
 
-def _columns(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.reindex(columns=["part", "hashes", "places", "doc_id", "check", "spans"]).astype({"doc_id": "Int64", "check": "Int64"})
-
-
 def remove_repeats(documents: DataFrame, length: int = 13) -> DataFrame:
     """Each of ``documents`` (doc_id, text) without the passages of at least ``length`` words that an earlier one holds.
 
