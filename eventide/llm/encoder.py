@@ -40,12 +40,18 @@ class TextEncoder:
         alphabet = byte_alphabet()
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {bytes(map(alphabet.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+        #: The bytes that each id stands for.
+        self.token_bytes = {i: token for token, i in ranks.items()}
         self._bpe = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers; the text of a special token gives its id."""
         return self._bpe.encode_to_numpy(text or "", allowed_special="all")
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """As ``encode``, but the texts of special tokens are texts like any other."""
+        return self._bpe.encode_to_numpy(text, disallowed_special=())
+
 
 @functools.lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:

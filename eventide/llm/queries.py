@@ -13,16 +13,19 @@ from eventide.llm import (
     private_data,
     repeated_passages,
     segment_join,
+    token_alignment,
     token_store,
     toxicity,
     trie_tokenizer,
     web_archive,
+    whitening,
 )
 from eventide.llm.encoder import tokenizer_file
 from eventide.sources.tables import read_table
 from eventide.workspace import new_run_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
@@ -30,6 +33,7 @@ TOXIC_SCORE = 0.3
 NEAR_PERCENT = 80
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 13
+WHITENED_COMPONENTS = 8
 
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +122,21 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat a passage of an earlier one, and a digest of the others."""
     kept = repeated_passages.remove_repeats(read_table(spark, folder, "documents"), PASSAGE_WORDS)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of each vector, one row for each, with the share of the variance that they explain."""
+    model = whitening.Whitening(read_table(spark, folder, "embeddings"))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances[:WHITENED_COMPONENTS]]).cast("array<double>")
+    rows = model.transform(WHITENED_COMPONENTS).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of each document under two vocabularies line up, and how usual their links are in the corpus."""
+    files = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER)
+    aligned = token_alignment.align_documents(read_table(spark, folder, "documents"), *files, f"{new_run_dir(spark, 'alignment')}/chunks")
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.byte_planes import from_planes, to_planes
 from eventide.llm.word_hashes import WordHasher, mix, windows
 
 #: Words that a task gathers before it hands their windows on.
@@ -34,8 +35,8 @@ def pack(hashes: np.ndarray, places: np.ndarray) -> bytes:
 
     Seven bytes of a hash are kept, as windows are compared only within their bucket.
     """
-    steps = [np.diff(places[f], prepend=places[f].dtype.type(0)).view("u1").reshape(len(places), -1).T for f in _PLACE.names]
-    return b"".join([hashes.view("u1").reshape(-1, 8)[:, :7].tobytes(), *(s.tobytes() for s in steps)])
+    steps = [to_planes(np.diff(places[f], prepend=places[f].dtype.type(0))) for f in _PLACE.names]
+    return b"".join([hashes.view("u1").reshape(-1, 8)[:, :7].tobytes(), *steps])
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -45,8 +46,7 @@ def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     hashes, places, at = np.zeros((n, 8), "u1"), np.empty(n, _PLACE), 7 * n
     hashes[:, :7] = data[:at].reshape(n, 7)
     for field, (kind, _) in _PLACE.fields.items():
-        steps = data[at : at + n * kind.itemsize].reshape(-1, n)
-        places[field] = np.cumsum(np.ascontiguousarray(steps.T).view(kind)[:, 0], dtype=kind)
+        places[field] = np.cumsum(from_planes(data[at : at + n * kind.itemsize], kind), dtype=kind)
         at += n * kind.itemsize
     return hashes.view("u8")[:, 0], places
 
