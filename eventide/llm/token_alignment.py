@@ -19,6 +19,7 @@ import functools
 import hashlib
 import uuid
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ from eventide.llm.encoder import text_encoder
 
 #: Tokens of the first tokenizer that make a chunk of documents.
 CHUNK_TOKENS = 1_000_000
+#: Windows that a task remembers between chunks.
+KNOWN_WINDOWS = 400_000
 _NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -65,16 +68,18 @@ def _encoders(byte_file: str, piece_file: str) -> tuple:
     return a, b, Vocabulary(a.token_bytes), Vocabulary(b.token_bytes)
 
 
-def align_window(a: tuple[int, ...], b: tuple[int, ...], lengths_a: np.ndarray, lengths_b: np.ndarray) -> list[tuple[tuple, tuple]]:
+def align_window(a: tuple[int, ...], b: tuple[int, ...], lengths_a: list[int], lengths_b: list[int]) -> list[tuple[tuple, tuple]]:
     """The groups of two id tuples that spell the same bytes: the ids between one shared end and the next."""
+    if len(a) == 1 or len(b) == 1:
+        return [(a, b)]
     groups, i, j, start_i, start_j = [], 0, 0, 0, 0
     end_a = end_b = 0
     while i < len(a) or j < len(b):
         if end_a <= end_b:
-            end_a += int(lengths_a[a[i]])
+            end_a += lengths_a[a[i]]
             i += 1
         else:
-            end_b += int(lengths_b[b[j]])
+            end_b += lengths_b[b[j]]
             j += 1
         if end_a == end_b:
             groups.append((a[start_i:i], b[start_j:j]))
@@ -82,12 +87,36 @@ def align_window(a: tuple[int, ...], b: tuple[int, ...], lengths_a: np.ndarray,
     return groups
 
 
+class KnownWindows:
+    """The windows met so far: their groups as text, how many there are, and their pairs of linked ids."""
+
+    def __init__(self, a: Vocabulary, b: Vocabulary):
+        self._lengths = a.lengths.tolist(), b.lengths.tolist()
+        self.number: dict[tuple, int] = {}
+        self.texts, self.groups, self.pairs = [], [], []
+
+    def learn(self) -> None:
+        """Align the windows that were numbered since the last call."""
+        for a, b in islice(self.number, len(self.texts), None):
+            groups = align_window(a, b, *self._lengths)
+            self.texts.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
+            self.groups.append(len(groups))
+            self.pairs.append([i << 32 | j for x, y in groups for i in x for j in y])
+
+
 class Chunk:
     """Encodes documents and aligns them together, since windows repeat between them."""
 
     def __init__(self, byte_file: str, piece_file: str, full: bool):
         self._a, self._b, self._words_a, self._words_b = _encoders(byte_file, piece_file)
-        self._full, self._ids, self._tokens, self.size = full, [], [], 0
+        self._known, self._full = KnownWindows(self._words_a, self._words_b), full
+        self.clear()
+
+    def clear(self) -> None:
+        """Start the next chunk."""
+        self._ids, self._tokens, self.size = [], [], 0
+        if len(self._known.number) > KNOWN_WINDOWS:
+            self._known = KnownWindows(self._words_a, self._words_b)
 
     def add(self, doc_id: int | None, text: str | None) -> None:
         a = b = np.empty(0, "i8")
@@ -113,19 +142,19 @@ class Chunk:
         anchors, at_a, at_b = self._windows(a, b)
         # Documents start windows, as both sides put a space before the text.
         document = np.searchsorted(np.cumsum(counts[:, 0]), at_a, "right")
-        known: dict[tuple, int] = {}
-        ids_a, ids_b = a.tolist(), b.tolist()
+        known, ids_a, ids_b = self._known, a.tolist(), b.tolist()
+        number = known.number.setdefault
         ends_a, ends_b = [*at_a[1:].tolist(), len(a)], [*at_b[1:].tolist(), len(b)]
-        windows = np.fromiter(
-            (known.setdefault((tuple(ids_a[i:k]), tuple(ids_b[j:m])), len(known)) for i, k, j, m in zip(at_a.tolist(), ends_a, at_b.tolist(), ends_b, strict=True)),
-            "i8", len(anchors),
-        )
-        aligned = [align_window(x, y, self._words_a.lengths, self._words_b.lengths) for x, y in known]
-        texts = [";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups) for groups in aligned]
-        linked = [[i << 32 | j for x, y in groups for i in x for j in y] for groups in aligned]
-        n_groups, n_links = (np.array([len(x) for x in found], "i8") for found in (aligned, linked))
-
-        pairs, pair_of = np.unique(np.array([p for links in linked for p in links], "i8"), return_inverse=True)
+        numbers = [
+            number((tuple(ids_a[i:k]), tuple(ids_b[j:m])), len(known.number))
+            for i, k, j, m in zip(at_a.tolist(), ends_a, at_b.tolist(), ends_b, strict=True)
+        ]
+        known.learn()
+        texts = list(map(known.texts.__getitem__, numbers))
+        used, windows = np.unique(np.array(numbers, "i8"), return_inverse=True)
+        linked = [known.pairs[w] for w in used.tolist()]
+        n_groups, n_links = np.array([known.groups[w] for w in used.tolist()], "i8"), np.array(list(map(len, linked)), "i8")
+        pairs, pair_of = np.unique(np.array(list(chain.from_iterable(linked)), "i8"), return_inverse=True)
         # One entry per link of each document, then one per document and pair.
         per_window = n_links[windows]
         first = (np.cumsum(n_links) - n_links)[windows]
@@ -134,8 +163,7 @@ class Chunk:
         of_document, pair = np.divmod(held, max(1, len(pairs)))
 
         cuts = np.searchsorted(document, np.arange(len(counts) + 1)).tolist()
-        order = windows.tolist()
-        spelled = (";".join([texts[w] for w in order[i:k]]) for i, k in zip(cuts, cuts[1:], strict=False))
+        spelled = (";".join(texts[i:k]) for i, k in zip(cuts, cuts[1:], strict=False))
         groups = [s if self._full or not s else hashlib.sha256(s.encode()).hexdigest() for s in spelled]
         sums = [np.bincount(document, weights=n[windows], minlength=len(counts)).astype("i8") for n in (n_groups, n_links)]
         return {
@@ -165,7 +193,7 @@ def align_documents(documents: DataFrame, byte_file: str, piece_file: str, path:
                 chunk.add(doc_id, text)
                 if chunk.size >= CHUNK_TOKENS:
                     yield pd.DataFrame([chunk.row()])
-                    chunk = Chunk(byte_file, piece_file, full)
+                    chunk.clear()
         if chunk.size:
             yield pd.DataFrame([chunk.row()])
 
