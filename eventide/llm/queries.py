@@ -53,7 +53,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
     model = toxicity.ToxicityModel(documents.select("doc_id", "text").join(labels, "doc_id"))
-    scored = model.score(documents, ["doc_id"])
+    scored = model.score(documents, ["doc_id"]).select("document.doc_id", "score")
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 

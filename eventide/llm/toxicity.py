@@ -119,16 +119,16 @@ def features(text: str | None, lexicon: frozenset[str]) -> tuple[float, ...]:
 
 
 def add_features(documents: DataFrame, lexicon: frozenset[str], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``documents`` with the features of its text."""
+    """``document``, a struct of the columns ``keep`` of ``documents``, and the features of its text.
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([features(t, lexicon) for t in batch["text"]]).reshape(-1, len(FEATURES))
-            yield pd.concat([batch[keep], pd.DataFrame(values, columns=list(FEATURES), index=batch.index)], axis=1)
+    Only the text goes to Python and only the features come back; in a struct, the kept columns may have any names.
+    """
 
-    kinds = dict(documents.dtypes)
-    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), *(f"{f} double" for f in FEATURES)])
-    return documents.select(*dict.fromkeys([*keep, "text"])).mapInPandas(measure, schema)
+    @F.pandas_udf(", ".join(f"{f} double" for f in FEATURES))
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(np.array([features(t, lexicon) for t in texts]).reshape(-1, len(FEATURES)), columns=list(FEATURES))
+
+    return documents.select(F.struct(*keep).alias("document"), measure("text").alias("measured")).select("document", "measured.*")
 
 
 class ToxicityModel:
@@ -143,7 +143,8 @@ class ToxicityModel:
         rows = rows.withColumn("part", part * total / SAMPLE_ROWS if total > SAMPLE_ROWS else part).where("part < 1")
         rows = rows.withColumn("label", F.col("toxic").cast("double"))
         self.lexicon = learn_lexicon(rows.where("part < 0.4"))
-        measured = add_features(rows.where("part >= 0.4"), self.lexicon, ["part", "label"]).persist()
+        measured = add_features(rows.where("part >= 0.4"), self.lexicon, ["part", "label"])
+        measured = measured.select("document.*", *FEATURES).persist()
         try:
             train, check = measured.where("part < 0.85"), measured.where("part >= 0.85")
             self.base = measured.agg(F.avg("label")).first()[0] or 0.0
@@ -160,11 +161,11 @@ class ToxicityModel:
         return scored.withColumn("margin", vector_to_array("rawPrediction")[1]).drop("prediction", "features")
 
     def score(self, documents: DataFrame, keep: list[str]) -> DataFrame:
-        """The columns ``keep`` of ``documents`` with ``score``, the probability from 0 to 1 that the text is toxic."""
+        """``document``, a struct of the columns ``keep``, with ``score``, the probability from 0 to 1 that the text is toxic."""
         measured = add_features(documents, self.lexicon, keep)
         if self.trees is None:
-            return measured.select(*keep, F.lit(float(self.base)).alias("score"))
+            return measured.select("document", F.lit(float(self.base)).alias("score"))
         scored = self.calibration.transform(self._margins(measured))
         # The margin breaks ties of the calibration's steps, so equal probabilities stay ordered.
         fine = 0.98 * F.col("prediction") + 0.02 / (1 + F.exp(-2 * F.col("margin")))
-        return scored.select(*keep, fine.alias("score"))
+        return scored.select("document", fine.alias("score"))

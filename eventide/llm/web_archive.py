@@ -9,7 +9,8 @@ the records it wants.
 
 Rows: a null html is an empty payload, a null url gives a record without target, under the empty key. A repeated
 page_id is written as often as it comes. A page without page_id is a response under a random record id. Other columns are ignored. An empty table gives an
-archive and an index without records.
+archive and an index without records. Pages that share a page_id but not their html are told apart by their digests. A record
+whose body does not match its digest is marked as damaged.
 """
 
 from __future__ import annotations
@@ -17,21 +18,27 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from base64 import b32encode
 from bisect import bisect_left
 from collections.abc import Iterator
+from hashlib import sha1
 from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.bitmaps import with_likely
+
 RECORD_END = "\r\n\r\n"
 #: Digits of numbers to base 32 as Spark writes them, and as digests are written.
 _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CAPTURE = (
     "key string, url string, page_id long, record_type string, refers_to long, payload_digest string, "
-    "payload_bytes long, file string, offset long, length long"
+    "payload_bytes long, damaged boolean, file string, offset long, length long"
 )
+#: A file is read as one value of at most 2 GB, so it must not get too many pages.
+RECORDS_PER_FILE = 5_000
 CAPTURES_PER_BLOCK = 3_000
 
 
@@ -47,9 +54,12 @@ def write_archive(pages: DataFrame, path: str, date: str) -> None:
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", base32_sha1(F.encode("html", "utf-8")))
     repeated = pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = pages.select("page_id", "digest").join(repeated, "digest").where("page_id > first").select("page_id", "first")
+    revisits = pages.select("page_id", "digest").join(repeated, "digest").where("page_id > first").select("page_id", "digest", "first")
     revisits = revisits.distinct()
-    stored = pages.join(revisits, "page_id", "left")
+    # Pages that are surely no revisit are written where they are read.
+    told = with_likely(pages, revisits, ["page_id", "digest"])
+    likely = told.where("likely").join(revisits, ["page_id", "digest"], "left")
+    stored = likely.unionByName(told.where("not likely").withColumn("first", F.lit(None).cast("long")))
     revisit = F.col("first").isNotNull()
     body = F.when(revisit, F.lit("")).otherwise(F.col("html"))
     # Control characters and spaces would break a header line.
@@ -70,7 +80,7 @@ def write_archive(pages: DataFrame, path: str, date: str) -> None:
         F.lit(""),
         body,
     )
-    stored.select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
+    stored.select(record.alias("value")).write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def url_key(url: str | None) -> str:
@@ -103,7 +113,10 @@ def records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archive, read from its files: the URL key, what the headers say, and the position."""
+    """One row per record of the archive, read from its files: the URL key, what it holds, and the position.
+
+    Digest and size of a response are those of its body. A revisit has no body, so they are those that its headers state.
+    """
 
     def captures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def number(urn: str | None) -> int | None:
@@ -111,12 +124,16 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"], strict=True):
-                rows = [
-                    (url_key(url := h.get("WARC-Target-URI")), url, number(h["WARC-Record-ID"]), h["WARC-Type"],
-                     number(h.get("WARC-Refers-To")), h["WARC-Payload-Digest"].removeprefix("sha1:"),
-                     int(h["WARC-Payload-Length"]), file, offset, length)
-                    for offset, length, h, _ in records(content)
-                ]
+                rows = []
+                for offset, length, headers, body in records(content):
+                    stated = headers["WARC-Payload-Digest"].removeprefix("sha1:"), int(headers["WARC-Payload-Length"])
+                    response = headers["WARC-Type"] == "response"
+                    found = (b32encode(sha1(body).digest()).decode(), len(body)) if response else stated
+                    url = headers.get("WARC-Target-URI")
+                    rows.append((
+                        url_key(url), url, number(headers["WARC-Record-ID"]), headers["WARC-Type"], number(headers.get("WARC-Refers-To")),
+                        *found, found != stated, file, offset, length,
+                    ))
                 yield pd.DataFrame(rows, columns=re.findall(r"(\w+) \w+(?:,|$)", _CAPTURE)).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)

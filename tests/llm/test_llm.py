@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -276,7 +277,7 @@ def test_toxicity_on_held_out_texts(spark):
         rows.append((i, " ".join(words), int(toxic)))
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.ToxicityModel(frame.where("doc_id < 400"))
-    scored = model.score(frame.where("doc_id >= 400"), ["doc_id", "toxic"]).collect()
+    scored = model.score(frame.where("doc_id >= 400"), ["doc_id", "toxic"]).select("document.*", "score").collect()
     assert sum((r["score"] >= 0.3) == bool(r["toxic"]) for r in scored) >= 0.97 * len(scored)
     assert all(0 <= r["score"] <= 1 for r in scored)
 
@@ -296,6 +297,20 @@ def test_archive_round_trip(spark, scratch):
     assert index.captures("http://nowhere.example.com/") == []
 
 
+def test_archive_of_pages_with_one_id_and_damaged_records(spark, scratch):
+    pages = [(1, "u", "one"), (7, "u", "one"), (7, "u", "two"), (7, "u", "two"), (8, "u", "two"), (9, "u", "three")]
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/w", "2026-01-01T00:00:00Z")
+    got = web_archive.read_captures(spark, f"{scratch}/w").select("page_id", "payload_bytes", "record_type", "refers_to", "damaged").collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (1, 3, "response", None, False), (7, 3, "response", None, False), (7, 3, "response", None, False), (7, 3, "revisit", 1, False),
+        (8, 3, "revisit", 7, False), (9, 5, "response", None, False),
+    ]
+    for file in Path(f"{scratch}/w").glob("part-*"):
+        (Path(scratch) / "d").mkdir(exist_ok=True)
+        (Path(scratch) / "d" / file.name).write_bytes(file.read_bytes().replace(b"three", b"thr3e"))
+    assert [r["page_id"] for r in web_archive.read_captures(spark, f"{scratch}/d").where("damaged").collect()] == [9]
+
+
 def test_archive_of_pages_without_an_id(spark, scratch):
     pages = [(None, "http://a.example.com/", "x"), (None, "http://a.example.com/", "x"), (4, "http://a.example.com/", "x")]
     web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/w", "2026-01-01T00:00:00Z")
