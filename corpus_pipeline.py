@@ -21,21 +21,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model trained on the labelled ones does not hold toxic."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = toxicity.ToxicityModel(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return model.score(docs, docs.columns).where(F.col("score") < TOXIC_SCORE).drop("score")
+    return model.score(docs, docs.columns).where(F.col("score") < TOXIC_SCORE).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of similar texts, that with the smallest doc_id. Rows count by themselves, also if their ids are equal."""
     path = f"{new_run_dir(spark, 'near-copies')}/rows"
-    # Stored, so that each row has the same number whenever it is read.
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    # Stored, so that each row has the same number whenever it is read. In a struct, its columns may have any names.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(path)
     rows = spark.read.parquet(path)
-    texts = rows.select(F.col("row_number").alias("doc_id"), "text")
-    groups = segment_join.group_similar(texts, NEAR_PERCENT, SHINGLE_WORDS).select(F.col("doc_id").alias("row_number"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"]
-    kept = groups.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(first.alias("row_number"))
-    copies = groups.join(kept, "row_number", "left_anti").select("row_number")
-    return rows.join(copies, "row_number", "left_anti").select(docs.columns)
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text")
+    groups = segment_join.group_similar(texts, NEAR_PERCENT, SHINGLE_WORDS).select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("row"))
+    copies = groups.join(kept, "row", "left_anti").select("row")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
