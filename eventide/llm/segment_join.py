@@ -7,11 +7,11 @@ and a set is indexed for its own band and, if it is near enough, for the next. S
 differ by one shingle and are indexed with their one-deletion neighbourhoods.
 
 There are more segments than needed, so some may go unused. That pays for the costly ones: a segment whose contents many
-sets share, as those of common passages, is skipped for every set that has enough other segments. Only sets that
-would miss partners are compared in such a group. Groups are resolved by leaders: a first leader is compared with all
-members, later ones, more each time, only with members that are not yet connected to them, until no pair is open. So a
-large group of near copies takes one comparison for each copy, and no link between groups is lost. All comparisons are
-exact, over whole sets of 64-bit shingle hashes.
+sets share, as those of common passages, is skipped for every set that has enough other segments. First one leader of each
+group is compared with all its members, so a large group of near copies takes one comparison for each copy. Then every
+set is compared within its small groups. Sets that consist mostly of common passages are left: they are indexed by their
+rarest shingles instead, of which any partner must hold one. Sets that are connected already are not compared again. All
+comparisons are exact, over whole sets of 64-bit shingle hashes.
 
 Rows: a null or empty text has no shingles and is linked with nothing. A text with fewer words than a shingle is one
 shingle. Documents with equal sets are one set in the join. Repeated rows are equal sets. A document without an id gets its
@@ -21,13 +21,16 @@ number of shingles and no group, and is linked with nothing. Other columns are i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.bitmaps import with_likely
 from eventide.llm.components import connected_components
+from eventide.llm.word_hashes import WordHasher, mix, windows
 from eventide.workspace import new_run_dir
 
 #: Sets of up to this size are joined by deletion neighbourhoods.
@@ -38,49 +41,20 @@ BAND_RATIO = 1.5
 LARGE_GROUP = 32
 #: Index entries that a task gathers before it hands them on.
 FLUSH_ENTRIES = 750_000
-#: Bits of the bitmap that finds the texts to compare; 8 MB.
-BITMAP_BITS = 1 << 26
-_BYTE_CODES = np.random.default_rng(11).integers(0, 2**64, 256, "uint64")
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Scatter 64-bit numbers over their whole range."""
-    x = (x ^ x >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ x >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
-    return x ^ x >> np.uint64(32)
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.multiply.accumulate(np.concatenate([np.ones(1, "uint64"), np.full(n, base)]))
+#: Counters for how common shingles are. They only order shingles, so sharing a counter costs time but changes no result.
+COUNTERS = 1 << 18
 
 
 class Shingler:
     """Shingle hashes of texts. Words are runs without ASCII white space; A to Z count as lower case."""
 
     def __init__(self, words: int):
-        self._words, self._up, self._down = words, _powers(_FACTOR, 1 << 16), _powers(_INVERSE, 1 << 16)
+        self._words, self._hasher = words, WordHasher()
 
     def shingles(self, text: str | None) -> np.ndarray:
         """The sorted distinct shingle hashes of a text."""
-        data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), "u1")
-        if len(data) >= len(self._up):
-            self._up, self._down = _powers(_FACTOR, 2 * len(data)), _powers(_INVERSE, 2 * len(data))
-        space = np.concatenate([[True], _SPACE[data], [True]])
-        borders = np.flatnonzero(space[1:] != space[:-1])
-        if not len(borders):
-            return np.empty(0, "uint64")
-        start, end = borders[::2], borders[1::2]
-        # A word's hash is a difference of running sums, shifted back to the start of the text.
-        sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(_BYTE_CODES[data] * self._up[: len(data)])])
-        hashes = mix((sums[end] - sums[start]) * self._down[start] + (end - start).astype("uint64"))
-        n = min(self._words, len(hashes))
-        total = np.zeros(len(hashes) - n + 1, "uint64")
-        for k in range(n):
-            total = total * _FACTOR + hashes[k : len(hashes) - n + k + 1]
-        return np.unique(mix(total + np.uint64(n)))
+        words = self._hasher.words((text or "").encode("utf-8", "surrogatepass").lower())
+        return np.unique(windows(words, min(self._words, len(words)))) if len(words) else np.empty(0, "uint64")
 
 
 class Partition:
@@ -212,20 +186,6 @@ def _index(documents: DataFrame, percent: int, words: int, parts: int) -> DataFr
     return dealt.groupBy("part").applyInPandas(gather, ", ".join(f"`{c}` long" for c in _FOUND))
 
 
-def _only(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is in ``wanted``, with the columns of both.
-
-    A bitmap of the hashed ids, of ``BITMAP_BITS`` at most, first drops most other rows, so their texts do not travel.
-    """
-    position = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS)) + 1
-    bucket, bit = F.bitmap_bucket_number(position), F.bitmap_bit_position(position)
-    bitmaps = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
-    byte = F.conv(F.hex(F.substring("bitmap", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 as int))")) != 0
-    likely = documents.withColumns({"bucket": bucket, "bit": bit}).join(F.broadcast(bitmaps), "bucket").where(marked)
-    return likely.drop("bucket", "bit", "bitmap").join(wanted, "doc_id")
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of keys whose ``sets`` are similar enough."""
 
@@ -255,6 +215,52 @@ def _with_components(rows: DataFrame, components: DataFrame | None) -> DataFrame
     return rows.join(labels, "key", "left").withColumn("component", F.coalesce("linked", "key")).drop("linked")
 
 
+def _how_common(sets: DataFrame) -> np.ndarray:
+    """In how many ``sets`` the shingles of each counter are; as many numbers as there are counters, however many sets."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, "i8")
+        for batch in batches:
+            for found in batch["shingles"]:
+                total += np.bincount((np.frombuffer(found, "u8") % np.uint64(COUNTERS)).astype("i8"), minlength=COUNTERS)
+        parts = total.reshape(64, -1)
+        yield pd.DataFrame({"part": range(len(parts)), "counts": [p.tobytes() for p in parts]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(c, "i8") for c in rows["counts"]], axis=0)
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()]})
+
+    counted = sets.select("shingles").mapInPandas(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, counts binary")
+    return np.frombuffer(b"".join(r["counts"] for r in sorted(counted.collect())), "i8")
+
+
+def _rare_pairs(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components in ``wanted`` (key, size, component, lacks) that share one of their rarest shingles.
+
+    The larger set of a pair must be one that lacks other entries. Two similar sets share so many shingles that the rarest ones
+    of each, a fifth of the larger set and less of the smaller one for a similarity of 80 percent, have one in common.
+    """
+    sets = with_likely(sets, wanted, ["key"]).where("likely").select("key", "shingles")
+    common = _how_common(sets)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, found in zip(batch["key"], batch["shingles"], strict=True):
+                found = np.frombuffer(found, "u8")
+                order = np.lexsort((found, common[(found % np.uint64(COUNTERS)).astype("i8")]))
+                smaller = len(found) - -(-2 * percent * len(found) // (100 + percent)) + 1
+                larger = len(found) - -(-percent * len(found) // 100) + 1
+                yield pd.DataFrame({"shingle": found[order[:larger]].view("i8"), "key": key, "far": np.arange(larger) >= smaller})
+
+    entries = sets.mapInPandas(rarest, "shingle long, key long, far boolean").join(wanted, "key").where("lacks or not far")
+    useful = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("lacks").alias("any"))
+    entries = entries.join(useful.where("low != high and any").select("shingle"), "shingle")
+    larger = entries.where("lacks").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "component")))
+    near = (F.col("size") <= F.col("size_a")) & (F.col("size") * 100 >= percent * F.col("size_a"))
+    pairs = entries.where("not far").join(larger, "shingle").where((F.col("component") != F.col("component_a")) & near)
+    return pairs.select(F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b")).distinct()
+
+
 def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """Groups of ``documents`` (doc_id, text) connected by a Jaccard similarity of at least ``percent``, 50 to 100.
 
@@ -293,7 +299,7 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
             yield pd.DataFrame({"key": batch["key"], "shingles": [shingler.shingles(t).tobytes() for t in batch["text"]]})
 
     needed = members.select("key").distinct().join(involved, "key").select("key", "doc_id")
-    texts = _only(documents, needed).select("key", "text")
+    texts = with_likely(documents, needed, ["doc_id"]).where("likely").join(needed, "doc_id").select("key", "text")
     sets = _store(spark, texts.mapInPandas(shingles, "key long, shingles binary"), f"{folder}/sets")
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -301,40 +307,41 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
         for batch in batches:
             yield pd.DataFrame({"n_shingles": [len(shingler.shingles(t)) for t in batch["text"]]})
 
-    links = components = None
-    state, reach = 0, 0
-    share = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40)
-    small, lacks = F.col("members") <= LARGE_GROUP, F.col("left") < 0
-    largest = members.where("asks").agg(F.max("members")).first()[0] or 0
-    while True:
-        # First one set leads each group. Then every set leads its small groups, and a growing share of those that
-        # need large groups leads all of theirs.
-        if state:
-            leads = F.col("asks") & F.when(lacks, share * largest < reach).otherwise(small)
-        else:
-            leads = F.col("key") == F.col("leader")
-        now = _with_components(members, components)
-        need = F.when(lacks, F.col("spare")).otherwise(F.col("left")).alias("need")
-        leaders = now.where(leads).select("group", need, *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "component")))
-        near = F.least("size", "size_a") * 100 >= percent * F.greatest("size", "size_a")
-        pairs = now.join(leaders, "group").where((F.col("component") != F.col("component_a")) & near)
-        if state:
-            # The larger set leads, so all entries it shares are counted; a link needs more than it can spare.
-            pairs = pairs.where("size <= size_a").groupBy("key_a", "key").agg(F.sum("entries").alias("n"), F.max("need").alias("need")).where("n > need")
-        pairs = pairs.select(F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b"))
-        found = _store(spark, _linked(pairs.distinct(), sets, percent), f"{folder}/links-{state}")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = _store(spark, connected_components(links), f"{folder}/components-{state}")
-        if state:
-            # Sets that need no large group are done, and so are all groups that are connected.
-            parted = _with_components(members, components).groupBy("group").agg(
-                F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("asks") & lacks).alias("open")
-            )
-            members = _store(spark, members.join(parted.where("open and low != high").select("group"), "group"), f"{folder}/members-{state}")
-            if reach >= largest or members.isEmpty():
-                break
-        state, reach = state + 1, 8 * max(1, reach)
+    lacks, near = F.col("left") < 0, F.least("size", "size_a") * 100 >= percent * F.greatest("size", "size_a")
+
+    def leaders(rows: DataFrame) -> DataFrame:
+        return rows.select("group", F.col("left").alias("need"), *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "component")))
+
+    def connected(pairs: DataFrame, name: str) -> DataFrame | None:
+        """Components by all links found so far, those among ``pairs`` included."""
+        found = _store(spark, _linked(pairs, sets, percent), f"{folder}/links-{name}")
+        links.append(found)
+        together = reduce(DataFrame.union, links)
+        return None if together.isEmpty() else _store(spark, connected_components(together), f"{folder}/components-{name}")
+
+    links: list[DataFrame] = []
+    ordered = F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b")
+    now = _with_components(members, None)
+    pairs = now.join(leaders(now.where(F.col("key") == F.col("leader"))), "group").where(near & (F.col("key") != F.col("key_a")))
+    components = connected(pairs.select(*ordered).distinct(), "leaders")
+
+    # The larger set leads its small groups, so all entries it shares there are counted; a link needs more than it can spare.
+    now = _with_components(members.where(F.col("members") <= LARGE_GROUP), components)
+    pairs = now.join(leaders(now.where(F.col("asks") & ~lacks)), "group").where((F.col("component") != F.col("component_a")) & near)
+    pairs = pairs.where("size <= size_a").groupBy("key_a", "key").agg(F.sum("entries").alias("n"), F.max("need").alias("need")).where("n > need")
+    components = connected(pairs.select(*ordered).distinct(), "small")
+
+    # Sets that need large groups, and all that they may be similar to.
+    now = _with_components(members, components)
+    parted = now.groupBy("group").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("asks") & lacks).alias("open")
+    )
+    wanted = now.join(parted.where("open and low != high").select("group"), "group").groupBy("key").agg(
+        F.first("size").alias("size"), F.first("component").alias("component"), F.max(F.col("asks") & lacks).alias("lacks")
+    )
+    wanted = _store(spark, wanted, f"{folder}/wanted")
+    if not wanted.isEmpty():
+        components = connected(_rare_pairs(sets, wanted, percent), "rare")
     labels = distinct.select("key", "doc_id")
     if components is not None:
         labels = _with_components(labels, components)
