@@ -10,8 +10,9 @@ There are more segments than needed, so some may go unused. That pays for the co
 sets share, as those of common passages, is skipped for every set that has enough other segments. First one leader of each
 group is compared with all its members, so a large group of near copies takes one comparison for each copy. Then every
 set is compared within its small groups. Sets that consist mostly of common passages are left: they are indexed by their
-rarest shingles instead, of which any partner must hold one. Sets that are connected already are not compared again. All
-comparisons are exact, over whole sets of 64-bit shingle hashes.
+rarest shingles instead, of which any partner must hold one. Sets that are connected already are not compared again.
+Whole sets are fetched only for pairs whose parities, a few bytes each, allow that they are similar. All comparisons are
+exact, over whole sets of 64-bit shingle hashes.
 
 Rows: a null or empty text has no shingles and is linked with nothing. A text with fewer words than a shingle is one
 shingle. Documents with equal sets are one set in the join. Repeated rows are equal sets. A document without an id gets its
@@ -25,7 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.bitmaps import with_likely
@@ -43,6 +44,8 @@ LARGE_GROUP = 32
 FLUSH_ENTRIES = 750_000
 #: Counters for how common shingles are. They only order shingles, so sharing a counter costs time but changes no result.
 COUNTERS = 1 << 18
+#: Numbers of 64 bits that hold the parities of a set.
+PARITY_NUMBERS = 8
 
 
 class Shingler:
@@ -186,8 +189,28 @@ def _index(documents: DataFrame, percent: int, words: int, parts: int) -> DataFr
     return dealt.groupBy("part").applyInPandas(gather, ", ".join(f"`{c}` long" for c in _FOUND))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of keys whose ``sets`` are similar enough."""
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of some hundred classes of shingles, whether the set has an odd number of them.
+
+    Two sets differ in at least as many shingles as they do in parities.
+    """
+    counts = np.bincount((mix(shingles) % np.uint64(64 * PARITY_NUMBERS)).astype("i8"), minlength=64 * PARITY_NUMBERS)
+    return np.packbits((counts & 1).astype("u1")).view("i8")
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and parities (parity, size and parity_a, size_a) allow the least similarity."""
+    differ = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_a")[k])) for k in range(PARITY_NUMBERS))
+    near = F.least("size", "size_a") * 100 >= percent * F.greatest("size", "size_a")
+    return near & (differ * (100 + percent) <= (100 - percent) * (F.col("size") + F.col("size_a")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """The ``pairs`` (a, b) of keys whose ``sets`` are similar enough; keeps those to compare under ``path``."""
+    short = sets.select(F.col("key").alias("a"), "size", "parity"), sets.select(F.col("key").alias("b"), F.col("size").alias("size_a"), F.col("parity").alias("parity_a"))
+    pairs = _store(sets.sparkSession, pairs.join(short[0], "a").join(short[1], "b").where(_may_link(percent)).select("a", "b"), path)
+    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
+    sets = with_likely(sets, ends, ["key"]).where("likely")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -235,11 +258,12 @@ def _how_common(sets: DataFrame) -> np.ndarray:
 
 
 def _rare_pairs(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components in ``wanted`` (key, size, component, lacks) that share one of their rarest shingles.
+    """Pairs (a, b) of different components in ``wanted`` (key, component, lacks) that share one of their rarest shingles.
 
     The larger set of a pair must be one that lacks other entries. Two similar sets share so many shingles that the rarest ones
     of each, a fifth of the larger set and less of the smaller one for a similarity of 80 percent, have one in common.
     """
+    wanted = wanted.join(sets.select("key", "size", "parity"), "key")
     sets = with_likely(sets, wanted, ["key"]).where("likely").select("key", "shingles")
     common = _how_common(sets)
 
@@ -255,9 +279,9 @@ def _rare_pairs(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
     entries = sets.mapInPandas(rarest, "shingle long, key long, far boolean").join(wanted, "key").where("lacks or not far")
     useful = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("lacks").alias("any"))
     entries = entries.join(useful.where("low != high and any").select("shingle"), "shingle")
-    larger = entries.where("lacks").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "component")))
-    near = (F.col("size") <= F.col("size_a")) & (F.col("size") * 100 >= percent * F.col("size_a"))
-    pairs = entries.where("not far").join(larger, "shingle").where((F.col("component") != F.col("component_a")) & near)
+    larger = entries.where("lacks").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "component", "parity")))
+    fits = (F.col("size") <= F.col("size_a")) & (F.col("component") != F.col("component_a")) & _may_link(percent)
+    pairs = entries.where("not far").join(larger, "shingle").where(fits)
     return pairs.select(F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b")).distinct()
 
 
@@ -296,11 +320,14 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
         for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "shingles": [shingler.shingles(t).tobytes() for t in batch["text"]]})
+            found = [shingler.shingles(t) for t in batch["text"]]
+            yield pd.DataFrame({
+                "key": batch["key"], "size": list(map(len, found)), "parity": list(map(parities, found)), "shingles": [x.tobytes() for x in found],
+            })
 
     needed = members.select("key").distinct().join(involved, "key").select("key", "doc_id")
     texts = with_likely(documents, needed, ["doc_id"]).where("likely").join(needed, "doc_id").select("key", "text")
-    sets = _store(spark, texts.mapInPandas(shingles, "key long, shingles binary"), f"{folder}/sets")
+    sets = _store(spark, texts.mapInPandas(shingles, "key long, size long, parity array<long>, shingles binary"), f"{folder}/sets")
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
@@ -314,7 +341,7 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
 
     def connected(pairs: DataFrame, name: str) -> DataFrame | None:
         """Components by all links found so far, those among ``pairs`` included."""
-        found = _store(spark, _linked(pairs, sets, percent), f"{folder}/links-{name}")
+        found = _store(spark, _linked(pairs, sets, percent, f"{folder}/pairs-{name}"), f"{folder}/links-{name}")
         links.append(found)
         together = reduce(DataFrame.union, links)
         return None if together.isEmpty() else _store(spark, connected_components(together), f"{folder}/components-{name}")
@@ -337,7 +364,7 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
         F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("asks") & lacks).alias("open")
     )
     wanted = now.join(parted.where("open and low != high").select("group"), "group").groupBy("key").agg(
-        F.first("size").alias("size"), F.first("component").alias("component"), F.max(F.col("asks") & lacks).alias("lacks")
+        F.first("component").alias("component"), F.max(F.col("asks") & lacks).alias("lacks")
     )
     wanted = _store(spark, wanted, f"{folder}/wanted")
     if not wanted.isEmpty():
