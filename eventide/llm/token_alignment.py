@@ -30,9 +30,9 @@ from eventide.llm.byte_planes import from_planes, to_planes
 from eventide.llm.encoder import text_encoder
 
 #: Tokens of the first tokenizer that make a chunk of documents.
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 400_000
 #: Windows that a task remembers between chunks.
-KNOWN_WINDOWS = 400_000
+KNOWN_WINDOWS = 100_000
 _NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 
 
