@@ -14,7 +14,7 @@ from eventide.operators import audits
 from eventide.operators.rollup import item_rollup
 from eventide.operators.windows import window_counts
 from eventide.plans import refresh
-from eventide.plans.publish import PublishResult, publish_if_clean
+from eventide.plans.publish import AuditFailed, PublishResult, publish_if_clean
 from eventide.sinks import files
 
 
@@ -38,9 +38,14 @@ def staff_audits() -> list[audits.Audit]:
 def build_rollup(spark: SparkSession, model_path: str, rollup_path: str,
                  checks: list[audits.Audit] | None = None) -> PublishResult:
     """Rebuild the item rollup from the whole model and publish it; a failed audit fails the job."""
-    rollup = item_rollup(refresh.read_model(spark, model_path))
+    return publish_rollup(spark, refresh.read_model(spark, model_path), rollup_path, checks)
+
+
+def publish_rollup(spark: SparkSession, model: DataFrame, rollup_path: str,
+                   checks: list[audits.Audit] | None = None) -> PublishResult:
+    """Roll the rows of a model up per item and publish the result; a failed audit fails the job."""
     checks = checks if checks is not None else rollup_audits()
-    return publish_if_clean(spark, rollup, rollup_path, checks, schemas.ROLLUP).require_published()
+    return publish_if_clean(spark, item_rollup(model), rollup_path, checks, schemas.ROLLUP).require_published()
 
 
 def seed_rollup_build(spark: SparkSession, seed: DataFrame, model_path: str, rollup_path: str,
@@ -71,12 +76,20 @@ def daily_model_run(spark: SparkSession, seed: DataFrame, model_path: str, loade
                     rollup_path: str, start: dt.date, as_of: dt.datetime) -> DailyRunResult:
     """Catch the model up on every ended, unloaded day, then rebuild and audit the rollup.
 
-    When no day is missing the run does nothing at all.
+    When no day is missing the run does nothing at all. Days count as loaded once
+    the rollup is built, so a run that dies before is repeated whole; a failed audit
+    fails the job after they are recorded, as loading them again would not help.
     """
-    loads = refresh.catch_up(spark, model_path, loaded_path, seed, start, as_of)
-    if loads.isEmpty():
-        return DailyRunResult(loads, None)
-    return DailyRunResult(loads, build_rollup(spark, model_path, rollup_path))
+    built: list[PublishResult] = []
+
+    def rebuild() -> None:
+        try:
+            built.append(build_rollup(spark, model_path, rollup_path))
+        except AuditFailed as failed:
+            built.append(failed.result)
+
+    loads = refresh.catch_up(spark, model_path, loaded_path, seed, start, as_of, rebuild)
+    return DailyRunResult(loads, built[0].require_published() if built else None)
 
 
 def nightly_restate(spark: SparkSession, seed: DataFrame, model_path: str, rollup_path: str,

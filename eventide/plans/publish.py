@@ -1,8 +1,8 @@
 """Publishing a table only after its blocking audits pass.
 
-New rows are first written to a staging folder; the audits run on the staged
-rows in one aggregation; only when every audit returns nothing do the staged
-rows replace the published table. On a failure the published table is left
+New rows are first written as a version of the table that is not current yet; the
+audits run on it in one aggregation; only when every audit returns nothing does it
+become the published version. On a failure the published table is left
 exactly as it was and the job reports each audit's violation count.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators.audits import Audit, summarize
-from eventide.sinks import files
+from eventide.sinks import files, versions
 
 REPORT_SCHEMA = "audit STRING, violations BIGINT, passed BOOLEAN, published BOOLEAN"
 
@@ -46,13 +46,12 @@ class PublishResult:
 def publish_if_clean(spark: SparkSession, rows: DataFrame, published_path: str, audits: list[Audit],
                      schema: str | None = None) -> PublishResult:
     """Stage ``rows``, audit the staged copy and publish it only if every audit passes."""
-    staged_path = files.stage_path(published_path)
-    rows.write.mode("errorifexists").parquet(staged_path)
+    staged_path = versions.stage(rows, published_path)
     staged = files.read_table(spark, staged_path, schema)
     counts = {r["audit"]: r["violations"] for r in summarize(staged, audits).collect()}
     ok = all(v == 0 for v in counts.values())
     if ok:
-        staged.write.mode("overwrite").parquet(published_path)
+        versions.switch(spark, published_path, staged_path)
     report = spark.createDataFrame(
         [(a.name, counts[a.name], counts[a.name] == 0, ok) for a in audits], REPORT_SCHEMA
     )

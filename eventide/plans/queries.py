@@ -23,13 +23,13 @@ from eventide.operators import audits, late_data, lifecycle
 from eventide.operators.diff import table_diff
 from eventide.operators.latest import latest_order_rows
 from eventide.operators.lookup import with_catalog_price, with_sale_catalog
-from eventide.operators.merge import ORDER_UPDATE_COLUMNS, skip_null_keys, upsert_keyed
+from eventide.operators.merge import ORDER_UPDATE_COLUMNS, upsert_keyed
 from eventide.operators.partitioning import partition_by_key, spread
 from eventide.operators.rollup import approx_item_rollup, item_rollup
 from eventide.operators.windows import window_counts
 from eventide.plans import jobs, refresh
-from eventide.plans.publish import AuditFailed, publish_if_clean
-from eventide.sinks import files, keyed, positions
+from eventide.plans.publish import AuditFailed
+from eventide.sinks import files, positions
 from eventide.sources.seed import bad_seed_lines, load_seed
 from eventide.sources import topics
 from eventide.sources.tables import read_table, table_path
@@ -54,6 +54,8 @@ PUBLISHED_HOUR = (dt.datetime(2026, 6, 1, 0, 0, tzinfo=UTC), dt.datetime(2026, 6
 ACTIVITY_DIMS = ["action", "page"]
 # Partitions that share the decoded order messages, each order number in one.
 ORDER_PARTITIONS = 4
+# An order without news for so long is forgotten.
+ORDER_QUIET = "30 days"
 
 
 # ---- decoded inputs -------------------------------------------------------
@@ -318,8 +320,10 @@ def model_grain_audit(spark: SparkSession, folder: str) -> DataFrame:
 def audit_gated_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Audit report of a freshly built item rollup; it is published only if both audits pass."""
     run = new_run_dir(spark, "audit_gated_publish")
-    result = publish_if_clean(spark, item_rollup(model_rows(spark, folder)), f"{run}/rollup",
-                              jobs.rollup_audits(), schemas.ROLLUP)
+    try:
+        result = jobs.publish_rollup(spark, model_rows(spark, folder), f"{run}/rollup")
+    except AuditFailed as failed:
+        result = failed.result
     return result.report
 
 
@@ -375,19 +379,13 @@ def order_health_report(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.order_health(decoded_orders(spark, folder), read_table(spark, folder, "status_moves"))
 
 
-def _order_batch(spark: SparkSession, folder: str) -> DataFrame:
-    with_key, _ = skip_null_keys(decoded_orders(spark, folder), "order_id")
-    return latest_order_rows(with_key)
-
-
 def _keyed_order_upsert(spark: SparkSession, folder: str, versioned: bool, label: str) -> DataFrame:
-    table = f"{new_run_dir(spark, label)}/orders"
-    keyed.import_keyed(read_table(spark, folder, "order_state"), table, "order_id")
-    keyed.merge_keyed(
-        spark, table, _order_batch(spark, folder), "order_id", schemas.ORDER_TABLE,
-        lambda current, batch: upsert_keyed(current, batch, "order_id", ORDER_UPDATE_COLUMNS, versioned=versioned),
-    )
-    return keyed.read_keyed(spark, table, schemas.ORDER_TABLE)
+    run = new_run_dir(spark, label)
+    table = stream_jobs.order_table(spark, f"{run}/orders", versioned)
+    table.start(read_table(spark, folder, "order_state"))
+    counter = BatchCounter(spark, f"{run}/batch_log")
+    stream_jobs.write_orders(decoded_orders(spark, folder), 0, counter, lambda rows: table.write(rows, 0))
+    return table.read()
 
 
 def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,7 +401,8 @@ def order_versioned_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def order_state_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per order item, what the order upsert would change in the stored order table."""
     prod = read_table(spark, folder, "order_state")
-    dev = upsert_keyed(prod, _order_batch(spark, folder), "order_id", ORDER_UPDATE_COLUMNS)
+    batch = latest_order_rows(decoded_orders(spark, folder).where("order_id is not null"))
+    dev = upsert_keyed(prod, batch, "order_id", ORDER_UPDATE_COLUMNS)
     compare = [c for c in schemas.field_names(schemas.ORDER_TABLE) if c != "order_id"]
     return table_diff(prod, dev, ["order_id"], compare)
 
@@ -412,10 +411,10 @@ def order_state_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_replace_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table after upserting fresh minute counts, replacing stored counts."""
-    table = f"{new_run_dir(spark, 'metrics_replace_upsert')}/metrics"
-    jobs.import_metrics(read_table(spark, folder, "minute_metrics"), table)
-    stream_jobs.upsert_metrics(spark, table, minute_action_counts(spark, folder))
-    return jobs.read_metrics(spark, table)
+    table = stream_jobs.metrics_table(spark, f"{new_run_dir(spark, 'metrics_replace_upsert')}/metrics")
+    table.start(read_table(spark, folder, "minute_metrics"))
+    table.write(minute_action_counts(spark, folder), 0)
+    return table.read()
 
 
 def logs_metrics_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,7 +479,7 @@ def orders_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     run_until_done(stream_jobs.orders_status(spark, stream, f"{run}/orders", f"{run}/checkpoint",
                                              BatchCounter(spark, f"{run}/batch_log"), partitions=ORDER_PARTITIONS,
                                              available_now=True))
-    return keyed.read_keyed(spark, f"{run}/orders", schemas.ORDER_TABLE)
+    return stream_jobs.order_table(spark, f"{run}/orders").read()
 
 
 def logs_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,7 +488,7 @@ def logs_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = recorded_topic_stream(spark, folder, "log_records", "logs")
     run_until_done(stream_jobs.logs_metrics(spark, stream, f"{run}/metrics", f"{run}/checkpoint",
                                             BatchCounter(spark, f"{run}/batch_log"), available_now=True))
-    return jobs.read_metrics(spark, f"{run}/metrics")
+    return stream_jobs.metrics_table(spark, f"{run}/metrics").read()
 
 
 def open_order_tracker(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,7 +496,7 @@ def open_order_tracker(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "open_order_tracker")
     stream = decode(recorded_topic_stream(spark, folder, "order_records", "orders"), schemas.ORDERS,
                     with_position=True)
-    query = (track_open_orders(stream).writeStream.format("parquet").outputMode("append")
+    query = (track_open_orders(stream, timeout=ORDER_QUIET, watermark="3 hours").writeStream.format("parquet").outputMode("append")
              .option("path", f"{run}/changes").option("checkpointLocation", f"{run}/checkpoint")
              .trigger(availableNow=True).start())
     run_until_done(query)

@@ -10,12 +10,13 @@ with the same parameters leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import schemas
-from eventide.sinks import files
+from eventide.sinks import files, versions
 
 MODEL_DATE = "event_date"
 
@@ -66,14 +67,15 @@ def read_model(spark: SparkSession, model_path: str) -> DataFrame:
 
 
 def catch_up(spark: SparkSession, model_path: str, loaded_path: str, source: DataFrame,
-             start: dt.date, as_of: dt.datetime) -> DataFrame:
+             start: dt.date, as_of: dt.datetime, before_recording: Callable[[], None] | None = None) -> DataFrame:
     """Load every ended day since ``start`` that is not recorded as loaded, and record it.
 
     Each missing day gets exactly its source rows (replacing anything stored
     for it) and is appended to the loaded-days table with ``as_of`` as its
     load time, even when it has no rows. Returns one row per day loaded: day and
     rows (source rows loaded for it); no rows when nothing was missing. The
-    current time is a parameter and never read from the clock.
+    current time is a parameter and never read from the clock. Days are recorded
+    only after ``before_recording``, so that a run which dies in it loads them again.
     """
     last = last_ready_day(as_of)
     if last < start:
@@ -86,6 +88,8 @@ def catch_up(spark: SparkSession, model_path: str, loaded_path: str, source: Dat
     rows = model_rows_in(source, missing)
     counts = files.replace_partitions(spark, model_path, rows, MODEL_DATE, missing, schemas.MODEL)
     loads = spark.createDataFrame([(d, counts.get(d, 0)) for d in missing], "day DATE, rows BIGINT")
+    if before_recording:
+        before_recording()
     files.append(
         spark.createDataFrame([(d, as_of) for d in missing], schemas.LOADED_DAYS), loaded_path
     )
@@ -94,4 +98,4 @@ def catch_up(spark: SparkSession, model_path: str, loaded_path: str, source: Dat
 
 def full_refresh(spark: SparkSession, rows: DataFrame, path: str, schema: str | None = None) -> DataFrame:
     """Rebuild a whole table from its query, dropping everything it held before."""
-    return files.overwrite(spark, rows, path, schema=schema)
+    return versions.publish(spark, rows, path, schema)

@@ -46,21 +46,6 @@ def stage_path(path: str) -> str:
     return f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
 
 
-def overwrite(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None,
-              schema: str | None = None) -> DataFrame:
-    """Replace a whole table with ``df``, staging first; returns the table as stored."""
-    staged = stage_path(path)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    writer = read_table(spark, staged, schema).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return read_table(spark, path, schema)
-
-
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a table."""
     writer = df.write.mode("append")

@@ -2,10 +2,10 @@
 
 For every order_number the state keeps the newest known status of each of its
 items. After each batch an order whose completion changed (item count, open
-items, closed) emits one row; once every known item is in a final status the
-order's state is dropped. With a watermark, an order that hears nothing for
-``timeout`` of event time is emitted as it stands with ``expired`` set and
-dropped too, so abandoned orders do not hold state forever.
+items, closed) emits one row. Once every known item is in a final status only
+that is remembered, so a message that is delivered again emits nothing. An order
+that hears nothing for ``timeout`` of event time is forgotten, and emitted as it
+stands with ``expired`` set if it was still open, so state stays bounded.
 
 Per-order state is small (one entry per item), and Spark partitions the
 orders over the state store by order_number.
@@ -48,6 +48,8 @@ def _track(timeout_ms: int | None):
                 ids, statuses, *_ , emitted = state.get
                 items, open_items, closed = _completion(list(statuses))
                 state.remove()
+                if closed:
+                    return
                 yield pd.DataFrame([{"order_number": order_number, "items": items,
                                      "open_items": open_items, "closed": closed, "expired": True}])
             return
@@ -69,13 +71,12 @@ def _track(timeout_ms: int | None):
         statuses = [v[0] for v in known.values()]
         items, open_items, closed = _completion(statuses)
         signature = f"{items}/{open_items}/{closed}"
-        if closed:
-            state.remove()
-        else:
-            state.update((list(known), statuses, [v[1] for v in known.values()],
-                          [v[2] for v in known.values()], [v[3] for v in known.values()], signature))
-            if timeout_ms is not None and latest_time is not None:
-                state.setTimeoutTimestamp(latest_time // 1000 + timeout_ms)
+        state.update((list(known), statuses, [v[1] for v in known.values()],
+                      [v[2] for v in known.values()], [v[3] for v in known.values()], signature))
+        if timeout_ms is not None:
+            # Undated messages and those behind the watermark keep an order for another timeout from now.
+            start = max(state.getCurrentWatermarkMs() + 1, (latest_time or 0) // 1000)
+            state.setTimeoutTimestamp(start + timeout_ms)
         if signature != emitted:
             yield pd.DataFrame([{"order_number": order_number, "items": items,
                                  "open_items": open_items, "closed": closed, "expired": False}])
@@ -84,11 +85,12 @@ def _track(timeout_ms: int | None):
 
 
 def track_open_orders(orders: DataFrame, timeout: str | None = None, watermark: str | None = None) -> DataFrame:
-    """Emit each change of an order's completion and drop finished orders' state.
+    """Emit each change of an order's completion.
 
     ``orders`` are decoded order messages with positions. Messages without an
     order_id or order_number are ignored. ``timeout`` (with ``watermark``,
-    both as durations such as "2 hours") expires orders that went quiet.
+    both as durations such as "2 hours") forgets orders that went quiet; without it
+    all orders are remembered.
     """
     rows = orders.where(F.col("order_id").isNotNull() & F.col("order_number").isNotNull())
     timeout_ms = None

@@ -32,7 +32,7 @@ def test_tracker_emits_changes_and_forgets_closed_orders(spark, scratch):
         [_order_message(0, "a", "created", 0), _order_message(1, "b", "created", 1)],
         [_order_message(2, "a", "paid", 2)],
         [_order_message(3, "a", "cancelled", 3), _order_message(4, "b", "cancelled", 4)],
-        [_order_message(5, "b", "paid", 5)],
+        [_order_message(5, "b", "paid", 3)],
     ]
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     for n, rows in enumerate(arrivals):
@@ -43,8 +43,8 @@ def test_tracker_emits_changes_and_forgets_closed_orders(spark, scratch):
                        .trigger(availableNow=True).start())
     got = sorted((r["items"], r["open_items"], r["closed"]) for r in spark.read.schema(OUTPUT).parquet(out).collect())
     assert not any(r["expired"] for r in spark.read.schema(OUTPUT).parquet(out).collect())
-    # Batch 2 changes nothing visible; batch 3 closes the order; batch 4 starts a fresh state for item b.
-    assert got == sorted([(2, 2, False), (2, 0, True), (1, 1, False)])
+    # Batch 2 changes nothing visible; batch 3 closes the order; batch 4 repeats an earlier message of it.
+    assert got == sorted([(2, 2, False), (2, 0, True)])
 
 
 class FakeConnection:
