@@ -33,9 +33,8 @@ def scaled(vectors: DataFrame, scale: int, offset: int) -> DataFrame:
     """``(vec_id, x)`` of the usable ``vectors`` (vec_id, embedding): floor(scale * component) + offset as integers."""
     bound = F.lit(2.0**62 / scale)
     usable = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c.cast("double")) < bound))
-    x = F.transform("embedding", lambda c: F.floor(c.cast("double") * scale).cast("long") + offset)
-    rows = vectors.where("embedding is not null and size(embedding) > 0").where(usable)
-    return rows.select(F.col("vec_id").cast("long"), x.alias("x"))
+    x = F.when(usable, F.transform("embedding", lambda c: F.floor(c.cast("double") * scale).cast("long") + offset))
+    return vectors.select(F.col("vec_id").cast("long"), x.alias("x")).where("size(x) > 0")
 
 
 class Centre:
