@@ -16,11 +16,6 @@ from eventide.functions.compare import same_keys
 ORDER_UPDATE_COLUMNS = ["status", "timestamp", "kafka_offset", "kafka_partition", "kafka_topic"]
 
 
-def skip_null_keys(batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split a batch into rows with a key and rows without one (to be counted, not stored)."""
-    return batch.where(F.col(key).isNotNull()), batch.where(F.col(key).isNull())
-
-
 def newer_by_version(batch_time: Column, batch_part: Column, batch_offset: Column,
                      stored_time: Column, stored_part: Column, stored_offset: Column) -> Column:
     """True when the batch row is newer than the stored one.
@@ -74,12 +69,6 @@ def upsert_keyed(
     return joined.select(*out)
 
 
-def replace_upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert on ``keys`` (NULL equal to NULL) replacing stored rows, so a replay changes nothing."""
-    kept = target.join(updates, same_keys(target, updates, keys), "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
-
-
 def new_positions_only(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows whose broker position is not stored yet, for idempotent appends."""
     return batch.join(stored.select(*keys), same_keys(batch, stored, keys), "left_anti")
