@@ -24,7 +24,7 @@ from eventide.llm.byte_planes import from_planes, to_planes
 from eventide.llm.word_hashes import WordHasher, mix, windows
 
 #: Words that a task gathers before it hands their windows on.
-FLUSH_WORDS = 1_000_000
+FLUSH_WORDS = 500_000
 _PLACE = np.dtype([("doc_id", "<i8"), ("text", "<u4"), ("start", "<u4")])
 _FOUND = ["doc_id", "check", "spans"]
 _SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
@@ -89,7 +89,8 @@ def _split(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     """``(doc_id, check, spans)``: intervals of repeated words of the text with the checksum ``check``, in several rows."""
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task brings together the windows of one bucket at a time.
+    parts = 3 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, found, owners, size = WordHasher(), [], [], 0

@@ -125,14 +125,14 @@ def _check_whitening(vectors, model, count):
 def test_whitening(spark):
     draw = np.random.default_rng(2)
     found = draw.normal(size=(200, 6)) * [1, 30, 1, 0.1, 1, 1]
-    found[:, 5] = found[:, 0] - 0.5  # dependent up to rounding
+    found[:, 5] = found[:, 0] - 0.5  # dependent
     found[:, 4] = 3.0  # no variance
     vectors = {i: v.tolist() for i, v in enumerate(found)}
     odd = [(900, None), (901, [None] * 6), (902, [float("inf")] * 6), (903, [1.0]), (904, []), (905, [1e300] * 6), (906, [float("nan")] * 6)]
     rows = [(i, v, "clash") for i, v in [*vectors.items(), *odd]]
     model = whitening.Whitening(spark.createDataFrame(rows, "vec_id long, embedding array<double>, n string").repartition(4))
-    assert model.n == 200 and len(model.variances) == 5
-    assert _check_whitening(vectors, model, 8).shape == (200, 5)
+    assert model.n == 200 and len(model.variances) == 4
+    assert _check_whitening(vectors, model, 8).shape == (200, 4)
 
 
 def test_operators_on_empty_tables(spark, scratch):
