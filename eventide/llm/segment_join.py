@@ -42,8 +42,8 @@ BAND_RATIO = 1.5
 LARGE_GROUP = 32
 #: Index entries that a task gathers before it hands them on.
 FLUSH_ENTRIES = 750_000
-#: Counters for how common shingles are. They only order shingles, so sharing a counter costs time but changes no result.
-COUNTERS = 1 << 18
+#: Counters of a byte for how common shingles are. Shingles that share one seem more common, which costs time but changes no result.
+COUNTERS = 1 << 22
 #: Numbers of 64 bits that hold the parities of a set.
 PARITY_NUMBERS = 8
 
@@ -244,17 +244,17 @@ def _how_common(sets: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS, "i8")
         for batch in batches:
-            for found in batch["shingles"]:
-                total += np.bincount((np.frombuffer(found, "u8") % np.uint64(COUNTERS)).astype("i8"), minlength=COUNTERS)
-        parts = total.reshape(64, -1)
+            found = np.frombuffer(b"".join(batch["shingles"]), "u8")
+            total += np.bincount((found % np.uint64(COUNTERS)).astype("i8"), minlength=COUNTERS)
+        parts = np.minimum(total, 255).astype("u1").reshape(64, -1)
         yield pd.DataFrame({"part": range(len(parts)), "counts": [p.tobytes() for p in parts]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(c, "i8") for c in rows["counts"]], axis=0)
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [total.tobytes()]})
+        total = np.sum([np.frombuffer(c, "u1") for c in rows["counts"]], axis=0, dtype="i8")
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [np.minimum(total, 255).astype("u1").tobytes()]})
 
     counted = sets.select("shingles").mapInPandas(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, counts binary")
-    return np.frombuffer(b"".join(r["counts"] for r in sorted(counted.collect())), "i8")
+    return np.frombuffer(b"".join(r["counts"] for r in sorted(counted.collect())), "u1")
 
 
 def _rare_pairs(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
@@ -271,10 +271,13 @@ def _rare_pairs(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             for key, found in zip(batch["key"], batch["shingles"], strict=True):
                 found = np.frombuffer(found, "u8")
-                order = np.lexsort((found, common[(found % np.uint64(COUNTERS)).astype("i8")]))
+                counts = common[(found % np.uint64(COUNTERS)).astype("i8")]
+                order = np.lexsort((found, counts))
                 smaller = len(found) - -(-2 * percent * len(found) // (100 + percent)) + 1
                 larger = len(found) - -(-percent * len(found) // 100) + 1
-                yield pd.DataFrame({"shingle": found[order[:larger]].view("i8"), "key": key, "far": np.arange(larger) >= smaller})
+                rows = pd.DataFrame({"shingle": found[order[:larger]].view("i8"), "key": key, "far": np.arange(larger) >= smaller})
+                # No other set holds a shingle that was counted once.
+                yield rows[counts[order[:larger]] > 1]
 
     entries = sets.mapInPandas(rarest, "shingle long, key long, far boolean").join(wanted, "key").where("lacks or not far")
     useful = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("lacks").alias("any"))
