@@ -6,6 +6,7 @@ from eventide import schemas
 from eventide.operators import audits
 from eventide.plans import jobs, queries as q, refresh
 from eventide.plans.publish import AuditFailed, publish_if_clean
+from eventide.sinks import versions
 from tests import brute
 
 
@@ -103,7 +104,7 @@ def test_failed_audit_publishes_nothing(spark, scratch):
     with pytest.raises(AuditFailed) as failed:
         jobs.staff_model_build(spark, bad, table)
     assert not failed.value.result.published
-    assert [tuple(r) for r in spark.read.parquet(table).collect()] == [(1, "Ana", 10)]
+    assert [tuple(r) for r in versions.read(spark, table).collect()] == [(1, "Ana", 10)]
 
 
 def _replace(folder, days):
