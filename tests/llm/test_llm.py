@@ -332,3 +332,13 @@ def test_empty_tables(spark, scratch):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert grid_join.near_vectors(vectors, 0.9).count() == 0
     assert bit_sliced.search(vectors, vectors, 3, 64.0).count() == 0
+
+
+def test_filtering_stages_keep_columns_of_any_name(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id % 5 = 0")
+    documents = documents.selectExpr("*", "'a' as score", "'b' as prediction", "'c' as row_number", "'d' as document", "'e' as row", "'f' as features")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, documents, sf001)
+        assert kept.columns == documents.columns
+        assert 0 < kept.count() == kept.join(documents, documents.columns[:1]).count()
+        assert {tuple(r) for r in kept.select("score", "prediction", "row_number", "document", "row", "features").distinct().collect()} == {tuple("abcdef")}
