@@ -12,7 +12,7 @@ from eventide import schemas
 from eventide.functions.codec import decode
 from eventide.operators import audits
 from eventide.operators.rollup import item_rollup
-from eventide.operators.windows import window_counts
+from eventide.operators.windows import utc_day, window_counts
 from eventide.plans import refresh
 from eventide.plans.publish import AuditFailed, PublishResult, publish_if_clean
 from eventide.sinks import files
@@ -108,11 +108,6 @@ METRICS_DAY = "window_date"
 METRICS_TABLE = f"{schemas.METRICS}, {METRICS_DAY} DATE"
 
 
-def utc_day(ts: F.Column) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def with_metrics_day(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn(METRICS_DAY, utc_day(F.col("window_start")))
 

@@ -5,9 +5,10 @@ Every function takes ``(spark, folder)`` like those of ``eventide.plans.queries`
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide import schemas
@@ -19,9 +20,12 @@ from eventide.operators.lookup import with_lookup
 from eventide.operators.quality import field_quality
 from eventide.operators.quantiles import exact_percentiles
 from eventide.operators.sessions import daily_funnel, session_steps
-from eventide.plans import jobs, refresh
+from eventide.operators.windows import utc_day
+from eventide.plans import refresh
+from eventide.plans.events import load_clean_events
 from eventide.plans.queries import decoded_orders, decoded_sales, recorded_topic, recorded_topic_stream
 from eventide.sources.tables import read_table
+from eventide.streaming import archive
 from eventide.streaming import jobs as stream_jobs
 from eventide.streaming.runner import BatchCounter, run_until_done
 from eventide.workspace import new_run_dir
@@ -124,7 +128,7 @@ def daily_sales_model(spark: SparkSession, folder: str) -> DataFrame:
     """The published model of sales, buyers and revenue per day and product, replaced whole by each run."""
     sales = _once(decoded_sales(spark, folder), schemas.SALES).where("timestamp is not null")
     # Buyers are counted from one row per buyer, so that a product many people buy needs no set of them.
-    group = [jobs.utc_day(F.col("timestamp")).alias("event_date"), "product_id"]
+    group = [utc_day(F.col("timestamp")).alias("event_date"), "product_id"]
     by_buyer = sales.groupBy(*group, "user_id").agg(F.count("*").alias("sales"), F.sum("amount").alias("revenue"))
     daily = by_buyer.groupBy("event_date", "product_id").agg(
         F.sum("sales").alias("sales"), F.count("user_id").alias("buyers"),
@@ -138,3 +142,49 @@ def daily_sales_model(spark: SparkSession, folder: str) -> DataFrame:
 def order_lifecycle_durations(spark: SparkSession, folder: str) -> DataFrame:
     """How long each order item stayed in each status."""
     return lifecycle.status_durations(decoded_orders(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day on which customers first appeared, how many of them are active on each later day."""
+    activity = decode(recorded_topic(spark, folder, "log_records"), schemas.LOGS, fields=["user_id", "timestamp"])
+    events = activity.unionByName(decoded_sales(spark, folder).select("user_id", "timestamp"))
+    active = events.where("user_id is not null and timestamp is not null").select("user_id", utc_day(F.col("timestamp")).alias("day")).distinct()
+    # A user has no more rows here than there are days.
+    first = active.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    counted = first.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(F.count("*").alias("customers"))
+    # All of a day's new customers are active on it.
+    new = F.max(F.when(F.col("days_later") == 0, F.col("customers"))).over(Window.partitionBy("first_day"))
+    return counted.withColumn("share", F.col("customers") / new)
+
+
+def order_status_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many order items stood in each status when it ended, and their worth."""
+    return lifecycle.status_by_day(decoded_orders(spark, folder))
+
+
+def overdue_order_items(spark: SparkSession, folder: str,
+                        as_of: dt.datetime = dt.datetime(2026, 6, 8, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The open order items that have waited in their status longer than 95% of the ended stays in it."""
+    return lifecycle.overdue_items(decoded_orders(spark, folder), as_of)
+
+
+def clean_event_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each message when the topics were loaded into clean event tables."""
+    run = new_run_dir(spark, "clean_event_load")
+    outcomes = [
+        load_clean_events(spark, recorded_topic(spark, folder, t), schema, f"{run}/{t}/events", f"{run}/{t}/quarantine")
+        for t, schema in TOPICS.items()
+    ]
+    return reduce(DataFrame.unionByName, outcomes)
+
+
+def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archive of raw messages holds once the three topics are read to their end."""
+    run = new_run_dir(spark, "topic_archive")
+    stored = []
+    for table, topic in {"log_records": "logs", "sale_records": "sales", "order_records": "orders"}.items():
+        path = f"{run}/archive/{topic}"
+        stream = recorded_topic_stream(spark, folder, table, topic)
+        run_until_done(archive.archive_topic(spark, stream, path, f"{run}/checkpoint/{topic}", available_now=True))
+        stored.append(archive.read_archive(spark, path))
+    return archive.archive_report(reduce(DataFrame.unionByName, stored))
