@@ -61,6 +61,9 @@ class TrieTokenizer:
                 self._right[a + b] = (*self._right[b][:-1], (b, rank), (a + b, math.inf))
         self._beginnings = {t[:n] for t in self._left for n in range(1, len(t) + 1)}
         self._follows: dict[tuple[str, str], bool] = {}
+        self._path = path
+        #: Characters that Python and the library normalise alike whatever stands beside them.
+        self._common: set[str] = set()
         #: Per piece of text between white space its ids and its tokens, joined by spaces.
         self._ids_of: dict[str, str] = {}
         self._tokens_of: dict[str, str] = {}
@@ -125,6 +128,18 @@ class TrieTokenizer:
             encoded[word], before = tokens[::-1], word
         return encoded
 
+    @functools.cached_property
+    def _library(self):
+        """The library's own rules, for pieces with characters on which Unicode versions differ or marks that combine."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self._path)
+
+    def _is_common(self, piece: str) -> bool:
+        if not self._common.issuperset(piece):
+            self._common.update(c for c in piece if unicodedata.category(c) != "Cn" and not unicodedata.combining(c))
+        return self._common.issuperset(piece)
+
     def _words(self, piece: str) -> list[str]:
         """The words of a piece without white space, in the byte alphabet; special tokens stay as they are."""
         words = []
@@ -133,6 +148,9 @@ class TrieTokenizer:
                 words.append(part)
             elif part.isascii() and part.isprintable():
                 words += self._split(part.lower())
+            elif not self._is_common(part):
+                normal = self._library.normalizer.normalize_str(part)
+                words += [w for w, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
             else:
                 lower = "".join(map(str.lower, unicodedata.normalize("NFC", part)))  # each character on its own
                 words += ["".join(map(self._shown.__getitem__, w.encode())) for w in self._split(lower)]
