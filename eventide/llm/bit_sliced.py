@@ -12,7 +12,7 @@ best k rows per query, and these are merged.
 Rows: vectors that are null or have null or non-finite components take no part; neither do vectors of another
 length than the query. Equal vectors are all ranked, by id. Repeated ids are separate rows, each query row with a ranking of
 its own, and null ids are left out.
-Quantised components must stay below 2**24 in size.
+Scores must fit 64-bit integers, and so must the difference of two components.
 """
 
 from __future__ import annotations
@@ -104,7 +104,18 @@ class SlicedBlock:
 def quantise(vector: Column, scale: float) -> Column:
     """``floor(scale * x)`` of each component, or null for a vector that takes no part."""
     usable = vector.isNotNull() & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.when(usable, F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("int")))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double"))))
+
+
+def _packed(vectors: list[np.ndarray]) -> bytes:
+    """Vectors of one dimension in four bytes a component, or in eight if one is too large."""
+    whole = np.array(vectors, "<i8")
+    narrow = whole.astype("<i4")
+    return (narrow if np.array_equal(narrow, whole) else whole).tobytes()
+
+
+def _unpacked(content: bytes, rows: int, dim: int) -> np.ndarray:
+    return np.frombuffer(content, f"<i{len(content) // (rows * dim)}").reshape(rows, dim)
 
 
 def _dealt(column: str, parts: int) -> Column:
@@ -130,7 +141,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> Data
 
             def block(dim: int) -> pd.DataFrame:
                 ids, found = zip(*held.pop(dim), strict=True)
-                return pd.DataFrame({"dim": [dim], f"{name}_ids": [np.array(ids, "<i8").tobytes()], name: [np.array(found, "<i4").tobytes()]})
+                return pd.DataFrame({"dim": [dim], f"{name}_ids": [np.array(ids, "<i8").tobytes()], name: [_packed(found)]})
 
             for batch in batches:
                 for *key, vector in zip(*(batch[c] for c in batch), strict=True):
@@ -150,9 +161,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, scale: float) -> Data
             for row in batch.itertuples(index=False):
                 if row.rows_ids != last:
                     last, ids = row.rows_ids, np.frombuffer(row.rows_ids, "<i8")
-                    block = SlicedBlock(np.frombuffer(row.rows, "<i4").reshape(-1, row.dim))
+                    block = SlicedBlock(_unpacked(row.rows, len(ids), row.dim))
                 query_ids = np.frombuffer(row.asked_ids, "<i8").reshape(-1, 2)
-                for (query_id, number), query in zip(query_ids, np.frombuffer(row.asked, "<i4").reshape(-1, row.dim), strict=True):
+                for (query_id, number), query in zip(query_ids, _unpacked(row.asked, len(query_ids), row.dim), strict=True):
                     query = query.astype("int64")
                     found = block.best(query, k + int((ids == query_id).sum()))  # more, for the rows with the query's own id
                     found = found[ids[found] != query_id]
