@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone", "secret")
 LONGEST = 5
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: A match starts where its digits do: if none starts there, none starts further inside them.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _GROUP = re.compile(r"[0-9]+")
@@ -60,11 +63,21 @@ def _digits(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """The matches of ``_EMAIL`` from left to right, found from their at signs in time that grows with the text."""
+    free, sign = 0, text.find("@")
+    while sign >= 0:
+        start = free + len(text[free:sign].rstrip(_LOCAL_PART))
+        host = _HOST.match(text, sign + 1) if start < sign else None
+        if host:
+            yield start, host.end()
+        free = host.end() if host else sign + 1
+        sign = text.find("@", free)
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Kind, start and end of what the fixed patterns find, by kind and then start."""
-    spans = []
-    if "@" in text:
-        spans += [(0, *m.span()) for m in _EMAIL.finditer(text)]
+    spans = [(0, *span) for span in _emails(text)]
     if _DIGIT.search(text):
         spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
         spans += [(2, *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
