@@ -6,8 +6,9 @@ Both ratios are smoothed over the paths in page order, fused by their product an
 No selected text is left out: the result is every article or main element that holds some, and the innermost block
 around all that stands outside of these, so short paragraphs and headings between stay. A title or lead paragraph beside
 that block belongs to it. Menus, forms and other elements that hold no article text never count. Parts whose class, id or
-role names a notice, advert, menu or the like do not count outside of the article. Inside it they do if a block of their
-text passes the ratios as well, since a section on social impact may be named like a row of share buttons.
+role names a notice, advert, menu or the like do not count outside of the article. Inside it, comments, notices, adverts and
+sidebars never count either. Other named parts do if a block of their text passes the ratios, since a section on social
+impact may be named like a row of share buttons. Lists of links do not count where no path of theirs passes.
 
 Rows: a null, empty or text-free page gives an empty text. Repeated rows give repeated results. Other columns are
 ignored.
@@ -42,6 +43,14 @@ _ASIDE_NAME = re.compile(
     r"navigation|hidden)(?=$|[\s_-])",
     re.I,
 )
+#: Names of parts that are never text of an article, wherever they stand.
+_BESIDE_NAME = re.compile(
+    r"(?:^|(?<=[\s_-]))(ads?|advert\w*|adslot|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|sidebar|"
+    r"subscribe|newsletter|signup|login|comments?|disqus|replies|respond|pagination|pager|breadcrumbs?)(?=$|[\s_-])",
+    re.I,
+)
+#: Names that tell how a part is laid out, such as that it has a sidebar beside it.
+_LAYOUT_NAME = re.compile(r"\b(?:has|with|no|without|hide)[_-][\w-]+|\b[a-z]+[_-](?:left|right|none|open|closed|enabled|disabled)\b", re.I)
 #: Start tags that end an open element of these kinds.
 _CLOSES = {
     **dict.fromkeys("p div h1 h2 h3 h4 h5 h6 ul ol dl table section article header footer nav aside form pre blockquote hr "
@@ -51,9 +60,18 @@ _CLOSES = {
 }
 #: A start tag looks for these no further than the nearest of these elements.
 _SCOPE = frozenset("ul ol dl table tbody thead tfoot select div section article main body".split())
+#: Elements are nested no deeper than this; those further in stand beside each other, as browsers have it.
+_DEEPEST = 512
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)"
+    r"|(?P<open>)<(?=/?[a-zA-Z])",
+    re.S | re.I,
+)
+#: The same for the rest of a page after a quotation mark without its partner: there, tags end at the next bracket.
+_PLAIN_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>[^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -63,6 +81,7 @@ _HIDDEN_CLASS = re.compile(r"\bclass\s*=\s*(?:\"(?:[^\"]*\s)?hidden[\s\"]|'(?:[^
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | {"p", "blockquote"}
 _ARTICLE = frozenset(("article", "main"))
+_LISTS = frozenset("ul ol div".split())
 _PAGE = frozenset(("", "html", "body"))
 _PUNCTUATION = re.compile(r"[.,;:!?。、，！？؟،]")
 
@@ -73,30 +92,52 @@ class _Node:
     ``part`` is the innermost element around it, or itself, that is named like something beside an article.
     """
 
-    __slots__ = ("article", "aside", "block", "parent", "part", "path", "tag")
+    __slots__ = ("article", "aside", "block", "depth", "linked", "parent", "part", "path", "tag")
 
-    def __init__(self, tag: str, parent: _Node | None, aside: bool, named: bool = False):
+    def __init__(self, tag: str, parent: _Node | None, aside: bool, paths: dict[tuple[int, str], int], named: bool = False):
         self.tag, self.parent, self.aside = tag, parent, aside
+        self.depth = parent.depth + 1 if parent else 0
+        self.linked = tag == "a" or bool(parent and parent.linked)
         self.article = tag in _ARTICLE or bool(parent and parent.article)
         self.part = self if named else parent and parent.part
-        self.path = (*parent.path, tag) if parent else (tag,)
+        self.path = paths.setdefault((parent.path if parent else -1, tag), len(paths))  # equal paths have equal numbers
         self.block = parent.block if parent and tag in _INLINE else self
 
 
+def _names(tag: str, attributes: str) -> str:
+    """Class, role and id of an element; ids of sections are anchors."""
+    return " ".join("".join(values) for name, *values in _NAMES.findall(attributes) if tag != "section" or name.lower() != "id")
+
+
+def _is_beside(tag: str, attributes: str) -> bool:
+    """Whether a part is named like one that no article has."""
+    return bool(_BESIDE_NAME.search(_LAYOUT_NAME.sub("", _names(tag, attributes))))
+
+
 def _is_named_aside(tag: str, parent: _Node, attributes: str) -> bool:
     """Whether class, id or role name an element like a part beside the article. Ids of headings and sections are anchors."""
     if tag in _HEADINGS or parent.block.tag in _HEADINGS:
         return False
-    names = " ".join("".join(values) for name, *values in _NAMES.findall(attributes) if tag != "section" or name.lower() != "id")
+    names = _names(tag, attributes)
     if parent.article:
         return any(m[1].lower() != "header" for m in _ASIDE_NAME.finditer(names))
     return bool(_ASIDE_NAME.search(_TITLE_NAME.sub("", names)))
 
 
+def _tokens(page: str) -> Iterator[re.Match]:
+    """The tags, comments and raw elements of a page."""
+    for match in _TOKEN.finditer(page):
+        if match["open"] is not None:
+            yield from _PLAIN_TOKEN.finditer(page, match.start())
+            return
+        yield match
+
+
 def text_nodes(page: str) -> Iterator[tuple[str, _Node, int]]:
     """Each visible text node with its element and a number that grows at every block border."""
-    node, at, line = _Node("", None, False), 0, 0
-    for match in _TOKEN.finditer(page):
+    paths: dict[tuple[int, str], int] = {}
+    node, at, line = _Node("", None, False, paths), 0, 0
+    for match in _tokens(page):
         if match.start() > at:
             yield html.unescape(page[at : match.start()]), node, line
         at, tag = match.end(), (match["tag"] or "").lower()
@@ -112,9 +153,9 @@ def text_nodes(page: str) -> Iterator[tuple[str, _Node, int]]:
                 open_node = open_node.parent
             node = open_node.parent or node
             continue
-        open_node = node
-        while open_node.parent and open_node.tag not in _SCOPE:
-            if open_node.tag in _CLOSES.get(tag, ()):
+        open_node, closes = node, _CLOSES.get(tag, ())
+        while closes and open_node.parent and open_node.tag not in _SCOPE:
+            if open_node.tag in closes:
                 node = open_node.parent
             open_node = open_node.parent
         attributes = match["attributes"]
@@ -124,7 +165,8 @@ def text_nodes(page: str) -> Iterator[tuple[str, _Node, int]]:
         if not aside and attributes and tag not in _PAGE and tag not in _ARTICLE:
             aside = bool(_HIDDEN_STATE.search(attributes) or _HIDDEN_CLASS.search(attributes))
             named = not aside and _is_named_aside(tag, node, attributes)
-        node = _Node(tag, node, aside, named)
+            aside = aside or (named and node.article and _is_beside(tag, attributes))
+        node = _Node(tag, node if node.depth < _DEEPEST else node.parent, aside, paths, named)
     if at < len(page):
         yield html.unescape(page[at:]), node, line
 
@@ -148,13 +190,32 @@ def _kept_parts(nodes: list[tuple[str, _Node, int]], least: float) -> set[_Node]
     """The named parts with a block of text, links aside, whose length and punctuation reach ``least``."""
     blocks: dict[tuple[_Node, int], list[int]] = defaultdict(lambda: [0, 1])
     for text, node, line in nodes:
-        if node.part and "a" not in node.path:
+        if node.part and not node.linked:
             for part in _parts(node):
                 blocks[part, line][0] += len("".join(text.split()))
                 blocks[part, line][1] += len(_PUNCTUATION.findall(text))
     return {part for (part, _), (length, marks) in blocks.items() if length * marks >= least}
 
 
+def _link_lists(nodes: list[tuple[str, _Node, int]], telling: set[int]) -> set[_Node]:
+    """The lists and divisions inside an article with three links or more, hardly any other text and no path that passes."""
+    if sum(node.linked and node.article for _, node, _ in nodes) < 3:
+        return set()
+    sums: dict[_Node, list[int]] = defaultdict(lambda: [0, 0, 0])
+    kept = set()
+    for text, node, _ in nodes:
+        if length := len("".join(text.split())) if node.article else 0:
+            for around in _around(node):
+                if around.tag in _LISTS:
+                    if node.path in telling:
+                        kept.add(around)
+                    found = sums[around]
+                    found[0] += 1 if node.linked else 0
+                    found[1] += length if node.linked else 0
+                    found[2] += length
+    return {n for n, (links, length, total) in sums.items() if n not in kept and links >= 3 and 10 * length >= 9 * total}
+
+
 def _content(selected: list[_Node]) -> tuple[set[_Node], set[_Node]]:
     """The elements that hold all ``selected`` text, and those around the one that is not marked as an article."""
     content, shared = set(), None
@@ -163,8 +224,8 @@ def _content(selected: list[_Node]) -> tuple[set[_Node], set[_Node]]:
             content.add(article)
             continue
         holder = node.block if node.block.tag in _PAGE else node.block.parent
-        around = list(_around(holder))
-        shared = around if shared is None else [n for n in shared if n in set(around)]
+        around = dict.fromkeys(_around(holder))
+        shared = list(around) if shared is None else [n for n in shared if n in around]
     if not shared:
         return content, set()
     return content | {shared[0]}, set(shared[1:])
@@ -176,7 +237,7 @@ def main_text(page: str | None) -> str:
     plain = [x for x in nodes if not x[1].part]
     if not any(text.strip() for text, _, _ in plain):
         plain = [x for x in nodes if x[1].article]
-    paths: dict[tuple, list] = defaultdict(lambda: [0, 0, 0])
+    paths: dict[int, list] = defaultdict(lambda: [0, 0, 0])
     for text, node, _ in plain:
         if words := len("".join(text.split())):
             ratio = paths[node.path]
@@ -192,14 +253,17 @@ def main_text(page: str | None) -> str:
     passing = {path: paths[path] for path, ratio in fused.items() if ratio >= least}
     # Next to long texts, smoothing also lifts logos and links. Only what is text by itself decides where the article is.
     total = sum(length for _, length, _ in passing.values())
+    linked = {node.path for _, node, _ in plain if node.linked}
     telling = {
         path for path, (n, length, marks) in passing.items()
-        if 4 * length * (marks + 1) >= least * n * n or ("a" not in path and 20 * length >= total)
+        if 4 * length * (marks + 1) >= least * n * n or (path not in linked and 20 * length >= total)
     }
     content, above = _content([node for _, node, _ in plain if node.path in (telling or passing)])
     kept = _kept_parts(nodes, least)
     article = {n for n in content if n.tag not in _PAGE}
     nodes = [x for x in nodes if not x[1].part or (kept.issuperset(_parts(x[1])) and not article.isdisjoint(_around(x[1])))]
+    lists = _link_lists(nodes, telling)
+    nodes = [x for x in nodes if lists.isdisjoint(_around(x[1]))] if lists else nodes
     titled = any(node.block.tag == "h1" and content & set(_around(node)) for _, node, _ in nodes)
     started = False
     blocks: list[list[str]] = [[]]
