@@ -15,7 +15,7 @@ from eventide.operators.rollup import item_rollup
 from eventide.operators.windows import utc_day, window_counts
 from eventide.plans import refresh
 from eventide.plans.publish import AuditFailed, PublishResult, publish_if_clean
-from eventide.sinks import files
+from eventide.sinks.days import DayTable
 
 
 def rollup_audits() -> list[audits.Audit]:
@@ -103,23 +103,27 @@ def nightly_restate(spark: SparkSession, seed: DataFrame, model_path: str, rollu
     return refresh.full_refresh(spark, rollup, rollup_path, schemas.ROLLUP)
 
 
-# Metrics tables are partitioned by the UTC day of the window start.
+# Metrics tables are kept by the UTC day of the window start.
 METRICS_DAY = "window_date"
 METRICS_TABLE = f"{schemas.METRICS}, {METRICS_DAY} DATE"
 
 
+def metrics_by_day(spark: SparkSession, path: str) -> DayTable:
+    """The activity counts stored under ``path``, whose days can be recounted."""
+    return DayTable(spark, path, METRICS_TABLE, METRICS_DAY)
+
+
 def with_metrics_day(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn(METRICS_DAY, utc_day(F.col("window_start")))
 
 
 def import_metrics(metrics: DataFrame, path: str) -> None:
-    """Store a metrics table partitioned by window day."""
-    with_metrics_day(metrics.select(*schemas.field_names(schemas.METRICS))).write.mode(
-        "errorifexists").partitionBy(METRICS_DAY).parquet(path)
+    """Begin a stored metrics table with ``metrics``."""
+    metrics_by_day(metrics.sparkSession, path).start(with_metrics_day(metrics))
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
-    return files.read_table(spark, path, METRICS_TABLE).select(*schemas.field_names(schemas.METRICS))
+    return metrics_by_day(spark, path).read().drop(METRICS_DAY)
 
 
 def logs_metrics_backfill(spark: SparkSession, metrics_path: str, messages: DataFrame,
@@ -128,8 +132,7 @@ def logs_metrics_backfill(spark: SparkSession, metrics_path: str, messages: Data
 
     ``messages`` are raw activity-topic messages. Stored rows outside the range
     stay; inside it the table holds exactly the recount, so stored counts are
-    replaced, never added to. Only the day partitions the range touches are
-    rewritten.
+    replaced, never added to. Only the days the range touches are written.
 
     The event time lives inside the payload, so by default every message is
     decoded. When events are known to reach the broker at most ``max_delay``
@@ -151,7 +154,5 @@ def logs_metrics_backfill(spark: SparkSession, metrics_path: str, messages: Data
     first = start.astimezone(dt.timezone.utc).date()
     last = (end - dt.timedelta(microseconds=1)).astimezone(dt.timezone.utc).date()
     days = refresh.days_between(first, last)
-    files.rewrite_partitions(
-        spark, metrics_path, METRICS_DAY, days, METRICS_TABLE,
-        lambda current: current.where(~in_range).unionByName(recount),
-    )
+    table = metrics_by_day(spark, metrics_path)
+    table.replace(days, table.read().where(~in_range).unionByName(recount))

@@ -1,7 +1,7 @@
 """Refreshing the daily model and the tables built on it.
 
-The model is stored partitioned by ``event_date``. A date range is replaced by
-rewriting just those day partitions (days without new rows are emptied), a
+The model is stored by ``event_date``. A date range is replaced by loading just
+its days, which change together (days without new rows are emptied), a
 catch-up loads every ended day not yet recorded as loaded, and a full refresh
 rebuilds a table from its query. Every refresh is idempotent: running it again
 with the same parameters leaves the same tables.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide import schemas
 from eventide.sinks import files, versions
+from eventide.sinks.days import DayTable
 
 MODEL_DATE = "event_date"
 
@@ -33,10 +34,9 @@ def last_ready_day(as_of: dt.datetime) -> dt.date:
     return as_of.date() - dt.timedelta(days=1)
 
 
-def model_rows_in(rows: DataFrame, days: list[dt.date]) -> DataFrame:
-    """The model columns of the rows dated on one of ``days`` (NULL dates never)."""
-    cols = schemas.field_names(schemas.MODEL)
-    return rows.where(F.col(MODEL_DATE).isin(days)).select(*cols)
+def model_table(spark: SparkSession, path: str) -> DayTable:
+    """The daily model stored under ``path``."""
+    return DayTable(spark, path, schemas.MODEL, MODEL_DATE)
 
 
 def replace_date_range(spark: SparkSession, model_path: str, source: DataFrame,
@@ -47,23 +47,17 @@ def replace_date_range(spark: SparkSession, model_path: str, source: DataFrame,
     rows ends empty. ``source`` is typed model rows (id, item_id, event_date),
     such as the loaded seed.
     """
-    days = days_between(start, end)
-    rows = source.where(F.col(MODEL_DATE).between(F.lit(start), F.lit(end))).select(
-        *schemas.field_names(schemas.MODEL)
-    )
-    files.replace_partitions(spark, model_path, rows, MODEL_DATE, days, schemas.MODEL)
+    model_table(spark, model_path).replace(days_between(start, end), source)
 
 
 def import_model(spark: SparkSession, rows: DataFrame, model_path: str) -> None:
-    """Store model rows as a model table partitioned by day."""
-    rows.select(*schemas.field_names(schemas.MODEL)).write.mode("errorifexists").partitionBy(
-        MODEL_DATE
-    ).parquet(model_path)
+    """Begin a stored model with ``rows``."""
+    model_table(spark, model_path).start(rows)
 
 
 def read_model(spark: SparkSession, model_path: str) -> DataFrame:
-    """The model table with its declared column types."""
-    return files.read_table(spark, model_path, schemas.MODEL).select(*schemas.field_names(schemas.MODEL))
+    """The stored model with its declared column types."""
+    return model_table(spark, model_path).read()
 
 
 def catch_up(spark: SparkSession, model_path: str, loaded_path: str, source: DataFrame,
@@ -85,8 +79,8 @@ def catch_up(spark: SparkSession, model_path: str, loaded_path: str, source: Dat
     missing = sorted(r["day"] for r in ready.join(loaded, "day", "left_anti").collect())
     if not missing:
         return spark.createDataFrame([], "day DATE, rows BIGINT")
-    rows = model_rows_in(source, missing)
-    counts = files.replace_partitions(spark, model_path, rows, MODEL_DATE, missing, schemas.MODEL)
+    stored = model_table(spark, model_path).replace(missing, source)
+    counts = {r[MODEL_DATE]: r["count"] for r in stored.groupBy(MODEL_DATE).count().collect()}
     loads = spark.createDataFrame([(d, counts.get(d, 0)) for d in missing], "day DATE, rows BIGINT")
     if before_recording:
         before_recording()

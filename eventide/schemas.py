@@ -57,11 +57,6 @@ def field_names(ddl: str) -> list[str]:
     return [part.split(" ", 1)[0] for part in fields(ddl)]
 
 
-def without(ddl: str, drop: str) -> str:
-    """The DDL without one column."""
-    return ", ".join(p for p in fields(ddl) if p.split(" ", 1)[0] != drop)
-
-
 def prune(ddl: str, keep: list[str]) -> str:
     """The DDL of only the named fields, in declared order."""
     parts = fields(ddl)

@@ -1,22 +1,9 @@
-"""Parquet tables written with Spark's own write modes.
-
-Tables are folders of Parquet files, optionally partitioned. Replacing part of
-a table uses dynamic partition overwrite, so only the partitions being
-replaced are rewritten. New content is staged in a separate folder before it
-replaces anything, because Spark cannot overwrite a path the same plan reads.
-"""
+"""Parquet tables that are read whole and only ever added to: folders of Parquet files, optionally partitioned."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Callable, Iterable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from eventide import schemas
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -41,107 +28,9 @@ def table_exists(spark: SparkSession, path: str, schema: str | None = None) -> b
         raise  # a failing store is no missing table
 
 
-def stage_path(path: str) -> str:
-    """A fresh staging folder beside a table."""
-    return f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-
-
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a table."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def partition_dir(path: str, column: str, value: object) -> str:
-    """Folder of one partition value, named the way Spark names it."""
-    if isinstance(value, dt.datetime):
-        raise TypeError("timestamp partition values are not supported")
-    return f"{path.rstrip('/')}/{column}={value}"
-
-
-def replace_partitions(
-    spark: SparkSession,
-    path: str,
-    rows: DataFrame,
-    column: str,
-    values: Iterable[object],
-    schema: str,
-) -> dict[object, int]:
-    """Make the partitions ``values`` of a table hold exactly ``rows`` (whose ``column`` must be among them).
-
-    Partitions with new rows are rewritten by dynamic partition overwrite;
-    existing partitions that get no rows are emptied by overwriting their
-    folder with an empty file. ``rows`` must not read the table itself; stage
-    it first if it does. One aggregation finds both the partitions of the new
-    rows (with their row counts, which are returned) and the partitions the
-    table holds now; both are small summaries, bounded by the partition count.
-    The rows are persisted meanwhile so they are computed once.
-    """
-    wanted = set(values)
-    rows = rows.persist()
-    try:
-        return _replace_partitions(spark, path, rows, column, wanted, schema)
-    finally:
-        rows.unpersist()
-
-
-def _replace_partitions(spark: SparkSession, path: str, rows: DataFrame, column: str, wanted: set,
-                        schema: str) -> dict[object, int]:
-    counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
-    if table_exists(spark, path, schema) and wanted:
-        stored = (read_table(spark, path, schema).where(F.col(column).isin(list(wanted)))
-                  .select(column).distinct().withColumn("_rows", F.lit(None).cast("bigint")))
-        counted = counted.unionByName(stored)
-    new_counts: dict[object, int] = {}
-    old_values: set[object] = set()
-    for r in counted.collect():
-        if r["_rows"] is None:
-            old_values.add(r[column])
-        else:
-            new_counts[r[column]] = r["_rows"]
-    stray = set(new_counts) - wanted
-    if stray:
-        raise ValueError(f"rows fall outside the partitions being replaced: {sorted(stray)[:5]}")
-    if new_counts:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(path))
-    data_schema = schemas.without(schema, column)
-    for value in sorted(old_values - set(new_counts)):
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(partition_dir(path, column, value))
-    return new_counts
-
-
-def rewrite_partitions(
-    spark: SparkSession,
-    path: str,
-    column: str,
-    values: Iterable[object],
-    schema: str,
-    build: Callable[[DataFrame], DataFrame],
-    may_empty: bool = True,
-) -> None:
-    """Rewrite some partitions of a table from their current content.
-
-    ``build`` receives the current rows of the partitions ``values`` (read with
-    partition pruning) and returns their new rows. The result is staged before
-    it replaces the partitions, so the plan never overwrites what it reads.
-    A merge that never removes rows passes ``may_empty=False``, which skips
-    looking for partitions left without rows.
-    """
-    wanted = sorted(set(values))
-    exists = table_exists(spark, path, schema)
-    current = (
-        read_table(spark, path, schema).where(F.col(column).isin(wanted))
-        if exists
-        else spark.createDataFrame([], schema)
-    )
-    staged = stage_path(path)
-    build(current).write.mode("errorifexists").partitionBy(column).parquet(staged)
-    new_rows = read_table(spark, staged, schema)
-    if may_empty or not exists:
-        replace_partitions(spark, path, new_rows, column, wanted, schema)
-    else:
-        (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(path))

@@ -1,9 +1,12 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans.publish import publish_if_clean
 from eventide.operators import audits
 from eventide.sinks import versions
+from eventide.sinks.days import DayTable
 from eventide.sinks.keyed import KeyedTable
 
 SCHEMA = "id INT, name STRING, status STRING, at INT, position INT"
@@ -61,3 +64,36 @@ def test_keyed_table_resolves_batches_on_read(spark, scratch, newest_by):
     assert _rows(table.read()) == want
     table.write(_table(spark, [(5, "F", "new", 1, 1)]), 2)
     assert _rows(table.read()) == [*want, (5, "F", "new", 1, 1)]
+
+
+def test_day_table_replaces_its_days_together_or_not_at_all(spark, scratch):
+    first, second, third = (dt.date(2024, 2, d) for d in (28, 29, 1))
+    schema = "id INT, status STRING, day DATE"
+    table = DayTable(spark, f"{scratch}/days", schema, "day")
+    assert table.read().count() == 0
+    table.start(spark.createDataFrame([(1, "a", first), (2, "a", second), (3, "a", third), (4, "a", None)], schema))
+    with pytest.raises(FileExistsError):
+        table.start(table.read())
+    before, kept = table.read(), [(3, "a", third), (4, "a", None)]
+    new = spark.createDataFrame([(5, "b", first), (5, "b", first), (1, "b", first), (6, "b", third), (7, "b", None)], schema)
+    with pytest.raises(Exception, match="lost"):
+        table.replace([first, second], _failing(new))
+    assert _rows(table.read()) == _rows(before)
+    # Rows of other days are left out, a day without rows ends empty, and a repeat changes nothing.
+    for _ in range(2):
+        stored = table.replace([first, second, first], new)
+        assert _rows(stored) == [(1, "b", first), (5, "b", first), (5, "b", first)]
+        assert _rows(table.read()) == sorted([*_rows(stored), *kept], key=repr)
+    # A day may be replaced by what is read from it, and earlier readers keep their rows.
+    table.replace([first], table.read().where("id = 5").withColumn("status", F.lit("c")))
+    assert _rows(table.read()) == sorted([(5, "c", first), (5, "c", first), *kept], key=repr)
+    assert before.count() == 4
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+
+
+def test_day_table_without_a_start_holds_what_was_loaded(spark, scratch):
+    day, schema = dt.date(2024, 1, 1), "id INT, day DATE"
+    table = DayTable(spark, f"{scratch}/days", schema, "day")
+    table.replace([day], spark.createDataFrame([(1, day), (2, None)], schema))
+    assert _rows(table.read()) == [(1, day)]
