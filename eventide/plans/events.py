@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide import schemas
 from eventide.functions.codec import decode
+from eventide.operators.partitioning import partition_by_key
 from eventide.sinks import versions
 
 #: What identifies a message, and when the broker took it.
@@ -37,15 +38,19 @@ def load_clean_events(spark: SparkSession, messages: DataFrame, schema: str, tab
     """
     judged = _judged(messages, schema)
     unusable = judged.where("reason is not null").select("key", "value", "topic", "partition", "offset", "broker_time", "reason")
-    # Copies merge before the shuffle, so an event that was delivered very often is no burden for one task.
+    # Files may be read by few tasks, each of which would sort all its events. Messages dealt by their place are even shares.
+    # Copies merge before the next shuffle, so an event that was delivered very often is no burden for one task.
+    place, parts = ["topic", "partition", "offset"], int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _judged(partition_by_key(messages, parts, place), schema)
     first = F.min(F.struct("broker_time", "partition", "offset", "topic")).alias("first")
     position = [F.col(f"first.{c}").alias(f"kafka_{c}") for c in ("offset", "partition", "topic")]
-    events = judged.where("reason is null").groupBy("event").agg(first).select("event.*", *position)
+    events = dealt.where("reason is null").groupBy("event").agg(first).select("event.*", *position)
     set_aside = versions.publish(spark, unusable, quarantine)
     loaded = versions.publish(spark, events, table)
 
-    place = ["topic", "partition", "offset"]
     known = loaded.select(*[F.col(f"kafka_{c}").alias(c) for c in place], F.lit("loaded").alias("outcome")).unionByName(
         set_aside.select(*place, F.lit("quarantined").alias("outcome"), "reason"), allowMissingColumns=True
     )
-    return messages.select(*place).join(known, place, "left").select(*place, F.coalesce("outcome", F.lit("repeat")).alias("outcome"), "reason")
+    # Merged share by share, as a broadcast table would lie whole in the memory of every task.
+    outcomes = partition_by_key(messages.select(*place), parts, place).join(known.hint("merge"), place, "left")
+    return outcomes.select(*place, F.coalesce("outcome", F.lit("repeat")).alias("outcome"), "reason")

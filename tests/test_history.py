@@ -6,7 +6,11 @@ import math
 import pathlib
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from eventide import schemas
 from eventide.plans import reports as r
+from eventide.plans.events import load_clean_events
 from eventide.sources import topics
 from eventide.streaming import archive
 from eventide.streaming.runner import run_until_done
@@ -98,6 +102,14 @@ def test_clean_event_load(spark, folder):
     assert _rows(r.clean_event_load(spark, folder)) == sorted(want, key=repr)
 
 
+def test_clean_event_load_deals_messages_of_one_file(spark, sf001, scratch):
+    messages = spark.read.parquet(f"{sf001}/order_records.parquet").coalesce(1)
+    outcomes = load_clean_events(spark, messages, schemas.ORDERS, f"{scratch}/events", f"{scratch}/quarantine")
+    shares = outcomes.groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(r["count"] for r in shares) < 2 * messages.count() / len(shares)
+
+
 def test_topic_archive(spark, folder):
     found = collections.defaultdict(list)
     for table in TOPICS:
