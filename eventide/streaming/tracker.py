@@ -41,6 +41,10 @@ def _track(timeout_ms: int | None):
         open_items = sum(1 for s in statuses if s not in final)
         return len(statuses), open_items, open_items == 0
 
+    def change(order_number: str, items: int, open_items: int, closed: bool, expired: bool) -> pd.DataFrame:
+        return pd.DataFrame({"order_number": [order_number], "items": [items], "open_items": [open_items],
+                             "closed": [closed], "expired": [expired]})
+
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         order_number = key[0]
         if state.hasTimedOut:
@@ -50,8 +54,7 @@ def _track(timeout_ms: int | None):
                 state.remove()
                 if closed:
                     return
-                yield pd.DataFrame([{"order_number": order_number, "items": items,
-                                     "open_items": open_items, "closed": closed, "expired": True}])
+                yield change(order_number, items, open_items, closed, expired=True)
             return
         known: dict[str, tuple] = {}
         emitted = ""
@@ -60,12 +63,14 @@ def _track(timeout_ms: int | None):
             known = {i: (s, t, p, o) for i, s, t, p, o in zip(ids, statuses, times, parts, offs)}
         latest_time = None
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                t = undated if pd.isna(row.event_us) else int(row.event_us)
-                rank = (t, int(row.kafka_partition), int(row.kafka_offset))
-                cur = known.get(row.order_id)
+            # Most orders have a few rows, for which plain lists are much faster than itertuples.
+            columns = [pdf[c].tolist() for c in ("order_id", "status", "event_us", "kafka_partition", "kafka_offset")]
+            for order_id, status, event_us, partition, offset in zip(*columns, strict=True):
+                t = undated if pd.isna(event_us) else int(event_us)
+                rank = (t, int(partition), int(offset))
+                cur = known.get(order_id)
                 if cur is None or rank > cur[1:]:
-                    known[row.order_id] = (None if pd.isna(row.status) else row.status, *rank)
+                    known[order_id] = (None if pd.isna(status) else status, *rank)
                 if t != undated:
                     latest_time = t if latest_time is None else max(latest_time, t)
         statuses = [v[0] for v in known.values()]
@@ -78,8 +83,7 @@ def _track(timeout_ms: int | None):
             start = max(state.getCurrentWatermarkMs() + 1, (latest_time or 0) // 1000)
             state.setTimeoutTimestamp(start + timeout_ms)
         if signature != emitted:
-            yield pd.DataFrame([{"order_number": order_number, "items": items,
-                                 "open_items": open_items, "closed": closed, "expired": False}])
+            yield change(order_number, items, open_items, closed, expired=False)
 
     return update
 
