@@ -1,11 +1,9 @@
 """Aligns the tokens that two tokenizers make of the same texts, and counts which tokens go together.
 
 Both tokenizers encode a whole text. Where a token of each ends at the same byte, the tokens up to there form a group, and all
-tokens of a group are linked across the two. Texts are cut into windows at shared ends that a token with a leading space
-follows on both sides. A window is mostly a word, so windows repeat: each different pair of id tuples is aligned once
-and remembered.
+tokens of a group are linked across the two. Documents are handled in chunks, whose tokens are aligned all at once.
 
-How many documents link a pair of ids is counted over the whole corpus. Documents are handled in chunks. A chunk tells how
+How many documents link a pair of ids is counted over the whole corpus. A chunk tells how
 many of its documents hold each of its pairs, and gets back the counts of the corpus, so what travels grows with
 the different pairs of each chunk and not with those of each document.
 
@@ -19,7 +17,6 @@ import functools
 import hashlib
 import uuid
 from collections.abc import Iterator
-from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -31,19 +28,17 @@ from eventide.llm.encoder import text_encoder
 
 #: Tokens of the first tokenizer that make a chunk of documents.
 CHUNK_TOKENS = 400_000
-#: Windows that a task remembers between chunks.
-KNOWN_WINDOWS = 100_000
 _NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 
 
 class Vocabulary:
-    """Length in bytes of each id's token, and whether it starts with a space."""
+    """The bytes of each id's token, and how many they are."""
 
     def __init__(self, tokens: dict[int, bytes]):
         self.tokens = tokens
-        self.lengths, self.spaced = np.zeros(max(tokens) + 1, "i8"), np.zeros(max(tokens) + 1, bool)
+        self.lengths = np.zeros(max(tokens) + 1, "i8")
         for i, token in tokens.items():
-            self.lengths[i], self.spaced[i] = len(token), token.startswith(b" ")
+            self.lengths[i] = len(token)
 
 
 class PieceEncoder:
@@ -65,58 +60,28 @@ class PieceEncoder:
 @functools.lru_cache(maxsize=2)
 def _encoders(byte_file: str, piece_file: str) -> tuple:
     a, b = text_encoder(byte_file), PieceEncoder(piece_file)
-    return a, b, Vocabulary(a.token_bytes), Vocabulary(b.token_bytes)
-
-
-def align_window(a: tuple[int, ...], b: tuple[int, ...], lengths_a: list[int], lengths_b: list[int]) -> list[tuple[tuple, tuple]]:
-    """The groups of two id tuples that spell the same bytes: the ids between one shared end and the next."""
-    if len(a) == 1 or len(b) == 1:
-        return [(a, b)]
-    groups, i, j, start_i, start_j = [], 0, 0, 0, 0
-    end_a = end_b = 0
-    while i < len(a) or j < len(b):
-        if end_a <= end_b:
-            end_a += lengths_a[a[i]]
-            i += 1
-        else:
-            end_b += lengths_b[b[j]]
-            j += 1
-        if end_a == end_b:
-            groups.append((a[start_i:i], b[start_j:j]))
-            start_i, start_j = i, j
-    return groups
-
-
-class KnownWindows:
-    """The windows met so far: their groups as text, how many there are, and their pairs of linked ids."""
-
-    def __init__(self, a: Vocabulary, b: Vocabulary):
-        self._lengths = a.lengths.tolist(), b.lengths.tolist()
-        self.number: dict[tuple, int] = {}
-        self.texts, self.groups, self.pairs = [], [], []
-
-    def learn(self) -> None:
-        """Align the windows that were numbered since the last call."""
-        for a, b in islice(self.number, len(self.texts), None):
-            groups = align_window(a, b, *self._lengths)
-            self.texts.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]))
-            self.groups.append(len(groups))
-            self.pairs.append([i << 32 | j for x, y in groups for i in x for j in y])
+    words = Vocabulary(a.token_bytes), Vocabulary(b.token_bytes)
+    # Each id as text, with each sign that may follow it.
+    signed = [f"{i}{sign}" for i in range(max(len(w.lengths) for w in words)) for sign in ",|;"]
+    return a, b, *words, signed
+
+
+def _repeated(first: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For each k the numbers ``first[k]``, ``first[k] + 1`` and so on, ``times[k]`` of them."""
+    return np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
 
 
 class Chunk:
-    """Encodes documents and aligns them together, since windows repeat between them."""
+    """Encodes documents and aligns them together."""
 
     def __init__(self, byte_file: str, piece_file: str, full: bool):
-        self._a, self._b, self._words_a, self._words_b = _encoders(byte_file, piece_file)
-        self._known, self._full = KnownWindows(self._words_a, self._words_b), full
+        self._a, self._b, self._words_a, self._words_b, self._signed = _encoders(byte_file, piece_file)
+        self._full = full
         self.clear()
 
     def clear(self) -> None:
         """Start the next chunk."""
         self._ids, self._tokens, self.size = [], [], 0
-        if len(self._known.number) > KNOWN_WINDOWS:
-            self._known = KnownWindows(self._words_a, self._words_b)
 
     def add(self, doc_id: int | None, text: str | None) -> None:
         a = b = np.empty(0, "i8")
@@ -129,43 +94,38 @@ class Chunk:
         self._tokens.append((a, b))
         self.size += len(a) + 100
 
-    def _windows(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where windows start: in bytes, in ``a`` and in ``b``."""
-        start_a, start_b = (np.cumsum(v.lengths[x]) - v.lengths[x] for v, x in ((self._words_a, a), (self._words_b, b)))
-        anchors = np.intersect1d(start_a[self._words_a.spaced[a]], start_b[self._words_b.spaced[b]], assume_unique=True)
-        return anchors, np.searchsorted(start_a, anchors), np.searchsorted(start_b, anchors)
+    def _spell(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> list[str]:
+        """Each id with the sign after it, in the order of the groups' text."""
+        at_a = np.arange(len(a)) + np.repeat(np.cumsum(size_b) - size_b, size_a)
+        at_b = np.arange(len(b)) + np.repeat(np.cumsum(size_a), size_b)
+        place = np.empty(len(a) + len(b), "i8")
+        place[at_a], place[at_b] = 3 * a, 3 * b
+        place[at_a[last_a]] += 1
+        place[at_b[last_b]] += 2
+        return list(map(self._signed.__getitem__, place.tolist()))
 
     def row(self) -> dict:
         """The chunk's documents, its different pairs of linked ids, and how many documents hold each."""
         counts = np.array([(len(a), len(b)) for a, b in self._tokens], "i8").reshape(-1, 2)
         a, b = (np.concatenate(x) for x in zip(*self._tokens, strict=True))
-        anchors, at_a, at_b = self._windows(a, b)
-        # Documents start windows, as both sides put a space before the text.
-        document = np.searchsorted(np.cumsum(counts[:, 0]), at_a, "right")
-        known, ids_a, ids_b = self._known, a.tolist(), b.tolist()
-        number = known.number.setdefault
-        ends_a, ends_b = [*at_a[1:].tolist(), len(a)], [*at_b[1:].tolist(), len(b)]
-        numbers = [
-            number((tuple(ids_a[i:k]), tuple(ids_b[j:m])), len(known.number))
-            for i, k, j, m in zip(at_a.tolist(), ends_a, at_b.tolist(), ends_b, strict=True)
-        ]
-        known.learn()
-        texts = list(map(known.texts.__getitem__, numbers))
-        used, windows = np.unique(np.array(numbers, "i8"), return_inverse=True)
-        linked = [known.pairs[w] for w in used.tolist()]
-        n_groups, n_links = np.array([known.groups[w] for w in used.tolist()], "i8"), np.array(list(map(len, linked)), "i8")
-        pairs, pair_of = np.unique(np.array(list(chain.from_iterable(linked)), "i8"), return_inverse=True)
-        # One entry per link of each document, then one per document and pair.
-        per_window = n_links[windows]
-        first = (np.cumsum(n_links) - n_links)[windows]
-        at = np.repeat(first - np.cumsum(per_window) + per_window, per_window) + np.arange(per_window.sum())
-        held, times = np.unique(np.repeat(document, per_window) * len(pairs) + pair_of[at], return_counts=True)
+        # Both sides spell the same bytes, so a document's end is a shared end, and groups stay within documents.
+        end_a, end_b = np.cumsum(self._words_a.lengths[a]), np.cumsum(self._words_b.lengths[b])
+        last_a, last_b = (np.flatnonzero(np.isin(x, y, assume_unique=True)) for x, y in ((end_a, end_b), (end_b, end_a)))
+        size_a, size_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        document = np.searchsorted(np.cumsum(counts[:, 0]), last_a, "right")
+
+        # All links, by the ids of A and then those of B in their group.
+        per_token = np.repeat(size_b, size_a)
+        linked = b[_repeated(np.repeat(last_b - size_b + 1, size_a), per_token)]
+        pairs, pair_of = np.unique(np.repeat(a, per_token) << 32 | linked, return_inverse=True)
+        n_links = size_a * size_b
+        held, times = np.unique(np.repeat(document, n_links) * len(pairs) + pair_of, return_counts=True)
         of_document, pair = np.divmod(held, max(1, len(pairs)))
 
-        cuts = np.searchsorted(document, np.arange(len(counts) + 1)).tolist()
-        spelled = (";".join(texts[i:k]) for i, k in zip(cuts, cuts[1:], strict=False))
+        signed, cuts = self._spell(a, b, last_a, last_b, size_a, size_b), np.cumsum(counts.sum(axis=1)).tolist()
+        spelled = ("".join(signed[i:k])[:-1] for i, k in zip([0, *cuts], cuts, strict=False))
         groups = [s if self._full or not s else hashlib.sha256(s.encode()).hexdigest() for s in spelled]
-        sums = [np.bincount(document, weights=n[windows], minlength=len(counts)).astype("i8") for n in (n_groups, n_links)]
+        sums = [np.bincount(document, minlength=len(counts)), np.bincount(document, weights=n_links, minlength=len(counts)).astype("i8")]
         return {
             "chunk": uuid.uuid4().int >> 65, "doc_id": self._ids, "numbers": np.column_stack([counts, *sums]).astype("<i8").tobytes(),
             "groups": groups, "held": to_planes(np.diff(held, prepend=0)), "times": to_planes(times.astype("u4")),

@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import time
 import re
 
 import numpy as np
@@ -102,12 +103,25 @@ def _aligned(rows):
 @pytest.mark.parametrize("chunk", [500, 400_000])
 def test_token_alignment(spark, scratch, monkeypatch, chunk):
     monkeypatch.setattr(token_alignment, "CHUNK_TOKENS", chunk)
-    monkeypatch.setattr(token_alignment, "KNOWN_WINDOWS", 100)
     rows, documents = _documents(spark, [*ODD_TEXTS, *_texts(random.Random(1), 60)])
     got = token_alignment.align_documents(documents, *map(tokenizer_file, FILES), f"{scratch}/chunks", full=True).collect()
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == dict(_aligned(rows))
 
 
+def test_alignment_costs_less_than_encoding():
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefghij", k=9)) for _ in range(60_000)]
+    shares = []
+    for _ in range(3):
+        chunk, start = token_alignment.Chunk(*map(tokenizer_file, FILES), full=False), time.process_time()
+        for k in range(0, len(words), 300):
+            chunk.add(k, " ".join(words[k : k + 300]))
+        encoded = time.process_time()
+        chunk.row()
+        shares.append((time.process_time() - encoded) / (encoded - start))
+    assert min(shares) < 1, shares
+
+
 def _check_whitening(vectors, model, count):
     x = np.array([[math.floor(1024 * c) + 100_000 for c in v] for v in vectors.values()], object)
     n, sums = len(x), x.sum(axis=0)
