@@ -261,7 +261,8 @@ def _rare_pairs(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components in ``wanted`` (key, component, lacks) that share one of their rarest shingles.
 
     The larger set of a pair must be one that lacks other entries. Two similar sets share so many shingles that the rarest ones
-    of each, a fifth of the larger set and less of the smaller one for a similarity of 80 percent, have one in common.
+    of each, a fifth of the larger set and less of the smaller one for a similarity of 80 percent, have one in common. For the rarest
+    one in common, all others follow in the order of rarity, so both sets must have enough shingles from there on.
     """
     wanted = wanted.join(sets.select("key", "size", "parity"), "key")
     sets = with_likely(sets, wanted, ["key"]).where("likely").select("key", "shingles")
@@ -275,15 +276,17 @@ def _rare_pairs(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
                 order = np.lexsort((found, counts))
                 smaller = len(found) - -(-2 * percent * len(found) // (100 + percent)) + 1
                 larger = len(found) - -(-percent * len(found) // 100) + 1
-                rows = pd.DataFrame({"shingle": found[order[:larger]].view("i8"), "key": key, "far": np.arange(larger) >= smaller})
+                place = np.arange(larger)
+                rows = pd.DataFrame({"shingle": found[order[:larger]].view("i8"), "key": key, "far": place >= smaller, "rest": len(found) - place})
                 # No other set holds a shingle that was counted once.
                 yield rows[counts[order[:larger]] > 1]
 
-    entries = sets.mapInPandas(rarest, "shingle long, key long, far boolean").join(wanted, "key").where("lacks or not far")
+    entries = sets.mapInPandas(rarest, "shingle long, key long, far boolean, rest long").join(wanted, "key").where("lacks or not far")
     useful = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("lacks").alias("any"))
     entries = entries.join(useful.where("low != high and any").select("shingle"), "shingle")
-    larger = entries.where("lacks").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "component", "parity")))
-    fits = (F.col("size") <= F.col("size_a")) & (F.col("component") != F.col("component_a")) & _may_link(percent)
+    larger = entries.where("lacks").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "component", "parity", "rest")))
+    enough = F.least("rest", "rest_a") * (100 + percent) >= percent * (F.col("size") + F.col("size_a"))
+    fits = (F.col("size") <= F.col("size_a")) & (F.col("component") != F.col("component_a")) & enough & _may_link(percent)
     pairs = entries.where("not far").join(larger, "shingle").where(fits)
     return pairs.select(F.least("key_a", "key").alias("a"), F.greatest("key_a", "key").alias("b")).distinct()
 
