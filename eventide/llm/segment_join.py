@@ -26,6 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ BAND_RATIO = 1.5
 #: Groups of more sets than this are used only by sets that lack other segments.
 LARGE_GROUP = 32
 #: Index entries that a task gathers before it hands them on.
-FLUSH_ENTRIES = 750_000
+FLUSH_ENTRIES = 250_000
 #: Counters of a byte for how common shingles are. Shingles that share one seem more common, which costs time but changes no result.
 COUNTERS = 1 << 22
 #: Numbers of 64 bits that hold the parities of a set.
@@ -120,11 +121,11 @@ def _index(documents: DataFrame, percent: int, words: int, parts: int) -> DataFr
     """
     packed = np.dtype([("entry", "<u4"), ("key", "<i8")])
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, partition = Shingler(words), Partition(percent)
         entries, keys, size, outlines = [], {}, 0, []
 
-        def buckets() -> pd.DataFrame:
+        def buckets() -> pa.RecordBatch:
             found = np.concatenate([*entries, np.empty(0, "uint64")])
             part = ((found >> np.uint64(32)) % np.uint64(parts)).astype("u2" if parts < 1 << 16 else "u4")
             order = np.argsort(part, kind="stable")
@@ -133,15 +134,16 @@ def _index(documents: DataFrame, percent: int, words: int, parts: int) -> DataFr
             rows["key"] = np.repeat(np.array(list(keys), "int64"), list(map(len, entries)))[order]
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             outline = np.array(outlines, "int64").reshape(-1, 4)
-            return pd.DataFrame({
-                "part": range(parts),
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array(range(parts), pa.int32()),
                 "entries": [rows[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)],
                 "outlines": [outline[k::parts].tobytes() for k in range(parts)],
             })
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = shingler.shingles(text)
+            # One text at a time leaves Arrow's memory; a batch of them takes as much again.
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                found = shingler.shingles(text.as_py())
                 key, spare = 0, 0
                 if len(found):
                     key = _set_key(found)
@@ -185,7 +187,7 @@ def _index(documents: DataFrame, percent: int, words: int, parts: int) -> DataFr
         })
         return pd.concat([documents.astype("Int64"), shared.astype("Int64")], ignore_index=True).reindex(columns=_FOUND)
 
-    dealt = documents.select("doc_id", "text").mapInPandas(deal, "part int, entries binary, outlines binary")
+    dealt = documents.select("doc_id", "text").mapInArrow(deal, "part int, entries binary, outlines binary")
     return dealt.groupBy("part").applyInPandas(gather, ", ".join(f"`{c}` long" for c in _FOUND))
 
 
@@ -242,10 +244,10 @@ def _how_common(sets: DataFrame) -> np.ndarray:
     """In how many ``sets`` the shingles of each counter are; as many numbers as there are counters, however many sets."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, "i8")
+        total = np.zeros(COUNTERS, "u4")
         for batch in batches:
-            found = np.frombuffer(b"".join(batch["shingles"]), "u8")
-            total += np.bincount((found % np.uint64(COUNTERS)).astype("i8"), minlength=COUNTERS)
+            for found in batch["shingles"]:
+                np.add.at(total, (np.frombuffer(found, "u8") % np.uint64(COUNTERS)).astype("i8"), 1)
         parts = np.minimum(total, 255).astype("u1").reshape(64, -1)
         yield pd.DataFrame({"part": range(len(parts)), "counts": [p.tobytes() for p in parts]})
 
