@@ -8,7 +8,8 @@ differ by one shingle and are indexed with their one-deletion neighbourhoods.
 
 There are more segments than needed, so some may go unused. That pays for the costly ones: a segment whose contents many
 sets share, as those of common passages, is skipped for every set that has enough other segments. First one leader of each
-group is compared with all its members, so a large group of near copies takes one comparison for each copy. Then every
+group is compared with all its members, so a large group of near copies takes one comparison for each copy. The leader is the
+member that shares most with others: copies that differ a lot from each other are still similar to the most typical one. Then every
 set is compared within its small groups. Sets that consist mostly of common passages are left: they are indexed by their
 rarest shingles instead, of which any partner must hold one. Sets that are connected already are not compared again.
 Whole sets are fetched only for pairs whose parities, a few bytes each, allow that they are similar. All comparisons are
@@ -314,16 +315,19 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("spare").alias("spare")
     )
     in_large = F.when(F.col("members") > LARGE_GROUP, F.col("entries")).otherwise(0)
-    shared = groups.groupBy("key").agg(F.sum("entries").alias("shared"), F.sum(in_large).alias("lost"))
+    shared = groups.groupBy("key").agg(
+        F.sum("entries").alias("shared"), F.sum(in_large).alias("lost"), F.sum(F.col("entries") * F.col("members")).alias("company")
+    )
     involved = shared.join(distinct, "key").select(
-        "key", "doc_id", "size", "spare", (F.col("shared") > F.col("spare")).alias("can_link"), (F.col("spare") - F.col("lost")).alias("left")
+        "key", "doc_id", "size", "spare", "company", (F.col("shared") > F.col("spare")).alias("can_link"), (F.col("spare") - F.col("lost")).alias("left")
     )
     members = groups.join(involved, "key").select(
-        "group", "key", "size", "members", "entries", "spare", "left",
+        "group", "key", "size", "members", "entries", "spare", "left", "company",
         (F.col("can_link") & ((F.col("left") < 0) | (F.col("members") <= LARGE_GROUP))).alias("asks"),
     )
-    asked = members.groupBy("group").agg(F.min(F.when(F.col("asks"), F.col("key"))).alias("leader")).where("leader is not null")
-    members = _store(spark, members.join(asked, "group"), f"{folder}/members")
+    most_typical = F.max(F.struct("company", "key"))["key"]
+    asked = members.groupBy("group").agg(most_typical.alias("leader"), F.max("asks").alias("asked")).where("asked").drop("asked")
+    members = _store(spark, members.drop("company").join(asked, "group"), f"{folder}/members")
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
