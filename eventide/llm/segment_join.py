@@ -22,7 +22,7 @@ number of shingles and no group, and is linked with nothing. Other columns are i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -44,12 +44,25 @@ BAND_RATIO = 1.5
 LARGE_GROUP = 32
 #: Index entries that a task gathers before it hands them on.
 FLUSH_ENTRIES = 250_000
+#: Sets that a task holds at a time besides the batch they came in.
+SLICE_ROWS = 500
 #: Counters of a byte for how common shingles are. Shingles that share one seem more common, which costs time but changes no result.
 COUNTERS = 1 << 22
 #: Numbers of 64 bits that hold the parities of a set.
 PARITY_NUMBERS = 8
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
+def _hashes(column: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle hashes of each set in a binary column, read where they are."""
+    return (np.frombuffer(x.as_buffer(), "u8") for x in column)
+
+
 class Shingler:
     """Shingle hashes of texts. Words are runs without ASCII white space; A to Z count as lower case."""
 
@@ -215,17 +228,32 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataF
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
     sets = with_likely(sets, ends, ["key"]).where("likely")
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                both = np.sort(np.concatenate([np.frombuffer(x, "u8"), np.frombuffer(y, "u8")]))
+            for x, y in zip(_hashes(batch["x"]), _hashes(batch["y"]), strict=True):
+                both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
                 similar.append(100 * common >= percent * (len(both) - common))
-            yield batch.loc[similar, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     first, second = (sets.select(F.col("key").alias(k), F.col("shingles").alias(s)) for k, s in (("a", "x"), ("b", "y")))
-    return pairs.join(first, "a").join(second, "b").mapInPandas(verify, "a long, b long")
+    return pairs.join(first, "a").join(second, "b").mapInArrow(verify, "a long, b long")
+
+
+def _shingled(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns texts (key, text) into sets (key, size, parity, shingles), a few at a time, since a set takes more memory than its text."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler(words)
+        for batch in _slices(batches):
+            found = [shingler.shingles(t.as_py()) for t in batch["text"]]
+            yield pa.RecordBatch.from_pydict({
+                "key": batch["key"], "size": pa.array(map(len, found), pa.int64()),
+                "parity": pa.array(map(parities, found), pa.list_(pa.int64())), "shingles": [x.tobytes() for x in found],
+            })
+
+    return shingles
 
 
 def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -244,19 +272,19 @@ def _with_components(rows: DataFrame, components: DataFrame | None) -> DataFrame
 def _how_common(sets: DataFrame) -> np.ndarray:
     """In how many ``sets`` the shingles of each counter are; as many numbers as there are counters, however many sets."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, "u4")
         for batch in batches:
-            for found in batch["shingles"]:
-                np.add.at(total, (np.frombuffer(found, "u8") % np.uint64(COUNTERS)).astype("i8"), 1)
+            for found in _hashes(batch["shingles"]):
+                np.add.at(total, (found % np.uint64(COUNTERS)).astype("i8"), 1)
         parts = np.minimum(total, 255).astype("u1").reshape(64, -1)
-        yield pd.DataFrame({"part": range(len(parts)), "counts": [p.tobytes() for p in parts]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array(range(len(parts)), pa.int32()), "counts": [p.tobytes() for p in parts]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.sum([np.frombuffer(c, "u1") for c in rows["counts"]], axis=0, dtype="i8")
         return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [np.minimum(total, 255).astype("u1").tobytes()]})
 
-    counted = sets.select("shingles").mapInPandas(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, counts binary")
+    counted = sets.select("shingles").mapInArrow(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, counts binary")
     return np.frombuffer(b"".join(r["counts"] for r in sorted(counted.collect())), "u1")
 
 
@@ -271,10 +299,10 @@ def _rare_pairs(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
     sets = with_likely(sets, wanted, ["key"]).where("likely").select("key", "shingles")
     common = _how_common(sets)
 
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, found in zip(batch["key"], batch["shingles"], strict=True):
-                found = np.frombuffer(found, "u8")
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            entries = []
+            for key, found in zip(batch["key"].to_pylist(), _hashes(batch["shingles"]), strict=True):
                 counts = common[(found % np.uint64(COUNTERS)).astype("i8")]
                 order = np.lexsort((found, counts))
                 smaller = len(found) - -(-2 * percent * len(found) // (100 + percent)) + 1
@@ -282,9 +310,10 @@ def _rare_pairs(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
                 place = np.arange(larger)
                 rows = pd.DataFrame({"shingle": found[order[:larger]].view("i8"), "key": key, "far": place >= smaller, "rest": len(found) - place})
                 # No other set holds a shingle that was counted once.
-                yield rows[counts[order[:larger]] > 1]
+                entries.append(rows[counts[order[:larger]] > 1])
+            yield pa.RecordBatch.from_pandas(pd.concat(entries), preserve_index=False)
 
-    entries = sets.mapInPandas(rarest, "shingle long, key long, far boolean, rest long").join(wanted, "key").where("lacks or not far")
+    entries = sets.mapInArrow(rarest, "shingle long, key long, far boolean, rest long").join(wanted, "key").where("lacks or not far")
     useful = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("lacks").alias("any"))
     entries = entries.join(useful.where("low != high and any").select("shingle"), "shingle")
     larger = entries.where("lacks").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("key", "size", "component", "parity", "rest")))
@@ -329,17 +358,9 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
     asked = members.groupBy("group").agg(most_typical.alias("leader"), F.max("asks").alias("asked")).where("asked").drop("asked")
     members = _store(spark, members.drop("company").join(asked, "group"), f"{folder}/members")
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(words)
-        for batch in batches:
-            found = [shingler.shingles(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "key": batch["key"], "size": list(map(len, found)), "parity": list(map(parities, found)), "shingles": [x.tobytes() for x in found],
-            })
-
     needed = members.select("key").distinct().join(involved, "key").select("key", "doc_id")
     texts = with_likely(documents, needed, ["doc_id"]).where("likely").join(needed, "doc_id").select("key", "text")
-    sets = _store(spark, texts.mapInPandas(shingles, "key long, size long, parity array<long>, shingles binary"), f"{folder}/sets")
+    sets = _store(spark, texts.mapInArrow(_shingled(words), "key long, size long, parity array<long>, shingles binary"), f"{folder}/sets")
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
