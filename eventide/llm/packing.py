@@ -107,8 +107,9 @@ def _pair(lengths: int, free: Counter, total: int) -> tuple[int, int] | None:
 def pack(pieces: DataFrame, capacity: int, folder: str) -> DataFrame:
     """``pieces`` with the columns sequence_id and offset; each sequence is filled from 0 without gaps.
 
-    ``pieces`` needs a column length between 1 and ``capacity``. It is written once to ``folder``, because every
-    piece must keep its rank while lengths are counted and places given out.
+    ``pieces`` needs a column length between 1 and ``capacity``. Numbered pieces are written to ``folder``, because every
+    piece must keep its rank while lengths are counted and places given out. They are written before they are numbered, too:
+    else each core runs two Python processes at a time, one that makes pieces and one that numbers them.
     """
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,8 +120,11 @@ def pack(pieces: DataFrame, capacity: int, folder: str) -> DataFrame:
             yield batch.assign(task=task, nth=nth)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    pieces.mapInPandas(number, f"{schema}, task int, nth long").write.parquet(folder)
-    numbered = pieces.sparkSession.read.parquet(folder)
+    spark = pieces.sparkSession
+    pieces.write.parquet(f"{folder}/pieces")
+    stored = spark.read.parquet(f"{folder}/pieces")
+    stored.mapInPandas(number, f"{schema}, task int, nth long").write.parquet(f"{folder}/numbered")
+    numbered = spark.read.parquet(f"{folder}/numbered")
     tasks = numbered.groupBy("length", "task").agg(F.count("*").alias("pieces"))
     counts = {r["length"]: r["pieces"] for r in tasks.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
     plan = np.array(plan_sequences(counts, capacity), "int64").reshape(-1, 4)

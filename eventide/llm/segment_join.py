@@ -59,7 +59,9 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _hashes(column: pa.Array) -> Iterator[np.ndarray]:
-    """The shingle hashes of each set in a binary column, read where they are."""
+    """The shingle hashes of each set in a column of lists or packed bytes, read where they are."""
+    if pa.types.is_list(column.type):
+        return (x.values.to_numpy().view("u8") for x in column)
     return (np.frombuffer(x.as_buffer(), "u8") for x in column)
 
 
@@ -228,17 +230,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataF
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
     sets = with_likely(sets, ends, ["key"]).where("likely")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for x, y in zip(_hashes(batch["x"]), _hashes(batch["y"]), strict=True):
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                similar.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
     first, second = (sets.select(F.col("key").alias(k), F.col("shingles").alias(s)) for k, s in (("a", "x"), ("b", "y")))
-    return pairs.join(first, "a").join(second, "b").mapInArrow(verify, "a long, b long")
+    # Spark compares the sets row by row; batches of whole sets for Python would take far more memory than the sets of a pair.
+    common, both = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
+    return pairs.join(first, "a").join(second, "b").where(100 * common >= percent * (both - common)).select("a", "b")
 
 
 def _shingled(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -250,7 +245,8 @@ def _shingled(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             found = [shingler.shingles(t.as_py()) for t in batch["text"]]
             yield pa.RecordBatch.from_pydict({
                 "key": batch["key"], "size": pa.array(map(len, found), pa.int64()),
-                "parity": pa.array(map(parities, found), pa.list_(pa.int64())), "shingles": [x.tobytes() for x in found],
+                "parity": pa.array(map(parities, found), pa.list_(pa.int64())),
+                "shingles": pa.array([x.view("i8") for x in found], pa.list_(pa.int64())),
             })
 
     return shingles
@@ -360,7 +356,7 @@ def group_similar(documents: DataFrame, percent: int = 80, words: int = 5) -> Da
 
     needed = members.select("key").distinct().join(involved, "key").select("key", "doc_id")
     texts = with_likely(documents, needed, ["doc_id"]).where("likely").join(needed, "doc_id").select("key", "text")
-    sets = _store(spark, texts.mapInArrow(_shingled(words), "key long, size long, parity array<long>, shingles binary"), f"{folder}/sets")
+    sets = _store(spark, texts.mapInArrow(_shingled(words), "key long, size long, parity array<long>, shingles array<long>"), f"{folder}/sets")
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)

@@ -82,6 +82,15 @@ def test_packing_places_every_piece_once(odd_documents, scratch):
         assert sum(p[2] for p in texts[i]) == len(ids)
 
 
+def test_pieces_are_made_and_numbered_one_after_the_other(spark, scratch):
+    # Making and numbering them in one pass would keep two Python processes per core.
+    pieces = packing.token_pieces(spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string"), tokenizer_file("byte_bpe_50k.json"), 2, 4)
+    placed = packing.pack(pieces, 4, scratch)
+    made = spark.read.parquet(f"{scratch}/pieces")
+    assert made.columns == pieces.columns
+    assert sorted(map(tuple, made.collect())) == sorted(map(tuple, placed.select(*made.columns).collect()))
+
+
 def test_best_two_fit_replaces_the_smallest_piece():
     # 60 and 30 leave a gap of 10 in 100; 20 and 20 fill it.
     plan = packing.plan_sequences({60: 1, 30: 1, 20: 2}, 100)
